@@ -268,3 +268,12 @@ SELECT column_name, column_type, CAST(count(x) AS BIGINT) AS count, avg(x) AS me
        quantile_cont(x, 0.75) AS q75, max(x) AS max
 FROM l GROUP BY column_name, column_type
 """
+
+STUDENT_ENGAGEMENT_LOOKUP_SQL = """
+WITH busiest AS (
+  SELECT student_id FROM engagement GROUP BY student_id
+  ORDER BY count(*) DESC, student_id LIMIT 1)
+SELECT e.* REPLACE (CASE WHEN isnan(attendance_pct) THEN NULL ELSE attendance_pct END
+                    AS attendance_pct)
+FROM engagement e JOIN busiest USING (student_id)
+"""

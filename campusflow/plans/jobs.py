@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from campusflow.operators.setops import union_sources
 from campusflow.plans import analytics as A
 from campusflow.plans import reconciliation as R
-from campusflow.session import shared_dir
+from campusflow.session import scratch_path, shared_dir
 from campusflow.sinks.files import checkpoint_table, exists, read_stored, snapshot_path, \
     write_report, write_snapshot
 from campusflow.sources.schemas import ANALYTICS_SOURCES, REGISTRY
@@ -203,11 +203,13 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
     each run's stored change sets. When it already holds targets from an
     earlier run they are the inputs; otherwise the source registry and the
     page log are. Steps already marked done for ``run_id`` are skipped.
+    Without a ``state_dir`` the run gets a fresh folder under the shared
+    checkpoint folder, i.e. a one-off run from the sources.
     ``stop_after`` ends the run after the named step (for staged rollouts
     and for checking that a resumed run ends in the same state).
     """
     run_date = _as_date(run_date)
-    state = (state_dir or f"{shared_dir(spark)}/graduation_sync").rstrip("/")
+    state = (state_dir or scratch_path(spark, "graduation-sync")).rstrip("/")
     run = f"{state}/runs/{run_id or run_date.isoformat()}"
     files = f"{state}/files"
     registry_target, remote_target = f"{state}/registry", f"{state}/remote_table"
