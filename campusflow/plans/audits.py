@@ -22,6 +22,7 @@ from campusflow.sources.tables import read_table
 
 KEY = list(A.ENROLMENT_KEY)
 PROFILED_ENGAGEMENT = ("student_id", "lms_logins", "attendance_pct")
+APPROX_LG_K = 14
 
 
 # ---------------------------------------------------------------------------
@@ -188,25 +189,36 @@ def numeric_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_approx(read_table(spark, source_dir, "engagement"), PROFILED_ENGAGEMENT)
 
 
+def approx_distinct(column, lg_k: int = APPROX_LG_K):
+    """Distinct estimate from a DataSketches HLL sketch (NULLs ignored).
+
+    Below a few thousand values the sketch keeps exact hash coupons, so small
+    groups are counted exactly; above, the relative standard error is
+    1.04 / sqrt(2**lg_k), 0.8% at lg_k = 14, which puts 5% at six
+    deviations. Sketches are combined map-side and hold at most 2**lg_k
+    registers per group, whatever the group's size.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
 def approx_distinct_students_per_unit(spark: SparkSession, source_dir: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct students per campus. With a 1%
-    relative standard deviation, 5% is five deviations; small campuses are
-    counted exactly by the sparse representation."""
+                                      lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Estimated distinct students per campus; a student enrolled at two
+    campuses counts at each."""
     clean = A.enrolments_clean(spark, source_dir).select("student_id", "unit_id")
     units = read_table(spark, source_dir, "units").select("unit_id", "unit_name")
     joined = clean.join(units, "unit_id").where(F.col("unit_name").isNotNull())
     return joined.groupBy("unit_name").agg(
-        F.approx_count_distinct("student_id", rsd).cast("double").alias("distinct_students"))
+        approx_distinct("student_id", lg_k).alias("distinct_students"))
 
 
 def approx_distinct_callers_per_day(spark: SparkSession, source_dir: str,
-                                    rsd: float = 0.01) -> DataFrame:
+                                    lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Estimated distinct callers (other than NULL and '') per day and queue."""
     calls = read_table(spark, source_dir, "calls")
     caller = F.when(F.col("contact_id") != "", F.col("contact_id"))
     return (calls.groupBy(F.to_date("started_at").alias("day"), "queue")
-                 .agg(F.approx_count_distinct(caller, rsd).cast("double")
-                       .alias("distinct_callers")))
+                 .agg(approx_distinct(caller, lg_k).alias("distinct_callers")))
 
 
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
