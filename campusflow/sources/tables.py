@@ -50,14 +50,26 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
+# Paths whose stored schema has been checked against the declared one in
+# this process; later reads go straight to the declared schema.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str,
                schema: T.StructType | None = None, keep_nan: bool = False) -> DataFrame:
-    """Read one source with its declared schema, NaN turned into NULL."""
+    """Read one source with its declared schema, NaN turned into NULL.
+
+    The stored schema is checked once per path and process (a footer read
+    on the driver); the scan itself is given the declared schema, so only
+    declared columns are read and nothing is inferred.
+    """
     declared = schema or SOURCES[name]
     path = table_path(source_dir, name)
-    stored = spark.read.parquet(path)
-    check_schema(stored.schema, declared, name)
-    df = stored.select([F.col(f.name) for f in declared.fields])
+    key = (path, declared.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
+    df = spark.read.schema(declared).parquet(path)
     return df if keep_nan else nan_to_null(df)
 
 
