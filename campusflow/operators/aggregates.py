@@ -38,6 +38,31 @@ def category_count(column: str, value: str, counted: str) -> Column:
     return F.count(F.when(F.col(column) == F.lit(value), F.col(counted)))
 
 
+def group_measures(counted: str = "student_id", mean_of: str = "avg_ticket",
+                   per_row: str = "call_count") -> list[Column]:
+    """Rows with a non-NULL ``counted`` id (rows, not distinct people), the
+    mean of ``mean_of`` (NULLs skipped) and ``per_row`` summed (0 when all
+    NULL) per counted row."""
+    return [F.count(counted).alias("student_count"), F.avg(mean_of).alias(mean_of),
+            safe_ratio(F.coalesce(F.sum(per_row), F.lit(0)), F.count(counted))
+            .alias("call_rate")]
+
+
+def category_counts(column: str, values: dict[str, str], counted: str = "student_id",
+                    prefix: str = "n_") -> list[Column]:
+    """One count per category value (0 when absent); ``values`` maps each
+    value to its output name."""
+    return [category_count(column, value, counted).cast("bigint").alias(f"{prefix}{name}")
+            for value, name in values.items()]
+
+
+def category_shares(column: str, values: dict[str, str], counted: str = "student_id",
+                    prefix: str = "share_") -> list[Column]:
+    """Each category count over the counted rows, as a 0-1 fraction."""
+    return [safe_ratio(category_count(column, value, counted), F.count(counted))
+            .alias(f"{prefix}{name}") for value, name in values.items()]
+
+
 def ratio_of_sums(num: str, den: str) -> Column:
     return safe_ratio(F.sum(num), F.sum(den))
 

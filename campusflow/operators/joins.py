@@ -50,6 +50,34 @@ def left_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
     return joined
 
 
+def left_join_named(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
+    """Left join on differently named keys (exact match; NULL never matches)."""
+    return left_join(left, right, left_on, right_on)
+
+
+def left_join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on a multi-column key of the same names; a right side with
+    several rows per key repeats the left row."""
+    return left.join(right, list(keys), "left")
+
+
+def left_join_dimension(left: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left join a small dimension. Not hinted: the planner broadcasts it
+    when its measured size is under the broadcast threshold, and falls back
+    to a sort-merge join if the dimension ever grows past it."""
+    return left.join(dim, key, "left")
+
+
+def left_join_cast(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   as_string: Sequence[str]) -> DataFrame:
+    """Left join after writing the ``as_string`` keys as text on both sides
+    (an explicit cast: an implicit text-to-number cast would fail on bad
+    text under ANSI mode)."""
+    def cast(df):
+        return df.withColumns({k: F.col(k).cast("string") for k in as_string})
+    return cast(left).join(cast(right), list(keys), "left")
+
+
 def anti_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
               null_safe: bool = True) -> DataFrame:
     """Left rows with no right row of equal key."""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import rules
 from campusflow.functions.scalars import canonical_int, fill_missing, safe_ratio
-from campusflow.operators.aggregates import category_count, ratio_of_sums, sum_per_distinct
+from campusflow.operators.aggregates import category_counts, category_shares, \
+    group_measures, ratio_of_sums, sum_per_distinct
 from campusflow.operators.relational import assign_buckets, drop_blank, flag_targets
 from campusflow.operators.windows import keep_strict_top, keep_unique_keys, rank_average
 from campusflow.sources.schemas import ANALYTICS_SOURCES, ENGAGEMENT_FLAGS
@@ -204,30 +205,17 @@ def scorecard_measures(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Counts are of rows with a student id (rows, not distinct people); the
     mean ticket skips NULLs; call_rate treats missing calls as 0; the paid
-    share is paid over valid instalments.
+    share is paid over valid instalments. All twenty are one aggregate.
     """
-    aggs = [F.count("student_id").alias("student_count"),
-            F.avg("avg_ticket").alias("avg_ticket"),
-            F.coalesce(F.sum("call_count"), F.lit(0)).alias("total_calls"),
-            F.sum("paid_count").alias("paid_sum"), F.sum("valid_count").alias("valid_sum")]
-    for value, name in _FUNDING_NAMES.items():
-        aggs.append(category_count("funding_class", value, "student_id").alias(f"n_{name}"))
-    for value, name in _STAGE_NAMES.items():
-        aggs.append(category_count("stage", value, "student_id").alias(f"n_{name}"))
-    grouped = profile.groupBy(*keys).agg(*aggs)
-
-    def share(name):
-        return safe_ratio(f"n_{name}", "student_count").alias(f"share_{name}")
-
-    funding = list(_FUNDING_NAMES.values())
-    stages = list(_STAGE_NAMES.values())
-    return grouped.select(
-        *keys,
-        F.col("student_count").cast("bigint"), "avg_ticket",
-        safe_ratio("total_calls", "student_count").alias("call_rate"),
-        *[F.col(f"n_{n}").cast("bigint") for n in funding], *[share(n) for n in funding],
-        *[F.col(f"n_{n}").cast("bigint") for n in stages], *[share(n) for n in stages],
-        safe_ratio("paid_sum", "valid_sum").alias("paid_share"))
+    grouped = profile.groupBy(*keys).agg(
+        *group_measures("student_id", "avg_ticket", "call_count"),
+        *category_counts("funding_class", _FUNDING_NAMES),
+        *category_shares("funding_class", _FUNDING_NAMES),
+        *category_counts("stage", _STAGE_NAMES),
+        *category_shares("stage", _STAGE_NAMES),
+        ratio_of_sums("paid_count", "valid_count").alias("paid_share"))
+    return grouped.select(*keys, F.col("student_count").cast("bigint"),
+                          *SCORECARD_MEASURES[1:])
 
 
 def score_units(profile: DataFrame) -> DataFrame:
