@@ -80,9 +80,15 @@ def left_join_cast(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def anti_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
               null_safe: bool = True) -> DataFrame:
-    """Left rows with no right row of equal key."""
+    """Left rows with no right row of equal key.
+
+    The right side only answers "does the key exist", so it is reduced to
+    distinct keys first: a key repeated on the right (a placeholder, or the
+    NULL key of a null-safe join) is combined map-side into one row instead
+    of being shuffled whole into one partition.
+    """
     lk, rk = _pairs(left_on, right_on)
-    r = right.select([F.col(c).alias(f"__r{i}") for i, c in enumerate(rk)])
+    r = right.select([F.col(c).alias(f"__r{i}") for i, c in enumerate(rk)]).distinct()
     cond = None
     for i, a in enumerate(lk):
         eq = left[a].eqNullSafe(r[f"__r{i}"]) if null_safe else left[a] == r[f"__r{i}"]

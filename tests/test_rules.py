@@ -96,6 +96,7 @@ def test_engagement_keeps_keys_listed_once(spark):
 
 
 def test_profile_keeps_every_enrolment_and_matches_text_keys_exactly(spark):
+    # Made-up enrolments, calls and grants; the tax ids are not real.
     enrol = spark.createDataFrame([
         (1, 30, "00000000001", 7, 1, 10, None, None),
         (1, 30, "00000000001", 7, 1, 10, None, None),
