@@ -61,11 +61,22 @@ def left_join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(right, list(keys), "left")
 
 
-def left_join_dimension(left: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left join a small dimension. Not hinted: the planner broadcasts it
-    when its measured size is under the broadcast threshold, and falls back
-    to a sort-merge join if the dimension ever grows past it."""
-    return left.join(dim, key, "left")
+# Largest dimension (in rows) that joins broadcast without asking the planner.
+DIMENSION_MAX_ROWS = 1_000_000
+
+
+def left_join_dimension(left: DataFrame, dim: DataFrame, key: str,
+                        max_rows: int = DIMENSION_MAX_ROWS, how: str = "left") -> DataFrame:
+    """Join a small dimension, broadcasting it only after checking its size.
+
+    The dimension's rows are counted first (one small job over the
+    dimension alone). Within ``max_rows`` it is broadcast, whatever size
+    statistics its source reports (a JDBC or freshly computed dimension has
+    none, and a sort-merge join would shuffle the whole fact table on a
+    handful of keys). Beyond the bound the planner chooses as usual.
+    """
+    side = F.broadcast(dim) if dim.count() <= max_rows else dim
+    return left.join(side, key, how)
 
 
 def left_join_cast(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -6,8 +6,8 @@ Plan shape (one lazy plan per report):
 * scholarships, billing and engagement are reduced to one row per enrolment
   (student_id, course_id) and joined on that key, so the enrolment side is
   hash-partitioned once and the three joins share that partitioning;
-* the campus dimension is small and fixed, and adaptive execution broadcasts
-  it after checking its size;
+* the campus dimension is small and fixed; it is broadcast after counting
+  its rows, never shuffled against the enrolment side;
 * campus measures are one ``groupBy().agg`` of built-in aggregates, which
   Spark splits into map-side partial and final steps.
 """
@@ -23,6 +23,7 @@ from campusflow.functions import rules
 from campusflow.functions.scalars import canonical_int, fill_missing, safe_ratio
 from campusflow.operators.aggregates import category_counts, category_shares, \
     group_measures, ratio_of_sums, sum_per_distinct
+from campusflow.operators.joins import left_join_dimension
 from campusflow.operators.relational import assign_buckets, drop_blank, flag_targets
 from campusflow.operators.windows import keep_strict_top, keep_unique_keys, rank_average
 from campusflow.sources.schemas import ANALYTICS_SOURCES, ENGAGEMENT_FLAGS
@@ -175,8 +176,8 @@ def build_profile(tables: dict[str, DataFrame]) -> DataFrame:
     profile = (enrolments
                .join(scholarships, list(ENROLMENT_KEY), "left")
                .join(billing, list(ENROLMENT_KEY), "left")
-               .join(engagement, list(ENROLMENT_KEY), "left")
-               .join(units, "unit_id", "left"))
+               .join(engagement, list(ENROLMENT_KEY), "left"))
+    profile = left_join_dimension(profile, units, "unit_id")
     profile = profile.join(calls, profile["tax_id"] == calls["contact_id"], "left")
     profile = profile.withColumns({
         "stage": rules.course_stage(),
@@ -251,9 +252,9 @@ def call_rate_per_unit(enrolments: DataFrame, calls: DataFrame, units: DataFrame
     """Calls per enrolled student for each campus."""
     per_enrolment = clean_enrolments(enrolments).select("tax_id", "unit_id", "student_id")
     cpc = count_calls_per_contact(calls)
-    joined = (per_enrolment.join(cpc, per_enrolment["tax_id"] == cpc["contact_id"], "left")
-                           .join(units.select("unit_id", "unit_name"), "unit_id", "left")
-                           .where(F.col("unit_name").isNotNull()))
+    joined = per_enrolment.join(cpc, per_enrolment["tax_id"] == cpc["contact_id"], "left")
+    joined = left_join_dimension(joined, units.select("unit_id", "unit_name"), "unit_id") \
+        .where(F.col("unit_name").isNotNull())
     grouped = joined.groupBy("unit_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("student_count"),
         F.coalesce(F.sum("call_count"), F.lit(0)).cast("bigint").alias("total_calls"))
