@@ -3,8 +3,8 @@
 Every join here is an equi-join, so Spark picks a broadcast hash join when
 one side's measured size is under ``spark.sql.autoBroadcastJoinThreshold``
 (adaptive execution re-checks this at runtime) and a sort-merge join
-otherwise. No join is forced to broadcast: small dimensions are broadcast
-because their size was checked, not because a hint says so.
+otherwise. The only explicit broadcast is of a dimension whose row count
+has just been checked against a bound (``left_join_dimension``).
 """
 
 from __future__ import annotations

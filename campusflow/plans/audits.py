@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.scalars import fill_missing, is_white
+from campusflow.functions.scalars import fill_missing, is_white, safe_ratio
 from campusflow.operators.aggregates import profile, profile_approx
 from campusflow.operators.joins import anti_join, left_join_dimension
 from campusflow.operators.setops import union_sources
@@ -106,6 +106,26 @@ def unmatched_callers(calls: DataFrame, enrolments: DataFrame) -> DataFrame:
     return anti_join(cpc, tax_ids, "contact_id", "tax_id", null_safe=False)
 
 
+def match_rate_per_queue(calls: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Per call queue: distinct calls, those whose caller id equals an
+    enrolled (non-empty) tax id exactly, and their share.
+
+    Calls are first reduced to distinct call counts per (queue, caller), so
+    a placeholder caller is one row per queue before the join; the tax id
+    side is reduced to distinct ids.
+    """
+    per_caller = calls.groupBy("queue", "contact_id").agg(
+        F.count_distinct("call_id").alias("calls"))
+    ids = (A.clean_enrolments(enrolments).select(F.col("tax_id").alias("__id"))
+           .where(F.col("__id").isNotNull()).distinct().withColumn("__hit", F.lit(True)))
+    joined = per_caller.join(ids, per_caller["contact_id"] == ids["__id"], "left")
+    grouped = joined.groupBy("queue").agg(
+        F.sum("calls").cast("bigint").alias("call_count"),
+        F.coalesce(F.sum(F.when(F.col("__hit"), F.col("calls"))), F.lit(0)).cast("bigint")
+         .alias("matched_calls"))
+    return grouped.withColumn("match_rate", safe_ratio("matched_calls", "call_count"))
+
+
 def key_quality(parts: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """Rows, NULL and blank counts of each (table, column) join key."""
     rows = []
@@ -164,6 +184,11 @@ def calls_unmatched_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_table(spark, source_dir, "enrolments"))
 
 
+def queue_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_rate_per_queue(read_table(spark, source_dir, "calls"),
+                                read_table(spark, source_dir, "enrolments"))
+
+
 def blank_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     conformed = R.graduates_conformed(spark, source_dir)
     registry = R.registry_table(spark, source_dir)

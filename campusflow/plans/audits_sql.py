@@ -99,3 +99,15 @@ UNION ALL SELECT 'grads_online_curr', count(*), 0 FROM grads_online_curr
 UNION ALL SELECT 'registry', count(*), 0 FROM registry
 UNION ALL SELECT 'remote_pages', count(*), 0 FROM remote_pages
 """
+
+QUEUE_MATCH_RATE_SQL = """
+WITH c AS (SELECT DISTINCT queue, contact_id, call_id FROM calls),
+ids AS (SELECT DISTINCT tax_id FROM enrolments
+        WHERE tax_id IS DISTINCT FROM '' AND tax_id IS NOT NULL)
+SELECT queue, CAST(count(*) AS BIGINT) AS call_count,
+       CAST(count(*) FILTER (WHERE contact_id IN (SELECT tax_id FROM ids)) AS BIGINT)
+         AS matched_calls,
+       CAST(count(*) FILTER (WHERE contact_id IN (SELECT tax_id FROM ids)) AS DOUBLE)
+         / count(*) AS match_rate
+FROM c GROUP BY queue
+"""

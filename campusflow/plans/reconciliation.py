@@ -1,7 +1,7 @@
 """Graduation reconciliation: graduates vs registry vs remote table.
 
 Change sets are computed as keyed joins and never applied here (see
-``campusflow.plans.sync`` for the run that stores and applies them).
+``campusflow.plans.jobs`` for the run that stores and applies them).
 Key comparisons follow the registry's rules: exact text, and NULL matches
 NULL. A null-safe equality is still an equi-join, so Spark hash-partitions
 or broadcasts as usual; anti joins never emit pairs, and the pair listings
@@ -15,8 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import anti_join, anti_join_new, anti_join_orphans, \
-    join_indicator
+from campusflow.operators.joins import anti_join_new, anti_join_orphans, join_indicator
 from campusflow.operators.relational import remap_values
 from campusflow.operators.setops import union_sources
 from campusflow.sources import remote
@@ -168,6 +167,35 @@ def graduate_remote_comparison(conformed: DataFrame, snap: DataFrame) -> DataFra
                          "record_id", "ceremony_date", "tag")
 
 
+def graduate_statuses(conformed: DataFrame, registry: DataFrame, snap: DataFrame) -> DataFrame:
+    """Where each eligible graduate row stands in the reconciliation.
+
+    Each flag comes from a join with the distinct keys of one table, so a
+    graduate row is never repeated: registered (reg_no in the registry,
+    NULL matching NULL), in_remote (remote key in the snapshot), released
+    (a remote record of the same tax id has a ceremony date other than '').
+    """
+    def keys(df, col, name):
+        return df.select(F.col(col).alias(f"__{name}")).distinct() \
+                 .withColumn(name, F.lit(True))
+
+    out = conformed.select("reg_no", "remote_key", "tax_id", "source_system", "registrar")
+    for df, col, name, key in ((registry, "reg_no", "registered", "reg_no"),
+                               (snap, "remote_key", "in_remote", "remote_key"),
+                               (_dated(snap), "tax_id", "released", "tax_id")):
+        k = keys(df, col, name)
+        out = out.join(k, out[key].eqNullSafe(k[f"__{name}"]), "left").drop(f"__{name}")
+    flags = {name: F.coalesce(F.col(name), F.lit(False))
+             for name in ("registered", "in_remote", "released")}
+    out = out.withColumns(flags)
+    status = (F.when(~F.col("registered") & F.col("registrar").isNull(), F.lit("held"))
+               .when(~F.col("registered"), F.lit("new"))
+               .when(F.col("released"), F.lit("released"))
+               .otherwise(F.lit("registered")))
+    return out.select("reg_no", "remote_key", "tax_id", "source_system", "registered",
+                      "in_remote", "released", status.alias("status"))
+
+
 def recent_records(snap: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return snap.where(F.col("created_at") > F.lit(cutoff).cast("timestamp_ntz"))
 
@@ -262,6 +290,12 @@ def remote_recent_records(spark: SparkSession, source_dir: str,
     return recent_records(remote_snapshot(spark, source_dir), cutoff)
 
 
+def graduate_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graduate_statuses(graduates_conformed(spark, source_dir),
+                             registry_table(spark, source_dir),
+                             remote_snapshot(spark, source_dir))
+
+
 def sync_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sizes of every change set, computed without touching any target.
 

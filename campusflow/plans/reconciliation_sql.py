@@ -205,3 +205,21 @@ UNION ALL SELECT 'remote_deletes', count(*) FROM deletes
 UNION ALL SELECT 'activations', count(*) FROM acts
 UNION ALL SELECT 'remote_records', count(*) FROM snapshot
 """
+
+GRADUATE_STATUS_SQL = f"""
+WITH {_CONFORMED_CTE}, {_RECORDS_CTE},
+flags AS (
+  SELECT c.reg_no, c.remote_key, c.tax_id, c.source_system, c.registrar,
+         EXISTS (SELECT 1 FROM registry r WHERE r.reg_no IS NOT DISTINCT FROM c.reg_no)
+           AS registered,
+         EXISTS (SELECT 1 FROM snapshot s WHERE s.remote_key IS NOT DISTINCT FROM c.remote_key)
+           AS in_remote,
+         EXISTS (SELECT 1 FROM snapshot s WHERE s.tax_id IS NOT DISTINCT FROM c.tax_id
+                   AND s.ceremony_date IS DISTINCT FROM '') AS released
+  FROM conformed c)
+SELECT reg_no, remote_key, tax_id, source_system, registered, in_remote, released,
+       CASE WHEN NOT registered AND registrar IS NULL THEN 'held'
+            WHEN NOT registered THEN 'new'
+            WHEN released THEN 'released' ELSE 'registered' END AS status
+FROM flags
+"""
