@@ -27,6 +27,8 @@ from campusflow.operators.joins import left_join_dimension
 from campusflow.operators.relational import assign_buckets, drop_blank, flag_targets
 from campusflow.operators.windows import keep_strict_top, keep_unique_keys, rank_average
 from campusflow.sources.schemas import ANALYTICS_SOURCES, ENGAGEMENT_FLAGS
+from campusflow.session import shared_dir
+from campusflow.sinks.files import write_report
 from campusflow.sources.tables import read_table, read_tables
 
 ENROLMENT_KEY = ("student_id", "course_id")
@@ -347,17 +349,41 @@ def calls_per_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
                                 calls_per_contact(spark, source_dir))
 
 
-def unit_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Twenty measures per campus, in ascending campus order."""
-    return score_units(enrolment_profile(spark, source_dir)).orderBy("unit_name")
+def _report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None,
+            order_by: list[str] | None = None) -> DataFrame:
+    """Write a report over the previous one and return its plan.
+
+    The returned DataFrame is the report's own plan rather than a read of
+    the written folder, so a later run replacing that folder never pulls
+    files from under a DataFrame handed out earlier.
+    """
+    path = f"{(output_dir or shared_dir(spark) + '/reports').rstrip('/')}/{name}"
+    write_report(df, path, order_by=order_by)
+    return df.orderBy(*order_by) if order_by else df
+
+
+def unit_scorecard(spark: SparkSession, source_dir: str,
+                   output_dir: str | None = None) -> DataFrame:
+    """Twenty measures per campus, written in ascending campus order over
+    the previous report."""
+    return _report(spark, score_units(enrolment_profile(spark, source_dir)), "unit_scorecard",
+                   output_dir, order_by=["unit_name"])
 
 
-def pilot_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return select_pilot_students(enrolment_profile(spark, source_dir))
+def pilot_students(spark: SparkSession, source_dir: str,
+                   output_dir: str | None = None) -> DataFrame:
+    """Pilot-campus enrolments with their advisor, written as a report."""
+    return _report(spark, select_pilot_students(enrolment_profile(spark, source_dir)),
+                   "pilot_students", output_dir)
 
 
-def advisor_portfolios(spark: SparkSession, source_dir: str) -> DataFrame:
-    return advisor_measures(pilot_students(spark, source_dir)).orderBy("unit_name", "advisor")
+def advisor_portfolios(spark: SparkSession, source_dir: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """Campus measures per pilot campus and advisor (the pilot students are
+    written too), written in (unit_name, advisor) order."""
+    pilots = pilot_students(spark, source_dir, output_dir)
+    return _report(spark, advisor_measures(pilots), "advisor_portfolios", output_dir,
+                   order_by=["unit_name", "advisor"])
 
 
 def pilot_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,8 +395,12 @@ def unit_call_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return call_rate_per_unit(t["enrolments"], t["calls"], t["units"])
 
 
-def graduated_students_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return graduated_rows(enrolment_profile(spark, source_dir))
+def graduated_students_export(spark: SparkSession, source_dir: str,
+                              output_dir: str | None = None) -> DataFrame:
+    """Profile rows past their course length, written over the previous
+    export."""
+    return _report(spark, graduated_rows(enrolment_profile(spark, source_dir)),
+                   "graduated_students_export", output_dir)
 
 
 def distinct_scholarship_students(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ def queue_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def blank_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     conformed = R.graduates_conformed(spark, source_dir)
     registry = R.registry_table(spark, source_dir)
-    snap = R.remote_snapshot(spark, source_dir)
+    snap = R.snapshot_of(spark, source_dir)
     return key_quality([
         ("enrolments", "tax_id", read_table(spark, source_dir, "enrolments")),
         ("calls", "contact_id", read_table(spark, source_dir, "calls")),

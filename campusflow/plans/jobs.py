@@ -21,7 +21,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.setops import union_sources
 from campusflow.plans import analytics as A
 from campusflow.plans import reconciliation as R
 from campusflow.session import scratch_path, shared_dir
@@ -40,11 +39,13 @@ ARCHIVE_FILE = "base_colacao"
 
 
 def _counts(spark: SparkSession, label_col: str, items: list[tuple[str, str]]) -> DataFrame:
-    """One row per stored table: its label and the rows it holds."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(label).alias(label_col), "row_count")
-             for label, path in items]
-    return union_sources(parts)
+    """One row per stored table: its label and the rows it holds.
+
+    The counts are taken now (one small job per table) and returned as a
+    handful of rows, so the summary stays true after later runs replace
+    the tables."""
+    rows = [(label, spark.read.parquet(path).count()) for label, path in items]
+    return spark.createDataFrame(rows, f"{label_col} string, row_count bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -76,9 +77,11 @@ def student_analytics_run(spark: SparkSession, source_dir: str,
 
 def analytics_resume_from_checkpoint(spark: SparkSession, source_dir: str,
                                      checkpoint_dir: str | None = None) -> DataFrame:
-    """The enrolment profile as reloaded from its checkpoint (written first
-    when absent), with exactly the profile's column types."""
-    path = (checkpoint_dir or f"{shared_dir(spark)}/analytics_checkpoint").rstrip("/")
+    """The enrolment profile written as a checkpoint and reloaded from it,
+    with exactly the profile's column types; reports built from it equal
+    those built from the sources. Without a folder, each call gets a fresh
+    one under the shared checkpoint folder."""
+    path = (checkpoint_dir or scratch_path(spark, "analytics-checkpoint")).rstrip("/")
     tables = read_tables(spark, source_dir, ANALYTICS_SOURCES)
     return checkpoint_table(A.build_profile(tables), f"{path}/enrolment_profile")
 
@@ -120,9 +123,9 @@ def registry_append(spark: SparkSession, source_dir: str,
                     target_dir: str | None = None) -> DataFrame:
     """The registry after this run's new registrations are inserted in one
     commit (one Spark write job of the whole new table version)."""
-    target = (target_dir or f"{shared_dir(spark)}/registry_append").rstrip("/")
+    target = (target_dir or scratch_path(spark, "registry-append")).rstrip("/")
     registry = R.registry_table(spark, source_dir)
-    new_rows = checkpoint_table(R.new_registrations(spark, source_dir), f"{target}/new_rows")
+    new_rows = checkpoint_table(R.new_registrations_of(spark, source_dir), f"{target}/new_rows")
     appended = append_registrations(registry, new_rows, _dt.datetime.now().replace(microsecond=0))
     return checkpoint_table(appended, f"{target}/registry")
 
@@ -131,9 +134,9 @@ def registry_activate(spark: SparkSession, source_dir: str,
                       target_dir: str | None = None) -> DataFrame:
     """The registry after ceremonies found in the remote table are released,
     written as one new version of the table."""
-    target = (target_dir or f"{shared_dir(spark)}/registry_activate").rstrip("/")
+    target = (target_dir or scratch_path(spark, "registry-activate")).rstrip("/")
     activated = activate_registry(R.registry_table(spark, source_dir),
-                                  R.remote_snapshot(spark, source_dir))
+                                  R.snapshot_of(spark, source_dir))
     return checkpoint_table(activated, f"{target}/registry")
 
 
@@ -141,9 +144,9 @@ def remote_delete_apply(spark: SparkSession, source_dir: str,
                         target_dir: str | None = None, run_date=None) -> DataFrame:
     """The remote table after the orphan records are deleted; the audit copy
     of the deletes is written first."""
-    target = (target_dir or f"{shared_dir(spark)}/remote_delete_apply").rstrip("/")
+    target = (target_dir or scratch_path(spark, "remote-delete-apply")).rstrip("/")
     run_date = run_date or _dt.date.today()
-    snap = checkpoint_table(R.remote_snapshot(spark, source_dir), f"{target}/snapshot")
+    snap = checkpoint_table(R.snapshot_of(spark, source_dir), f"{target}/snapshot")
     conformed = R.graduates_conformed(spark, source_dir)
     audit = write_snapshot(R.remote_delete_rows(conformed, snap), f"{target}/audit",
                            DELETE_FILE, run_date)
@@ -157,7 +160,7 @@ def dated_snapshots(spark: SparkSession, source_dir: str, run_date=None,
     snapshot. A rerun on the same date replaces that date's copies."""
     run_date = _as_date(run_date)
     root = (root or f"{shared_dir(spark)}/dated_snapshots").rstrip("/")
-    snap = checkpoint_table(R.remote_snapshot(spark, source_dir),
+    snap = checkpoint_table(R.snapshot_of(spark, source_dir),
                             f"{root}/_work/{run_date.isoformat()}/snapshot")
     conformed = R.graduates_conformed(spark, source_dir)
     registry = R.registry_table(spark, source_dir)
@@ -170,8 +173,8 @@ def dated_snapshots(spark: SparkSession, source_dir: str, run_date=None,
     ]
     written = [(f"{prefix}_{run_date.isoformat()}", write_snapshot(df, root, prefix, run_date))
                for prefix, df in copies]
-    counts = _counts(spark, "label", written)
-    return counts.select("label", F.lit(run_date).alias("run_date"), "row_count")
+    rows = [(label, run_date, spark.read.parquet(path).count()) for label, path in written]
+    return spark.createDataFrame(rows, "label string, run_date date, row_count bigint")
 
 
 def _as_date(run_date) -> _dt.date:
@@ -228,7 +231,7 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
         registry = (read_stored(spark, registry_target) if exists(spark, registry_target)
                     else R.registry_table(spark, source_dir))
         snap = (read_stored(spark, remote_target) if exists(spark, remote_target)
-                else R.remote_snapshot(spark, source_dir))
+                else R.snapshot_of(spark, source_dir))
         conformed = R.graduates_conformed(spark, source_dir)
         registry = checkpoint_table(registry, f"{run}/stage/registry_before")
         snap = checkpoint_table(snap, f"{run}/stage/snapshot")

@@ -20,6 +20,8 @@ from campusflow.operators.relational import remap_values
 from campusflow.operators.setops import union_sources
 from campusflow.sources import remote
 from campusflow.sources.schemas import GRADUATE_EXTRACTS, GRADUATES
+from campusflow.session import shared_dir
+from campusflow.sinks.files import write_report, write_snapshot
 from campusflow.sources.tables import read_table
 
 GRADUATE_COLUMNS = tuple(f.name for f in GRADUATES.fields)
@@ -203,6 +205,19 @@ def recent_records(snap: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs: (spark, source_dir) -> DataFrame
 
+def _out(spark: SparkSession, output_dir: str | None) -> str:
+    return (output_dir or f"{shared_dir(spark)}/reconciliation").rstrip("/")
+
+
+def _dated_copy(spark: SparkSession, rows: DataFrame, prefix: str, run_date,
+                output_dir: str | None) -> DataFrame:
+    """Write a dated audit copy (a same-day rerun replaces it) and return
+    the rows' plan, which does not depend on the written folder."""
+    day = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else \
+        (run_date or _dt.date.today())
+    write_snapshot(rows, f"{_out(spark, output_dir)}/dated", prefix, day)
+    return rows
+
 def _extracts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     return [read_table(spark, source_dir, name) for name in GRADUATE_EXTRACTS]
 
@@ -227,22 +242,58 @@ def remote_page_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return remote.page_records(remote_pages_table(spark, source_dir)).drop("fetched_at")
 
 
-def remote_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+def snapshot_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The remote snapshot as a lazy plan (nothing written)."""
     return remote.snapshot(remote_pages_table(spark, source_dir))
 
 
-def remote_page_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return remote.page_log(remote_pages_table(spark, source_dir))
-
-
-def new_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+def remote_snapshot(spark: SparkSession, source_dir: str,
+                    output_dir: str | None = None) -> DataFrame:
+    """The remote table as one flat snapshot, stored after two steps: failed
+    fetches are set aside in a quarantine folder, and the stored snapshot is
+    checked so that no record of an accepted page is lost or doubled."""
+    out = _out(spark, output_dir)
+    pages = remote_pages_table(spark, source_dir)
+    write_report(remote.failed_fetches(pages), f"{out}/quarantine/failed_fetches")
+    snap = remote.snapshot(pages)
+    write_report(snap, f"{out}/remote_snapshot")
+    remote.check_snapshot(pages, spark.read.parquet(f"{out}/remote_snapshot"))
+    return snap
+
+
+def remote_page_ingest(spark: SparkSession, source_dir: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """The fetch log validation; fetches that are not accepted are written
+    to the quarantine folder."""
+    pages = remote_pages_table(spark, source_dir)
+    write_report(remote.failed_fetches(pages),
+                 f"{_out(spark, output_dir)}/quarantine/failed_fetches")
+    return remote.page_log(pages)
+
+
+def new_registrations_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New registrations as a lazy plan (nothing written)."""
     return new_registration_rows(graduates_conformed(spark, source_dir),
                                  registry_table(spark, source_dir))
 
 
-def graduates_missing_registrar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return missing_registrar_rows(graduates_conformed(spark, source_dir),
+def new_registrations(spark: SparkSession, source_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """New registrations, stored as a change set before any registry write
+    (a later re-read of the registry would no longer find them)."""
+    rows = new_registrations_of(spark, source_dir)
+    write_report(rows, f"{_out(spark, output_dir)}/change_sets/new_registrations")
+    return rows
+
+
+def graduates_missing_registrar(spark: SparkSession, source_dir: str,
+                                output_dir: str | None = None) -> DataFrame:
+    """Unregistered graduates held back for lack of an academic secretary,
+    written as a quarantine report."""
+    held = missing_registrar_rows(graduates_conformed(spark, source_dir),
                                   registry_table(spark, source_dir))
+    write_report(held, f"{_out(spark, output_dir)}/quarantine/graduates_missing_registrar")
+    return held
 
 
 def graduates_conflicting_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,46 +305,57 @@ def registry_duplicate_reg_no(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def remote_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_remote_keys(remote_snapshot(spark, source_dir))
+    return duplicate_remote_keys(snapshot_of(spark, source_dir))
 
 
 def remote_ceremony_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ceremony_status_counts(remote_snapshot(spark, source_dir))
+    return ceremony_status_counts(snapshot_of(spark, source_dir))
 
 
-def remote_imports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return remote_import_rows(new_registrations(spark, source_dir),
-                              remote_snapshot(spark, source_dir))
+def remote_imports(spark: SparkSession, source_dir: str, run_date=None,
+                   output_dir: str | None = None) -> DataFrame:
+    """This run's imports for the remote table, written as the dated file
+    importar_sn_YYYY-MM-DD."""
+    rows = remote_import_rows(new_registrations_of(spark, source_dir),
+                              snapshot_of(spark, source_dir))
+    return _dated_copy(spark, rows, "importar_sn", run_date, output_dir)
 
 
-def remote_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return remote_delete_rows(graduates_conformed(spark, source_dir),
-                              remote_snapshot(spark, source_dir))
+def remote_deletes(spark: SparkSession, source_dir: str, run_date=None,
+                   output_dir: str | None = None) -> DataFrame:
+    """Orphan remote records, written as the dated audit file
+    deletado_sn_YYYY-MM-DD before anything is deleted."""
+    rows = remote_delete_rows(graduates_conformed(spark, source_dir),
+                              snapshot_of(spark, source_dir))
+    return _dated_copy(spark, rows, "deletado_sn", run_date, output_dir)
 
 
-def activations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activation_pairs(registry_table(spark, source_dir),
-                            remote_snapshot(spark, source_dir))
+def activations(spark: SparkSession, source_dir: str, run_date=None,
+                output_dir: str | None = None) -> DataFrame:
+    """Release pairs, written as the dated audit file
+    ata_liberada_pda_YYYY-MM-DD."""
+    rows = activation_pairs(registry_table(spark, source_dir), snapshot_of(spark, source_dir))
+    return _dated_copy(spark, rows, "ata_liberada_pda", run_date, output_dir)
 
 
 def graduate_remote_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return graduate_remote_comparison(graduates_conformed(spark, source_dir),
-                                      remote_snapshot(spark, source_dir))
+                                      snapshot_of(spark, source_dir))
 
 
 def registry_remote_matches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return remote_matches(registry_table(spark, source_dir), remote_snapshot(spark, source_dir))
+    return remote_matches(registry_table(spark, source_dir), snapshot_of(spark, source_dir))
 
 
 def remote_recent_records(spark: SparkSession, source_dir: str,
                           cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return recent_records(remote_snapshot(spark, source_dir), cutoff)
+    return recent_records(snapshot_of(spark, source_dir), cutoff)
 
 
 def graduate_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return graduate_statuses(graduates_conformed(spark, source_dir),
                              registry_table(spark, source_dir),
-                             remote_snapshot(spark, source_dir))
+                             snapshot_of(spark, source_dir))
 
 
 def sync_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,7 +367,7 @@ def sync_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     extracts = _extracts(spark, source_dir)
     registry = registry_table(spark, source_dir)
-    snap = remote_snapshot(spark, source_dir)
+    snap = snapshot_of(spark, source_dir)
     stacked = union_sources([e.select(*GRADUATE_COLUMNS) for e in extracts])
     conformed = conform_graduates(extracts)
     new_rows = new_registration_rows(conformed, registry)

@@ -92,3 +92,25 @@ def page_log(pages: DataFrame) -> DataFrame:
 def failed_fetches(pages: DataFrame) -> DataFrame:
     """Fetches that are set aside: not HTTP 200 or without a result array."""
     return parse_pages(pages).where(~F.col("accepted")).drop("result", "accepted")
+
+
+class PageLoss(RuntimeError):
+    """Records of accepted pages were lost or doubled on the way to the snapshot."""
+
+
+def check_snapshot(pages: DataFrame, stored: DataFrame) -> None:
+    """Check a stored snapshot against its fetch log: every element of every
+    accepted page was flattened exactly once, and the snapshot holds one row
+    per distinct record id. Two small aggregate jobs; nothing is collected
+    but four counts."""
+    accepted = parse_pages(pages).where("accepted")
+    expected = accepted.agg(F.coalesce(F.sum(F.size("result")), F.lit(0))).first()[0]
+    records = page_records(pages)
+    flat = records.agg(F.count(F.lit(1)).alias("n"),
+                       F.count_distinct("record_id").alias("ids"),
+                       F.max(F.col("record_id").isNull().cast("int")).alias("null_id")).first()
+    ids = flat["ids"] + (flat["null_id"] or 0)
+    kept = stored.count()
+    if flat["n"] != expected or kept != ids:
+        raise PageLoss(f"pages hold {expected} records, {flat['n']} flattened, "
+                       f"{ids} distinct ids, {kept} stored")

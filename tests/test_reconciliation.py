@@ -136,3 +136,18 @@ def test_dry_run_changes_nothing_and_counts_all_actions(spark):
     assert set(rows) == {"stacked", "conformed", "new_registrations", "remote_imports",
                          "remote_deletes", "activations", "remote_records"}
     assert rows["stacked"] >= rows["conformed"] >= rows["new_registrations"]
+
+
+def test_snapshot_check_rejects_doubled_records_and_quarantines_failures(spark, tmp_path):
+    pages = _pages(spark, [{"result": [_record(1, "K"), _record(2, "L")]},
+                           {"error": {"message": "failed"}}], [200, 500])
+    good = remote.snapshot(pages)
+    remote.check_snapshot(pages, good)
+    with pytest.raises(remote.PageLoss):
+        remote.check_snapshot(pages, good.unionByName(good.limit(1)))
+    assert [r.http_status for r in remote.failed_fetches(pages).collect()] == [500]
+    out = str(tmp_path / "out")
+    stored = R.remote_snapshot(spark, scale_dir("odd"), output_dir=out)
+    assert stored.count() == R.snapshot_of(spark, scale_dir("odd")).count()
+    assert spark.read.parquet(f"{out}/quarantine/failed_fetches").where("http_status = 200") \
+        .count() == 0
