@@ -25,13 +25,33 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a large cluster (hundreds of executors, tens of TB per job).
+# Shuffles start with many partitions and adaptive execution coalesces them
+# to ~256 MB each, so a stage neither spills from oversized partitions nor
+# drowns in tiny tasks; scans split files at 256 MB; a shuffle partition over
+# 5x the median and 512 MB is split (the NULL or placeholder key of a join);
+# streaming state checkpoints only RocksDB changelogs, not whole snapshots.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(app_name: str = "campusflow", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect;
+    ``cluster`` adds the large-cluster sizing."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
