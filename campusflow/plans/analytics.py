@@ -28,7 +28,7 @@ from campusflow.operators.relational import assign_buckets, drop_blank, flag_tar
 from campusflow.operators.windows import keep_strict_top, keep_unique_keys, rank_average
 from campusflow.sources.schemas import ANALYTICS_SOURCES, ENGAGEMENT_FLAGS
 from campusflow.session import shared_dir
-from campusflow.sinks.files import write_report
+from campusflow.sinks.files import materialize, write_report
 from campusflow.sources.tables import read_table, read_tables
 
 ENROLMENT_KEY = ("student_id", "course_id")
@@ -351,15 +351,17 @@ def calls_per_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None,
             order_by: list[str] | None = None) -> DataFrame:
-    """Write a report over the previous one and return its plan.
+    """Write a report over the previous one and return it.
 
-    The returned DataFrame is the report's own plan rather than a read of
-    the written folder, so a later run replacing that folder never pulls
-    files from under a DataFrame handed out earlier.
+    The report is computed once into a private checkpoint; the write and the
+    returned DataFrame both read that, so the inputs are not recomputed and
+    a later run replacing the report folder never pulls files from under a
+    DataFrame handed out earlier.
     """
     path = f"{(output_dir or shared_dir(spark) + '/reports').rstrip('/')}/{name}"
-    write_report(df, path, order_by=order_by)
-    return df.orderBy(*order_by) if order_by else df
+    done = materialize(df)
+    write_report(done, path, order_by=order_by)
+    return done.orderBy(*order_by) if order_by else done
 
 
 def unit_scorecard(spark: SparkSession, source_dir: str,

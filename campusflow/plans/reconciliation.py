@@ -21,7 +21,7 @@ from campusflow.operators.setops import union_sources
 from campusflow.sources import remote
 from campusflow.sources.schemas import GRADUATE_EXTRACTS, GRADUATES
 from campusflow.session import shared_dir
-from campusflow.sinks.files import write_report, write_snapshot
+from campusflow.sinks.files import materialize, write_report, write_snapshot
 from campusflow.sources.tables import read_table
 
 GRADUATE_COLUMNS = tuple(f.name for f in GRADUATES.fields)
@@ -215,8 +215,9 @@ def _dated_copy(spark: SparkSession, rows: DataFrame, prefix: str, run_date,
     the rows' plan, which does not depend on the written folder."""
     day = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else \
         (run_date or _dt.date.today())
-    write_snapshot(rows, f"{_out(spark, output_dir)}/dated", prefix, day)
-    return rows
+    done = materialize(rows)
+    write_snapshot(done, f"{_out(spark, output_dir)}/dated", prefix, day)
+    return done
 
 def _extracts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     return [read_table(spark, source_dir, name) for name in GRADUATE_EXTRACTS]
@@ -255,7 +256,7 @@ def remote_snapshot(spark: SparkSession, source_dir: str,
     out = _out(spark, output_dir)
     pages = remote_pages_table(spark, source_dir)
     write_report(remote.failed_fetches(pages), f"{out}/quarantine/failed_fetches")
-    snap = remote.snapshot(pages)
+    snap = materialize(remote.snapshot(pages))
     write_report(snap, f"{out}/remote_snapshot")
     remote.check_snapshot(pages, spark.read.parquet(f"{out}/remote_snapshot"))
     return snap
@@ -281,7 +282,7 @@ def new_registrations(spark: SparkSession, source_dir: str,
                       output_dir: str | None = None) -> DataFrame:
     """New registrations, stored as a change set before any registry write
     (a later re-read of the registry would no longer find them)."""
-    rows = new_registrations_of(spark, source_dir)
+    rows = materialize(new_registrations_of(spark, source_dir))
     write_report(rows, f"{_out(spark, output_dir)}/change_sets/new_registrations")
     return rows
 
@@ -292,6 +293,7 @@ def graduates_missing_registrar(spark: SparkSession, source_dir: str,
     written as a quarantine report."""
     held = missing_registrar_rows(graduates_conformed(spark, source_dir),
                                   registry_table(spark, source_dir))
+    held = materialize(held)
     write_report(held, f"{_out(spark, output_dir)}/quarantine/graduates_missing_registrar")
     return held
 

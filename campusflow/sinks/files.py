@@ -41,6 +41,15 @@ def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a result once and cut its lineage with a reliable checkpoint
+    in the shared checkpoint folder, so writing it and handing it out do not
+    recompute its inputs. The checkpoint folder is private to this result."""
+    from campusflow.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
