@@ -94,17 +94,46 @@ def anti_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
     """Left rows with no right row of equal key.
 
     The right side only answers "does the key exist", so it is reduced to
-    distinct keys first: a key repeated on the right (a placeholder, or the
-    NULL key of a null-safe join) is combined map-side into one row instead
-    of being shuffled whole into one partition.
+    distinct keys first: a key repeated on the right is combined map-side
+    into one row.
+
+    With NULL matching NULL, the NULL key is the one a null-safe join piles
+    into a single shuffle partition (a third of the rows may carry it). So
+    left rows whose key holds a NULL are decided apart: against the distinct
+    right keys holding a NULL, which for a one-column key is at most one row
+    and is broadcast, so those left rows are never shuffled at all. Rows with
+    complete keys take a plain equi anti join.
     """
     lk, rk = _pairs(left_on, right_on)
-    r = right.select([F.col(c).alias(f"__r{i}") for i, c in enumerate(rk)]).distinct()
-    cond = None
-    for i, a in enumerate(lk):
-        eq = left[a].eqNullSafe(r[f"__r{i}"]) if null_safe else left[a] == r[f"__r{i}"]
-        cond = eq if cond is None else cond & eq
-    return left.join(r, cond, "left_anti")
+    names = [f"__r{i}" for i in range(len(rk))]
+    r = right.select([F.col(c).alias(n) for c, n in zip(rk, names)]).distinct()
+
+    def cond(l_df, r_df, safe):
+        out = None
+        for a, n in zip(lk, names):
+            eq = l_df[a].eqNullSafe(r_df[n]) if safe else l_df[a] == r_df[n]
+            out = eq if out is None else out & eq
+        return out
+
+    if not null_safe:
+        return left.join(r, cond(left, r, False), "left_anti")
+    left_complete = _all_present([F.col(a) for a in lk])
+    right_complete = _all_present([F.col(n) for n in names])
+    l_full, l_part = left.where(left_complete), left.where(~left_complete)
+    r_full, r_part = r.where(right_complete), r.where(~right_complete)
+    if len(names) > 1 and r_part.count() > DIMENSION_MAX_ROWS:
+        part_side = r_part
+    else:
+        part_side = F.broadcast(r_part)
+    return (l_full.join(r_full, cond(l_full, r_full, False), "left_anti")
+            .unionByName(l_part.join(part_side, cond(l_part, part_side, True), "left_anti")))
+
+
+def _all_present(cols) -> Column:
+    out = None
+    for c in cols:
+        out = c.isNotNull() if out is None else out & c.isNotNull()
+    return out
 
 
 def anti_join_new(src: DataFrame, dst: DataFrame, on, dst_on=None,
