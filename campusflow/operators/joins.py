@@ -129,6 +129,28 @@ def anti_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
             .unionByName(l_part.join(part_side, cond(l_part, part_side, True), "left_anti")))
 
 
+def flag_matches(left: DataFrame, right: DataFrame, left_on: str, right_on: str | None = None,
+                 flag: str = "matched") -> DataFrame:
+    """Every left row once, with a boolean ``flag``: whether some right row
+    has an equal key (NULL matching NULL).
+
+    Like ``anti_join``, the right side is reduced to distinct keys, and left
+    rows with a NULL key are decided against a broadcast of the right side's
+    NULL key (at most one row), so a key shared by many rows is never
+    shuffled into one partition and no left row is repeated.
+    """
+    right_on = right_on or left_on
+    keys = right.select(F.col(right_on).alias("__key")).distinct() \
+                .withColumn("__hit", F.lit(True))
+    full, part = left.where(F.col(left_on).isNotNull()), left.where(F.col(left_on).isNull())
+    k_full = keys.where(F.col("__key").isNotNull())
+    k_part = F.broadcast(keys.where(F.col("__key").isNull()))
+    joined = (full.join(k_full, full[left_on] == k_full["__key"], "left")
+              .unionByName(part.join(k_part, part[left_on].eqNullSafe(k_part["__key"]), "left")))
+    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))) \
+                 .drop("__key", "__hit")
+
+
 def _all_present(cols) -> Column:
     out = None
     for c in cols:

@@ -21,6 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.operators.joins import flag_matches
 from campusflow.plans import analytics as A
 from campusflow.plans import reconciliation as R
 from campusflow.session import scratch_path, shared_dir
@@ -103,11 +104,9 @@ def activate_registry(registry: DataFrame, snap: DataFrame) -> DataFrame:
     """Set active = 1 on every registry row with a dated remote record of the
     same tax id. The match side is reduced to distinct tax ids first, so a
     row matched many times is updated once and no row is added."""
-    keys = (R._dated(snap).select(F.col("tax_id").alias("m_tax_id")).distinct()
-            .withColumn("matched", F.lit(True)))
-    joined = registry.join(keys, registry["tax_id"].eqNullSafe(keys["m_tax_id"]), "left")
+    joined = flag_matches(registry, R._dated(snap), "tax_id", flag="__matched")
     return joined.select(*[
-        F.when(F.col("matched"), F.lit(1)).otherwise(F.col("active")).alias("active")
+        F.when(F.col("__matched"), F.lit(1)).otherwise(F.col("active")).alias("active")
         if c == "active" else F.col(c) for c in REGISTRY_COLUMNS])
 
 

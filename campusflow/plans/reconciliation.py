@@ -15,7 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import anti_join_new, anti_join_orphans, join_indicator
+from campusflow.operators.joins import anti_join_new, anti_join_orphans, flag_matches, \
+    join_indicator
 from campusflow.operators.relational import remap_values
 from campusflow.operators.setops import union_sources
 from campusflow.sources import remote
@@ -148,8 +149,8 @@ def count_activation_pairs(registry: DataFrame, snap: DataFrame) -> DataFrame:
 def registry_rows_to_activate(registry: DataFrame, snap: DataFrame) -> DataFrame:
     """Registry rows with at least one activation pair (a semi join: a row
     matched many times is returned once)."""
-    keys = _dated(snap).select(F.col("tax_id").alias("r_tax_id")).distinct()
-    return registry.join(keys, registry["tax_id"].eqNullSafe(keys["r_tax_id"]), "left_semi")
+    flagged = flag_matches(registry, _dated(snap), "tax_id", flag="__matched")
+    return flagged.where("__matched").drop("__matched")
 
 
 def remote_matches(registry: DataFrame, snap: DataFrame) -> DataFrame:
@@ -177,19 +178,10 @@ def graduate_statuses(conformed: DataFrame, registry: DataFrame, snap: DataFrame
     NULL matching NULL), in_remote (remote key in the snapshot), released
     (a remote record of the same tax id has a ceremony date other than '').
     """
-    def keys(df, col, name):
-        return df.select(F.col(col).alias(f"__{name}")).distinct() \
-                 .withColumn(name, F.lit(True))
-
     out = conformed.select("reg_no", "remote_key", "tax_id", "source_system", "registrar")
-    for df, col, name, key in ((registry, "reg_no", "registered", "reg_no"),
-                               (snap, "remote_key", "in_remote", "remote_key"),
-                               (_dated(snap), "tax_id", "released", "tax_id")):
-        k = keys(df, col, name)
-        out = out.join(k, out[key].eqNullSafe(k[f"__{name}"]), "left").drop(f"__{name}")
-    flags = {name: F.coalesce(F.col(name), F.lit(False))
-             for name in ("registered", "in_remote", "released")}
-    out = out.withColumns(flags)
+    out = flag_matches(out, registry, "reg_no", flag="registered")
+    out = flag_matches(out, snap, "remote_key", flag="in_remote")
+    out = flag_matches(out, _dated(snap), "tax_id", flag="released")
     status = (F.when(~F.col("registered") & F.col("registrar").isNull(), F.lit("held"))
                .when(~F.col("registered"), F.lit("new"))
                .when(F.col("released"), F.lit("released"))

@@ -99,3 +99,14 @@ def test_remap_is_exact(spark):
                                "c string")
     got = [r.c for r in remap_values(df, "c", {"ENFERMAGEM": " de ENGERMAGEM"}).collect()]
     assert got == [" de ENGERMAGEM", "ENFERMAGEM ", "Enfermagem", None]
+
+
+def test_flag_matches_keeps_each_row_once_and_matches_nulls(spark):
+    from campusflow.operators.joins import flag_matches
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None)], "id int, k string")
+    right = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "k string")
+    got = {(r.id, r.hit) for r in flag_matches(left, right, "k", flag="hit").collect()}
+    assert got == {(1, True), (2, True), (3, False), (4, True)}
+    no_nulls = right.where("k IS NOT NULL")
+    got = {(r.id, r.hit) for r in flag_matches(left, no_nulls, "k", flag="hit").collect()}
+    assert got == {(1, True), (2, False), (3, False), (4, False)}
