@@ -51,8 +51,17 @@ def left_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
 
 
 def left_join_named(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Left join on differently named keys (exact match; NULL never matches)."""
-    return left_join(left, right, left_on, right_on)
+    """Left join on differently named keys (exact match; NULL never matches).
+
+    A left row with a NULL key cannot match, so it bypasses the join and
+    gets NULL right columns directly: however many such rows there are, they
+    are never shuffled together into the NULL key's partition.
+    """
+    keyed = left.where(F.col(left_on).isNotNull())
+    joined = keyed.join(right, keyed[left_on] == right[right_on], "left")
+    if right_on != left_on:
+        joined = joined.drop(right[right_on])
+    return joined.unionByName(left.where(F.col(left_on).isNull()), allowMissingColumns=True)
 
 
 def left_join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

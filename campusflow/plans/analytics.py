@@ -23,7 +23,7 @@ from campusflow.functions import rules
 from campusflow.functions.scalars import canonical_int, fill_missing, safe_ratio
 from campusflow.operators.aggregates import category_counts, category_shares, \
     group_measures, ratio_of_sums, sum_per_distinct
-from campusflow.operators.joins import left_join_dimension
+from campusflow.operators.joins import left_join_dimension, left_join_named
 from campusflow.operators.relational import assign_buckets, drop_blank, flag_targets
 from campusflow.operators.windows import keep_strict_top, keep_unique_keys, rank_average
 from campusflow.sources.schemas import ANALYTICS_SOURCES, ENGAGEMENT_FLAGS
@@ -150,8 +150,7 @@ def stage_enrolments(enrolments_clean: DataFrame) -> DataFrame:
 
 def calls_for_enrolments(enrolments_clean: DataFrame, calls_per_contact: DataFrame) -> DataFrame:
     """Each enrolment with its tax id's call count (exact text match)."""
-    joined = enrolments_clean.join(
-        calls_per_contact, enrolments_clean["tax_id"] == calls_per_contact["contact_id"], "left")
+    joined = left_join_named(enrolments_clean, calls_per_contact, "tax_id", "contact_id")
     return joined.select(*ENROLMENT_KEY, "tax_id", "call_count")
 
 
@@ -175,12 +174,13 @@ def build_profile(tables: dict[str, DataFrame]) -> DataFrame:
     calls = count_calls_per_contact(tables["calls"])
     units = tables["units"].select("unit_id", "unit_name")
 
-    profile = (enrolments
+    # Calls first: NULL tax ids bypass that join; then one shuffle on the
+    # enrolment key serves the three enrolment-keyed joins.
+    profile = (left_join_named(enrolments, calls, "tax_id", "contact_id")
                .join(scholarships, list(ENROLMENT_KEY), "left")
                .join(billing, list(ENROLMENT_KEY), "left")
                .join(engagement, list(ENROLMENT_KEY), "left"))
     profile = left_join_dimension(profile, units, "unit_id")
-    profile = profile.join(calls, profile["tax_id"] == calls["contact_id"], "left")
     profile = profile.withColumns({
         "stage": rules.course_stage(),
         "funding_class": rules.funding_class(),
@@ -254,7 +254,7 @@ def call_rate_per_unit(enrolments: DataFrame, calls: DataFrame, units: DataFrame
     """Calls per enrolled student for each campus."""
     per_enrolment = clean_enrolments(enrolments).select("tax_id", "unit_id", "student_id")
     cpc = count_calls_per_contact(calls)
-    joined = per_enrolment.join(cpc, per_enrolment["tax_id"] == cpc["contact_id"], "left")
+    joined = left_join_named(per_enrolment, cpc, "tax_id", "contact_id")
     joined = left_join_dimension(joined, units.select("unit_id", "unit_name"), "unit_id") \
         .where(F.col("unit_name").isNotNull())
     grouped = joined.groupBy("unit_name").agg(
