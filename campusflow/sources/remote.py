@@ -71,12 +71,14 @@ def page_log(pages: DataFrame) -> DataFrame:
     whether it was accepted, and how many of its records carry a record id
     that no earlier accepted fetch (by fetch time, then fetch id) holds."""
     parsed = parse_pages(pages)
-    records = page_records(pages)
-    first = records.groupBy("record_id").agg(
-        F.min(F.struct("fetched_at", "fetch_id")).alias("first"))
-    first_seen = records.join(first, records["record_id"].eqNullSafe(first["record_id"]))
-    new = (first_seen.where(F.col("fetch_id") == F.col("first.fetch_id"))
-                     .groupBy("fetch_id").agg(F.count(F.lit(1)).cast("int").alias("new")))
+    # Two aggregations, no join back: records per (record id, fetch), then
+    # per record id the count held by its first fetch, summed per fetch.
+    per_fetch = page_records(pages).groupBy("record_id", "fetch_id", "fetched_at").agg(
+        F.count(F.lit(1)).alias("copies"))
+    first = per_fetch.groupBy("record_id").agg(
+        F.min(F.struct("fetched_at", "fetch_id", "copies")).alias("first"))
+    new = first.groupBy(F.col("first.fetch_id").alias("fetch_id")).agg(
+        F.sum("first.copies").cast("int").alias("new"))
     log = parsed.select("fetch_id", "page_offset", "http_status",
                         F.coalesce(F.size("result"), F.lit(0)).cast("int")
                          .alias("record_count"),
