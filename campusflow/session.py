@@ -62,16 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write lineage-cutting tables and streaming progress under it, so it
     must be a location every executor can reach (HDFS, object store, NFS).
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         # Unset: fall back to a folder beside the session's warehouse, which a
-        # cluster keeps on shared storage, and register it as the checkpoint
-        # folder so Dataset.checkpoint() uses it too.
+        # cluster keeps on shared storage.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_campusflow_work"
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        # Dataset.checkpoint() writes under the context's checkpoint folder.
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
