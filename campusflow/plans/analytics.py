@@ -96,6 +96,7 @@ def flag_instalments(billing: DataFrame) -> DataFrame:
 
 
 def instalment_flag_table(billing: DataFrame) -> DataFrame:
+    """One row per instalment with its validity, paid and unpaid flags and cleaned amount."""
     return flag_instalments(billing).select("instalment_id", "valid", "paid", "unpaid",
                                             "clean_amount")
 
@@ -144,6 +145,7 @@ def on_campus_engagement(engagement: DataFrame) -> DataFrame:
 
 
 def stage_enrolments(enrolments_clean: DataFrame) -> DataFrame:
+    """Each clean enrolment with its course stage."""
     return enrolments_clean.select(*ENROLMENT_KEY, "term", "course_terms",
                                    rules.course_stage().alias("stage"))
 
@@ -242,6 +244,7 @@ def advisor_measures(pilot_students: DataFrame) -> DataFrame:
 
 
 def flag_pilot_units(scorecard: DataFrame, pilots: Sequence[str] = PILOT_UNITS) -> DataFrame:
+    """Scorecard rows of the pilot campuses (exact names), flagged as targets."""
     return flag_targets(scorecard, "unit_name", pilots, flag="flag_target")
 
 
@@ -264,18 +267,21 @@ def call_rate_per_unit(enrolments: DataFrame, calls: DataFrame, units: DataFrame
 
 
 def count_by_payment_status(profile: DataFrame) -> DataFrame:
+    """Profile rows per campus and payment status (NULL status is its own group)."""
     return (profile.where(F.col("unit_name").isNotNull())
                    .groupBy("unit_name", "payment_status")
                    .agg(F.count(F.lit(1)).cast("bigint").alias("student_count")))
 
 
 def stage_funding_matrix(profile: DataFrame) -> DataFrame:
+    """Profile rows per campus, course stage and funding class."""
     return (profile.where(F.col("unit_name").isNotNull())
                    .groupBy("unit_name", "stage", "funding_class")
                    .agg(F.count(F.lit(1)).cast("bigint").alias("student_count")))
 
 
 def distinct_students(scholarship_status: DataFrame) -> DataFrame:
+    """Distinct students holding any scholarship group."""
     return scholarship_status.agg(
         F.count_distinct("student_id").cast("bigint").alias("student_count"))
 
@@ -307,44 +313,55 @@ def enrolment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrolments_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments without an empty tax id: the base of every student-level report."""
     return clean_enrolments(read_table(spark, source_dir, "enrolments"))
 
 
 def calls_per_contact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct calls per caller id as typed by the contact centre."""
     return count_calls_per_contact(read_table(spark, source_dir, "calls"))
 
 
 def scholarship_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scholarship percentage and full-scholarship status per semester and enrolment."""
     return summarise_scholarships(read_table(spark, source_dir, "scholarships"))
 
 
 def instalment_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity, paid and unpaid flags and cleaned amount of each instalment."""
     return instalment_flag_table(read_table(spark, source_dir, "billing"))
 
 
 def billing_summary(spark: SparkSession, source_dir: str, due_month: int = DUE_MONTH
                     ) -> DataFrame:
+    """Billing of the due month per enrolment and funding type, with payment status."""
     return summarise_billing(read_table(spark, source_dir, "billing"), due_month)
 
 
 def billing_rank_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of each funding group within its enrolment by average ticket,
+    ties sharing their mean position."""
     ranked = rank_billing_groups(billing_summary(spark, source_dir))
     return ranked.select(*ENROLMENT_KEY, "funding", "avg_ticket", "ticket_rank")
 
 
 def billing_strict_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One billing row per enrolment: the funding group with the strictly highest average ticket."""
     return strict_top_billing(billing_summary(spark, source_dir))
 
 
 def engagement_on_campus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-campus engagement flags per student and course, for keys listed once."""
     return on_campus_engagement(read_table(spark, source_dir, "engagement"))
 
 
 def course_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Course stage of each clean enrolment from its term over its course length."""
     return stage_enrolments(enrolments_clean(spark, source_dir))
 
 
 def calls_per_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean enrolment with the calls made from its tax id."""
     return calls_for_enrolments(enrolments_clean(spark, source_dir),
                                 calls_per_contact(spark, source_dir))
 
@@ -389,10 +406,12 @@ def advisor_portfolios(spark: SparkSession, source_dir: str,
 
 
 def pilot_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard rows of the two pilot campuses, flagged as targets."""
     return flag_pilot_units(score_units(enrolment_profile(spark, source_dir)))
 
 
 def unit_call_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls per enrolled student for each campus."""
     t = read_tables(spark, source_dir, ("enrolments", "calls", "units"))
     return call_rate_per_unit(t["enrolments"], t["calls"], t["units"])
 
@@ -406,18 +425,22 @@ def graduated_students_export(spark: SparkSession, source_dir: str,
 
 
 def distinct_scholarship_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many distinct students hold a scholarship group."""
     return distinct_students(scholarship_status(spark, source_dir))
 
 
 def unit_payment_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments per campus and payment status, to compare arrears between campuses."""
     return count_by_payment_status(enrolment_profile(spark, source_dir))
 
 
 def unit_stage_funding_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments per campus, course stage and funding class."""
     return stage_funding_matrix(enrolment_profile(spark, source_dir))
 
 
 def top_callers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k callers with the most calls, to spot placeholders and heavy callers."""
     return rank_callers(calls_per_contact(spark, source_dir), k)
 
 

@@ -90,6 +90,7 @@ def enrolments_lacking_billing(enrolments: DataFrame, billing: DataFrame) -> Dat
 
 
 def enrolments_without_unit(enrolments: DataFrame, units: DataFrame) -> DataFrame:
+    """Clean enrolments whose campus gives no name, with the reason."""
     clean = A.clean_enrolments(enrolments).select(*KEY, "unit_id")
     u = units.select("unit_id", "unit_name", F.lit(True).alias("known"))
     joined = left_join_dimension(clean, u, "unit_id")
@@ -101,6 +102,7 @@ def enrolments_without_unit(enrolments: DataFrame, units: DataFrame) -> DataFram
 
 
 def unmatched_callers(calls: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Callers whose id equals no enrolled tax id (exact text)."""
     cpc = A.count_calls_per_contact(calls)
     tax_ids = A.clean_enrolments(enrolments).select("tax_id").where(F.col("tax_id").isNotNull())
     return anti_join(cpc, tax_ids, "contact_id", "tax_id", null_safe=False)
@@ -157,39 +159,47 @@ def ingest_report(tables: dict[str, DataFrame]) -> DataFrame:
 # Jobs: (spark, source_dir) -> DataFrame
 
 def billing_tied_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments lost from the billing summary because their highest average ticket is tied."""
     return tied_billing_groups(A.billing_summary(spark, source_dir))
 
 
 def engagement_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-campus engagement keys dropped because they are listed more than once."""
     engagement = read_table(spark, source_dir, "engagement", keep_nan=True)
     return repeated_engagement_keys(engagement)
 
 
 def scholarship_semester_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments whose scholarships span several semesters and so repeat in the profile."""
     return semester_fanout(A.scholarship_status(spark, source_dir))
 
 
 def enrolments_without_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments that get no billing columns in the profile, with the reason."""
     return enrolments_lacking_billing(read_table(spark, source_dir, "enrolments"),
                                       read_table(spark, source_dir, "billing"))
 
 
 def enrolments_unknown_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments no campus report counts because their campus is missing or unnamed."""
     return enrolments_without_unit(read_table(spark, source_dir, "enrolments"),
                                    read_table(spark, source_dir, "units"))
 
 
 def calls_unmatched_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Caller ids with calls that match no enrolled student's tax id."""
     return unmatched_callers(read_table(spark, source_dir, "calls"),
                              read_table(spark, source_dir, "enrolments"))
 
 
 def queue_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each queue's calls whose caller id matches an enrolled tax id."""
     return match_rate_per_queue(read_table(spark, source_dir, "calls"),
                                 read_table(spark, source_dir, "enrolments"))
 
 
 def blank_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and blank counts of the join keys that could pair unrelated people."""
     conformed = R.graduates_conformed(spark, source_dir)
     registry = R.registry_table(spark, source_dir)
     snap = R.snapshot_of(spark, source_dir)
@@ -207,10 +217,12 @@ def blank_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact summary statistics of the engagement numeric columns."""
     return profile(read_table(spark, source_dir, "engagement"), PROFILED_ENGAGEMENT)
 
 
 def numeric_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics of the engagement numeric columns with approximate quartiles."""
     return profile_approx(read_table(spark, source_dir, "engagement"), PROFILED_ENGAGEMENT)
 
 

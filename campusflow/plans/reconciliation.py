@@ -57,10 +57,12 @@ def unregistered(conformed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def new_registration_rows(conformed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Unregistered conformed graduates with an academic secretary."""
     return unregistered(conformed, registry).where(F.col("registrar").isNotNull())
 
 
 def missing_registrar_rows(conformed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Unregistered conformed graduates whose campus has no academic secretary."""
     return unregistered(conformed, registry).where(F.col("registrar").isNull())
 
 
@@ -84,6 +86,7 @@ def conflicting_rows(conformed: DataFrame) -> DataFrame:
 
 
 def duplicate_registrations(registry: DataFrame) -> DataFrame:
+    """reg_no values (NULL as one group) held by several registry rows, with active rows."""
     grouped = registry.groupBy("reg_no").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count(F.when(F.col("active") == 1, F.lit(1))).cast("bigint").alias("active_rows"))
@@ -101,6 +104,7 @@ def duplicate_remote_keys(snap: DataFrame) -> DataFrame:
 
 
 def ceremony_status_counts(snap: DataFrame) -> DataFrame:
+    """Remote records by state of their ceremony date: blank, missing or dated."""
     status = (F.when(F.col("ceremony_date").isNull(), F.lit("missing"))
                .when(F.col("ceremony_date") == "", F.lit("blank"))
                .otherwise(F.lit("dated")))
@@ -154,6 +158,7 @@ def registry_rows_to_activate(registry: DataFrame, snap: DataFrame) -> DataFrame
 
 
 def remote_matches(registry: DataFrame, snap: DataFrame) -> DataFrame:
+    """Registry rows paired with remote records of the same tax id; repeats multiply."""
     rec = snap.select(F.col("tax_id").alias("r_tax_id"), "record_id", "remote_key",
                       "ceremony_date")
     pairs = registry.select("reg_no", "tax_id", "active").join(
@@ -163,6 +168,8 @@ def remote_matches(registry: DataFrame, snap: DataFrame) -> DataFrame:
 
 
 def graduate_remote_comparison(conformed: DataFrame, snap: DataFrame) -> DataFrame:
+    """Full comparison of graduates and remote records by remote key, each
+    row tagged both, left_only or right_only."""
     g = conformed.select(F.col("remote_key").alias("g_key"), "reg_no")
     r = snap.select(F.col("remote_key").alias("r_key"), "record_id", "ceremony_date")
     tagged = join_indicator(g, r, "g_key", "r_key", how="full", null_safe=True)
@@ -191,6 +198,7 @@ def graduate_statuses(conformed: DataFrame, registry: DataFrame, snap: DataFrame
 
 
 def recent_records(snap: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Remote records created strictly after the cut-off (NULL left out)."""
     return snap.where(F.col("created_at") > F.lit(cutoff).cast("timestamp_ntz"))
 
 
@@ -216,22 +224,27 @@ def _extracts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
 
 
 def stacked_graduates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three graduate extracts stacked by column name, repeats kept."""
     return union_sources([e.select(*GRADUATE_COLUMNS) for e in _extracts(spark, source_dir)])
 
 
 def graduates_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eligible graduates stacked, course names conformed, whole-row repeats removed."""
     return conform_graduates(_extracts(spark, source_dir))
 
 
 def registry_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The graduation registry with its declared schema."""
     return read_table(spark, source_dir, "registry")
 
 
 def remote_pages_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of remote page fetches with its declared schema."""
     return read_table(spark, source_dir, "remote_pages")
 
 
 def remote_page_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record of every accepted fetch, flattened, before de-duplication."""
     return remote.page_records(remote_pages_table(spark, source_dir)).drop("fetched_at")
 
 
@@ -291,18 +304,22 @@ def graduates_missing_registrar(spark: SparkSession, source_dir: str,
 
 
 def graduates_conflicting_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration numbers held by several conformed rows, with the columns that differ."""
     return conflicting_rows(graduates_conformed(spark, source_dir))
 
 
 def registry_duplicate_reg_no(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration numbers registered more than once."""
     return duplicate_registrations(registry_table(spark, source_dir))
 
 
 def remote_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remote keys held by more than one remote record, with their record ids."""
     return duplicate_remote_keys(snapshot_of(spark, source_dir))
 
 
 def remote_ceremony_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remote records by state of their ceremony date."""
     return ceremony_status_counts(snapshot_of(spark, source_dir))
 
 
@@ -333,20 +350,24 @@ def activations(spark: SparkSession, source_dir: str, run_date=None,
 
 
 def graduate_remote_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full comparison of eligible graduates and remote records by remote key."""
     return graduate_remote_comparison(graduates_conformed(spark, source_dir),
                                       snapshot_of(spark, source_dir))
 
 
 def registry_remote_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry rows paired with remote records of the same tax id."""
     return remote_matches(registry_table(spark, source_dir), snapshot_of(spark, source_dir))
 
 
 def remote_recent_records(spark: SparkSession, source_dir: str,
                           cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Remote records created after the last extraction cut-off."""
     return recent_records(snapshot_of(spark, source_dir), cutoff)
 
 
 def graduate_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each eligible graduate row stands: held, new, registered or released."""
     return graduate_statuses(graduates_conformed(spark, source_dir),
                              registry_table(spark, source_dir),
                              snapshot_of(spark, source_dir))
