@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,16 +131,18 @@ def profile_approx(df: DataFrame, cols: Sequence[str] | None = None,
 
 
 def kth_smallest(values: DataFrame, column: str, ranks: Sequence[int], total: int,
-                 collect_limit: int = 50000, grid: int = 128,
-                 accuracy: int = 100000) -> dict[int, float]:
+                 collect_limit: int = 200_000, grid: int = 128,
+                 accuracy: int = 10_000) -> dict[int, float]:
     """Exact order statistics (0-based ranks) of a non-NULL column.
 
     A distributed selection: each round splits the current value window into
     about ``grid`` buckets at approximate quantiles, counts the rows per
     bucket on the executors, and narrows every wanted rank to its bucket.
     Only bucket counts reach the driver until a window holds at most
-    ``collect_limit`` rows, whose values are then taken in order. Ties are
-    handled: a window holding one distinct value resolves at once.
+    ``collect_limit`` rows (1.6 MB of doubles), whose values are then taken
+    in order. A bucket holds at most n/grid + 2n/accuracy rows, under 1% of
+    its window, so a billion values take three rounds. Ties are handled: a
+    window holding one distinct value resolves at once.
     """
     x = F.col(column)
     out: dict[int, float] = {}
@@ -154,10 +157,14 @@ def kth_smallest(values: DataFrame, column: str, ranks: Sequence[int], total: in
             cond = cond & (x <= F.lit(hi))
         window = values.where(cond)
         if size <= collect_limit:
-            last = max(wanted) - base + 1
-            vals = [r[0] for r in window.select(x).orderBy(x).limit(last).collect()]
+            # The window is bounded: number its values in order in one task
+            # and bring back only the wanted positions.
+            order = Window.orderBy(x)
+            picks = (window.select(x.alias("v"), F.row_number().over(order).alias("pos"))
+                     .where(F.col("pos").isin([r - base + 1 for r in wanted])).collect())
+            found = {row["pos"]: row["v"] for row in picks}
             for r in wanted:
-                out[r] = vals[r - base]
+                out[r] = found[r - base + 1]
             continue
         probs = [i / grid for i in range(1, grid)]
         stats = window.agg(F.min(x).alias("lo"), F.max(x).alias("hi"),
@@ -181,7 +188,7 @@ def kth_smallest(values: DataFrame, column: str, ranks: Sequence[int], total: in
 
 
 def profile(df: DataFrame, cols: Sequence[str] | None = None,
-            collect_limit: int = 50000) -> DataFrame:
+            collect_limit: int = 200_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric
     column. Quartiles interpolate linearly at 0-based position (n - 1)p of
     the sorted non-missing values; NaN counts as missing."""
@@ -197,7 +204,14 @@ def profile(df: DataFrame, cols: Sequence[str] | None = None,
             positions = [(n - 1) * p for p in (0.25, 0.5, 0.75)]
             ranks = {int(pos) for pos in positions} | {min(int(pos) + 1, n - 1)
                                                        for pos in positions}
-            kth = kth_smallest(values, "x", sorted(ranks), n, collect_limit)
+            if n > collect_limit:
+                # Several passes follow; keep the one column at hand (spilling
+                # to disk if needed). Losing it only means recomputing it.
+                values = values.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                kth = kth_smallest(values, "x", sorted(ranks), n, collect_limit)
+            finally:
+                values.unpersist()
             for j, pos in enumerate(positions):
                 k = int(pos)
                 frac = pos - k
