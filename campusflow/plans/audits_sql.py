@@ -87,12 +87,14 @@ UNION ALL {_quality('remote_snapshot', 'remote_key', 'snapshot')}
 NUMERIC_PROFILE_SQL = A.NUMERIC_PROFILE_SQL
 
 SOURCE_INGEST_SQL = """
-SELECT 'units' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS BIGINT) AS nan_count FROM units
+SELECT 'units' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(0 AS BIGINT) AS nan_count FROM units
 UNION ALL SELECT 'enrolments', count(*), 0 FROM enrolments
 UNION ALL SELECT 'calls', count(*), 0 FROM calls
 UNION ALL SELECT 'billing', count(*), 0 FROM billing
 UNION ALL SELECT 'scholarships', count(*), 0 FROM scholarships
-UNION ALL SELECT 'engagement', count(*), count(*) FILTER (WHERE isnan(attendance_pct)) FROM engagement
+UNION ALL SELECT 'engagement', count(*), count(*) FILTER (WHERE isnan(attendance_pct))
+  FROM engagement
 UNION ALL SELECT 'grads_campus', count(*), 0 FROM grads_campus
 UNION ALL SELECT 'grads_online_prev', count(*), 0 FROM grads_online_prev
 UNION ALL SELECT 'grads_online_curr', count(*), 0 FROM grads_online_curr

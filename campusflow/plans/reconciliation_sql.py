@@ -193,7 +193,8 @@ imports AS (
   WHERE NOT EXISTS (SELECT 1 FROM snapshot s WHERE s.remote_key IS NOT DISTINCT FROM n.remote_key)),
 deletes AS (
   SELECT 1 FROM snapshot s WHERE s.ceremony_date = ''
-    AND NOT EXISTS (SELECT 1 FROM conformed c WHERE c.remote_key IS NOT DISTINCT FROM s.remote_key)),
+    AND NOT EXISTS (SELECT 1 FROM conformed c
+                    WHERE c.remote_key IS NOT DISTINCT FROM s.remote_key)),
 acts AS (
   SELECT 1 FROM registry r JOIN snapshot s ON r.tax_id IS NOT DISTINCT FROM s.tax_id
   WHERE s.ceremony_date IS DISTINCT FROM '')

@@ -41,7 +41,8 @@ def merge_statement(table: str, staging_table: str, keys: Sequence[str],
                     cols: Sequence[str]) -> str:
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     sets = ", ".join(f"{c} = s.{c}" for c in cols)
-    return f"MERGE INTO {table} t USING {staging_table} s ON ({on}) WHEN MATCHED THEN UPDATE SET {sets}"
+    return (f"MERGE INTO {table} t USING {staging_table} s ON ({on}) "
+            f"WHEN MATCHED THEN UPDATE SET {sets}")
 
 
 def update_by_key(df: DataFrame, url: str, table: str, keys: Sequence[str],
