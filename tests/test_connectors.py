@@ -70,3 +70,23 @@ def test_merge_statement_is_one_set_based_update():
     sql = merge_statement("aluno", "aluno_stage", ["cpf"], ["ativo"])
     assert sql == ("MERGE INTO aluno t USING aluno_stage s ON (t.cpf = s.cpf) "
                    "WHEN MATCHED THEN UPDATE SET ativo = s.ativo")
+
+
+def test_staged_writes_run_one_statement_after_the_staging_write(spark, monkeypatch):
+    # No database runs here: the JDBC write is replaced by a recorder.
+    from campusflow.sinks import jdbc
+    calls = []
+    monkeypatch.setattr(jdbc, "_write", lambda df, url, table, mode, props, batch:
+                        calls.append(("write", table, mode, sorted(tuple(r) for r in df.collect()))))
+    df = spark.createDataFrame([("1", 1), ("1", 1), ("2", 1)], "cpf string, ativo int")
+    jdbc.update_by_key(df, "jdbc:x", "aluno", ["cpf"], ["ativo"], "aluno_stage",
+                       execute=lambda sql: calls.append(("sql", sql)))
+    assert calls[0] == ("write", "aluno_stage", "overwrite", [("1", 1), ("2", 1)])
+    assert calls[1][0] == "sql" and calls[1][1].startswith("MERGE INTO aluno t USING aluno_stage")
+    calls.clear()
+    jdbc.append_rows(df, "jdbc:x", "aluno", staging_table="aluno_new",
+                     execute=lambda sql: calls.append(("sql", sql)))
+    assert [c[0] for c in calls] == ["write", "sql"]
+    assert calls[1][1] == "INSERT INTO aluno (cpf, ativo) SELECT cpf, ativo FROM aluno_new"
+    with pytest.raises(ValueError):
+        jdbc.append_rows(df, "jdbc:x", "aluno", staging_table="aluno_new")
