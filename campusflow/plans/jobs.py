@@ -195,9 +195,16 @@ class StopAfter(RuntimeError):
     """Raised when a run is told to stop after a given step."""
 
 
+class TooManyDeletes(RuntimeError):
+    """Raised before deleting when the orphans exceed the allowed share of
+    the remote table (an empty or truncated extract makes every undated
+    remote record look orphaned)."""
+
+
 def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
                         state_dir: str | None = None, run_id: str | None = None,
-                        stop_after: str | None = None) -> DataFrame:
+                        stop_after: str | None = None,
+                        max_delete_share: float | None = None) -> DataFrame:
     """Register new graduates, export remote imports, delete remote orphans,
     release ceremonies and archive the remote snapshot.
 
@@ -209,6 +216,8 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
     checkpoint folder, i.e. a one-off run from the sources.
     ``stop_after`` ends the run after the named step (for staged rollouts
     and for checking that a resumed run ends in the same state).
+    ``max_delete_share`` makes the run refuse (raise, deleting nothing) when
+    the orphans exceed that share of the remote snapshot.
     """
     run_date = _as_date(run_date)
     state = (state_dir or scratch_path(spark, "graduation-sync")).rstrip("/")
@@ -257,6 +266,10 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
 
     # 4. Deletes: audit copy first, then the remote table without them.
     if not done("delete"):
+        if max_delete_share is not None:
+            orphans, records = stage["remote_deletes"].count(), stage["snapshot"].count()
+            if records and orphans > max_delete_share * records:
+                raise TooManyDeletes(f"{orphans} of {records} remote records would be deleted")
         write_snapshot(stage["remote_deletes"], files, DELETE_FILE, run_date)
         checkpoint_table(apply_deletes(stage["snapshot"], stage["remote_deletes"]),
                          f"{run}/remote_after_delete")

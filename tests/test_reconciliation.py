@@ -151,3 +151,14 @@ def test_snapshot_check_rejects_doubled_records_and_quarantines_failures(spark,
     assert stored.count() == R.snapshot_of(spark, scale_dir("odd")).count()
     assert spark.read.parquet(f"{out}/quarantine/failed_fetches").where("http_status = 200") \
         .count() == 0
+
+
+def test_sync_run_refuses_too_many_deletes(spark, tmp_path):
+    state = str(tmp_path / "guarded")
+    with pytest.raises(jobs.TooManyDeletes):
+        jobs.graduation_sync_run(spark, scale_dir("sf0.001"), dt.date(2020, 7, 31),
+                                 state_dir=state, max_delete_share=0.0)
+    assert spark.read.parquet(f"{state}/runs/2020-07-31/stage/remote_deletes").count() > 0
+    resumed = jobs.graduation_sync_run(spark, scale_dir("sf0.001"), dt.date(2020, 7, 31),
+                                       state_dir=state)
+    assert {r.action for r in resumed.collect()} == set(jobs.SYNC_ACTIONS)
