@@ -21,7 +21,8 @@ REPORT_MODULES = (analytics, reconciliation, audits, segments)
 JOBS = {
     "student_analytics_run": lambda spark, a: jobs.student_analytics_run(spark, a.source, a.output),
     "graduation_sync_run": lambda spark, a: jobs.graduation_sync_run(
-        spark, a.source, a.run_date, state_dir=a.state, run_id=a.run_id),
+        spark, a.source, a.run_date, state_dir=a.state, run_id=a.run_id,
+        max_delete_share=a.max_delete_share),
     "dated_snapshots": lambda spark, a: jobs.dated_snapshots(spark, a.source, a.run_date,
                                                              root=a.output),
 }
@@ -45,6 +46,8 @@ def main(argv=None) -> None:
     parser.add_argument("--run-date")
     parser.add_argument("--state", help="state folder of the graduation sync")
     parser.add_argument("--run-id")
+    parser.add_argument("--max-delete-share", type=float,
+                        help="refuse to delete more than this share of the remote table")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
