@@ -187,6 +187,61 @@ def join_matched(left: DataFrame, right: DataFrame, left_on, right_on=None,
     return left.join(right, key_condition(left, right, lk, rk, null_safe), "inner")
 
 
+# A key held by more rows than this, on either side, is joined salted.
+HOT_KEY_ROWS = 100_000
+SALT_BUCKETS = 64
+
+
+def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
+                    null_safe: bool = True, hot_rows: int = HOT_KEY_ROWS,
+                    buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner join emitting every pair of equal keys, with hot keys salted.
+
+    Keys held by more than ``hot_rows`` rows on either side are found with
+    one aggregate per side; there are at most rows / hot_rows of them, so
+    that key set is broadcast. Cold keys join as usual. For a hot key, the
+    side with more rows for it is spread over ``buckets`` salt values by a
+    hash of the row, and the other side's rows of that key are repeated once
+    per salt, so the key's pairs are produced by ``buckets`` tasks instead
+    of one. The output is the same multiset of pairs as a plain join. The
+    two sides must not share column names.
+    """
+    if set(left.columns) & set(right.columns):
+        raise ValueError("the two sides share column names")
+
+    def key_eq(a, b):
+        return a.eqNullSafe(b) if null_safe else a == b
+
+    lcount = left.groupBy(F.col(left_on).alias("__lk")).agg(F.count(F.lit(1)).alias("__ln"))
+    rcount = right.groupBy(F.col(right_on).alias("__rk")).agg(F.count(F.lit(1)).alias("__rn"))
+    counts = lcount.join(rcount, key_eq(lcount["__lk"], rcount["__rk"]), "full")
+    hot = F.broadcast(counts.where(
+        (F.coalesce("__ln", F.lit(0)) > hot_rows) | (F.coalesce("__rn", F.lit(0)) > hot_rows))
+        .select(F.coalesce("__lk", "__rk").alias("__k"),
+                (F.coalesce("__ln", F.lit(0)) >= F.coalesce("__rn", F.lit(0)))
+                .alias("__spread_left")))
+    everything = F.sequence(F.lit(0), F.lit(buckets - 1))
+
+    def salted(df, on, spread_when):
+        tagged = df.join(hot, key_eq(df[on], hot["__k"]), "left").drop("__k")
+        cold = tagged.where(F.col("__spread_left").isNull()).drop("__spread_left")
+        own = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+        hot_rows_ = (tagged.where(F.col("__spread_left").isNotNull())
+                     .withColumn("__salt", F.explode(F.when(spread_when, own)
+                                                      .otherwise(everything)))
+                     .drop("__spread_left"))
+        return cold, hot_rows_
+
+    l_cold, l_hot = salted(left, left_on, F.col("__spread_left"))
+    r_cold, r_hot = salted(right, right_on, ~F.col("__spread_left"))
+    cols = [*left.columns, *right.columns]
+    cold = l_cold.join(r_cold, key_eq(l_cold[left_on], r_cold[right_on]), "inner")
+    r_hot = r_hot.withColumnRenamed("__salt", "__rsalt")
+    warm = l_hot.join(r_hot, key_eq(l_hot[left_on], r_hot[right_on])
+                      & (l_hot["__salt"] == r_hot["__rsalt"]), "inner")
+    return cold.select(*cols).unionByName(warm.select(*cols))
+
+
 def join_indicator(left: DataFrame, right: DataFrame, left_on, right_on=None,
                    how: str = "full", null_safe: bool = True,
                    tag: str = "tag") -> DataFrame:

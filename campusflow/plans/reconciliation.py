@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.joins import anti_join_new, anti_join_orphans, flag_matches, \
-    join_indicator
+    join_indicator, skew_safe_pairs
 from campusflow.operators.relational import remap_values
 from campusflow.operators.setops import union_sources
 from campusflow.sources import remote
@@ -133,9 +133,10 @@ def _dated(snap: DataFrame) -> DataFrame:
 def activation_pairs(registry: DataFrame, snap: DataFrame) -> DataFrame:
     """Registry rows paired with remote records of the same tax id (NULL
     matches NULL, '' matches '') whose ceremony date is not exactly ''.
-    Repeats multiply, because each pair is a line of the release audit."""
+    Repeats multiply, because each pair is a line of the release audit; a
+    tax id shared by many rows (blank, NULL) is salted over many tasks."""
     rec = _dated(snap).select(F.col("tax_id").alias("r_tax_id"), "record_id", "ceremony_date")
-    pairs = registry.join(rec, registry["tax_id"].eqNullSafe(rec["r_tax_id"]), "inner")
+    pairs = skew_safe_pairs(registry.select("reg_no", "tax_id"), rec, "tax_id", "r_tax_id")
     return pairs.select("reg_no", "tax_id", "record_id", "ceremony_date",
                         F.lit(1).cast("int").alias("active"))
 
@@ -161,8 +162,8 @@ def remote_matches(registry: DataFrame, snap: DataFrame) -> DataFrame:
     """Registry rows paired with remote records of the same tax id; repeats multiply."""
     rec = snap.select(F.col("tax_id").alias("r_tax_id"), "record_id", "remote_key",
                       "ceremony_date")
-    pairs = registry.select("reg_no", "tax_id", "active").join(
-        rec, registry["tax_id"].eqNullSafe(rec["r_tax_id"]), "inner")
+    pairs = skew_safe_pairs(registry.select("reg_no", "tax_id", "active"), rec, "tax_id",
+                            "r_tax_id")
     return pairs.select("reg_no", "tax_id", "active", "record_id", "remote_key",
                         "ceremony_date")
 

@@ -110,3 +110,23 @@ def test_flag_matches_keeps_each_row_once_and_matches_nulls(spark):
     no_nulls = right.where("k IS NOT NULL")
     got = {(r.id, r.hit) for r in flag_matches(left, no_nulls, "k", flag="hit").collect()}
     assert got == {(1, True), (2, False), (3, False), (4, False)}
+
+
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_salted_pairs_equal_a_plain_join(spark, null_safe):
+    from collections import Counter
+
+    from campusflow.operators.joins import skew_safe_pairs
+    rng = random.Random(5)
+    left = spark.createDataFrame([(rng.choice([None, "", "a", "b", "c"]), i) for i in range(1500)],
+                                 "k string, li int")
+    right = spark.createDataFrame([(rng.choice([None, "", "a", "e"]), i) for i in range(300)],
+                                  "rk string, ri int")
+    cond = left.k.eqNullSafe(right.rk) if null_safe else left.k == right.rk
+    want = Counter(tuple(r) for r in left.join(right, cond).collect())
+    for hot in (0, 50, 10**9):
+        got = skew_safe_pairs(left, right, "k", "rk", null_safe=null_safe, hot_rows=hot,
+                              buckets=5)
+        assert Counter(tuple(r) for r in got.collect()) == want
+    with pytest.raises(ValueError):
+        skew_safe_pairs(left, left, "k", "k")
