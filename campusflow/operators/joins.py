@@ -194,7 +194,7 @@ SALT_BUCKETS = 64
 
 def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                     null_safe: bool = True, hot_rows: int = HOT_KEY_ROWS,
-                    buckets: int = SALT_BUCKETS) -> DataFrame:
+                    buckets: int = SALT_BUCKETS, how: str = "inner") -> DataFrame:
     """Inner join emitting every pair of equal keys, with hot keys salted.
 
     Keys held by more than ``hot_rows`` rows on either side are found with
@@ -203,8 +203,10 @@ def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     side with more rows for it is spread over ``buckets`` salt values by a
     hash of the row, and the other side's rows of that key are repeated once
     per salt, so the key's pairs are produced by ``buckets`` tasks instead
-    of one. The output is the same multiset of pairs as a plain join. The
-    two sides must not share column names.
+    of one. The output is the same multiset of rows as a plain join. With
+    ``how="full"`` unmatched rows of either side are kept as in a full
+    outer join (a hot key found on one side only passes through unpaired).
+    The two sides must not share column names.
     """
     if set(left.columns) & set(right.columns):
         raise ValueError("the two sides share column names")
@@ -215,31 +217,37 @@ def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     lcount = left.groupBy(F.col(left_on).alias("__lk")).agg(F.count(F.lit(1)).alias("__ln"))
     rcount = right.groupBy(F.col(right_on).alias("__rk")).agg(F.count(F.lit(1)).alias("__rn"))
     counts = lcount.join(rcount, key_eq(lcount["__lk"], rcount["__rk"]), "full")
-    hot = F.broadcast(counts.where(
-        (F.coalesce("__ln", F.lit(0)) > hot_rows) | (F.coalesce("__rn", F.lit(0)) > hot_rows))
-        .select(F.coalesce("__lk", "__rk").alias("__k"),
-                (F.coalesce("__ln", F.lit(0)) >= F.coalesce("__rn", F.lit(0)))
-                .alias("__spread_left")))
+    ln, rn = F.coalesce("__ln", F.lit(0)), F.coalesce("__rn", F.lit(0))
+    hot = F.broadcast(counts.where((ln > hot_rows) | (rn > hot_rows)).select(
+        F.coalesce("__lk", "__rk").alias("__k"), (ln >= rn).alias("__spread_left"),
+        ((ln > 0) & (rn > 0)).alias("__both")))
     everything = F.sequence(F.lit(0), F.lit(buckets - 1))
 
     def salted(df, on, spread_when):
         tagged = df.join(hot, key_eq(df[on], hot["__k"]), "left").drop("__k")
-        cold = tagged.where(F.col("__spread_left").isNull()).drop("__spread_left")
+        cold = tagged.where(F.col("__spread_left").isNull()).drop("__spread_left", "__both")
         own = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
-        hot_rows_ = (tagged.where(F.col("__spread_left").isNotNull())
-                     .withColumn("__salt", F.explode(F.when(spread_when, own)
-                                                      .otherwise(everything)))
-                     .drop("__spread_left"))
-        return cold, hot_rows_
-
-    l_cold, l_hot = salted(left, left_on, F.col("__spread_left"))
-    r_cold, r_hot = salted(right, right_on, ~F.col("__spread_left"))
+        hot_part = tagged.where(F.col("__spread_left").isNotNull())
+        paired = (hot_part.where("__both")
+                  .withColumn("__salt", F.explode(F.when(spread_when, own)
+                                                   .otherwise(everything)))
+                  .drop("__spread_left", "__both"))
+        alone = hot_part.where(~F.col("__both")).drop("__spread_left", "__both")
+        return cold, paired, alone
+
+    l_cold, l_hot, l_alone = salted(left, left_on, F.col("__spread_left"))
+    r_cold, r_hot, r_alone = salted(right, right_on, ~F.col("__spread_left"))
     cols = [*left.columns, *right.columns]
-    cold = l_cold.join(r_cold, key_eq(l_cold[left_on], r_cold[right_on]), "inner")
+    kind = "full" if how == "full" else "inner"
+    cold = l_cold.join(r_cold, key_eq(l_cold[left_on], r_cold[right_on]), kind)
     r_hot = r_hot.withColumnRenamed("__salt", "__rsalt")
     warm = l_hot.join(r_hot, key_eq(l_hot[left_on], r_hot[right_on])
                       & (l_hot["__salt"] == r_hot["__rsalt"]), "inner")
-    return cold.select(*cols).unionByName(warm.select(*cols))
+    out = cold.select(*cols).unionByName(warm.select(*cols))
+    if kind == "full":
+        out = (out.unionByName(l_alone, allowMissingColumns=True)
+                  .unionByName(r_alone, allowMissingColumns=True))
+    return out
 
 
 def join_indicator(left: DataFrame, right: DataFrame, left_on, right_on=None,
@@ -252,7 +260,11 @@ def join_indicator(left: DataFrame, right: DataFrame, left_on, right_on=None,
     lm, rm = "__in_left", "__in_right"
     l2 = left.withColumn(lm, F.lit(True))
     r2 = right.withColumn(rm, F.lit(True))
-    joined = l2.join(r2, key_condition(l2, r2, lk, rk, null_safe), how)
+    if how == "full" and len(lk) == 1 and not set(l2.columns) & set(r2.columns):
+        # A key shared by many rows on both sides (a NULL key) is salted.
+        joined = skew_safe_pairs(l2, r2, lk[0], rk[0], null_safe, how="full")
+    else:
+        joined = l2.join(r2, key_condition(l2, r2, lk, rk, null_safe), how)
     label = (F.when(F.col(lm).isNotNull() & F.col(rm).isNotNull(), F.lit("both"))
               .when(F.col(lm).isNotNull(), F.lit("left_only"))
               .otherwise(F.lit("right_only")))

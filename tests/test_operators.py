@@ -130,3 +130,19 @@ def test_salted_pairs_equal_a_plain_join(spark, null_safe):
         assert Counter(tuple(r) for r in got.collect()) == want
     with pytest.raises(ValueError):
         skew_safe_pairs(left, left, "k", "k")
+
+
+def test_salted_full_outer_equals_a_plain_full_join(spark):
+    from collections import Counter
+
+    from campusflow.operators.joins import skew_safe_pairs
+    rng = random.Random(9)
+    left = spark.createDataFrame([(rng.choice([None, "a", "b", "z"]), i) for i in range(800)],
+                                 "k string, li int")
+    right = spark.createDataFrame([(rng.choice([None, "a", "c", "y"]), i) for i in range(200)],
+                                  "rk string, ri int")
+    want = Counter(tuple(r) for r in left.join(right, left.k.eqNullSafe(right.rk), "full")
+                   .collect())
+    for hot in (0, 40, 10**9):
+        got = skew_safe_pairs(left, right, "k", "rk", hot_rows=hot, buckets=4, how="full")
+        assert Counter(tuple(r) for r in got.collect()) == want
