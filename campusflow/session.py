@@ -62,14 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write lineage-cutting tables and streaming progress under it, so it
     must be a location every executor can reach (HDFS, object store, NFS).
     """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local context
+        sc = None
+    path = spark.conf.get("spark.checkpoint.dir", None) or (sc and sc.getCheckpointDir())
     if not path:
         # Unset: fall back to a folder beside the session's warehouse, which a
         # cluster keeps on shared storage.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_campusflow_work"
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         # Dataset.checkpoint() writes under the context's checkpoint folder.
         sc.setCheckpointDir(path)
     return path.rstrip("/")
