@@ -81,18 +81,53 @@ def run_updates(updates: DataFrame, state_dir: str, available_now: bool = True,
     return writer.start()
 
 
+def _compacted_upto(spark: SparkSession, state: str) -> int | None:
+    """The latest batch folded into a compacted table, from the compaction
+    log (one small row per compaction)."""
+    log = f"{state}/compaction_log"
+    if not exists(spark, log):
+        return None
+    return spark.read.schema("upto bigint").parquet(log).agg(F.max("upto")).first()[0]
+
+
 def current_table(spark: SparkSession, state_dir: str, keys: Sequence[str],
                   values: Sequence[str], schema: str) -> DataFrame:
-    """Latest value of every key over all written micro-batches."""
-    path = f"{state_dir.rstrip('/')}/updates"
+    """Latest value of every key: the last compacted table, if any, merged
+    with the micro-batch updates written after it."""
+    state = state_dir.rstrip("/")
+    path = f"{state}/updates"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     updates = spark.read.parquet(path)
+    upto = _compacted_upto(spark, state)
+    if upto is not None:
+        base = spark.read.parquet(f"{state}/compacted/upto={upto}") \
+                    .withColumn("batch_id", F.lit(upto).cast(updates.schema["batch_id"].dataType))
+        updates = base.unionByName(updates.where(F.col("batch_id") > upto))
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str],
+            schema: str) -> int | None:
+    """Fold every update written so far into one table, so later reads merge
+    only the batches after it. Nothing is deleted: the fold is a new folder,
+    used once its log row is written (an interrupted compaction is simply
+    ignored). Returns the last batch folded."""
+    state = state_dir.rstrip("/")
+    if not exists(spark, f"{state}/updates"):
+        return None
+    upto = spark.read.parquet(f"{state}/updates").agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _compacted_upto(spark, state):
+        return upto
+    folded = current_table(spark, state, keys, values, schema)
+    folded.write.mode("overwrite").parquet(f"{state}/compacted/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append") \
+         .parquet(f"{state}/compaction_log")
+    return upto
+
+
 CONTACT_SCHEMA = "contact_id string, call_count bigint"
 DAILY_SCHEMA = "day date, queue string, call_count bigint, late_count bigint"
 

@@ -92,3 +92,19 @@ def test_remote_refresh_takes_only_new_fetches(spark, tmp_path):
     got = incremental.remote_snapshot_table(spark, store)
     want = R.remote_snapshot(spark, scale_dir("odd"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _calls(spark, [(1, "111", 0, 1, "Q"), (2, "222", 0, 1, "Q")]).write.parquet(landing)
+    before = calls_stream.calls_per_contact_stream(spark, landing, state)
+    upto = calls_stream.compact(spark, state, ["contact_id"], ["call_count"],
+                                calls_stream.CONTACT_SCHEMA)
+    assert upto is not None
+    after = calls_stream.current_table(spark, state, ["contact_id"], ["call_count"],
+                                       calls_stream.CONTACT_SCHEMA)
+    assert sorted(before.collect()) == sorted(after.collect())
+    _calls(spark, [(3, "111", 0, 2, "Q"), (1, "111", 0, 1, "Q")]).write.mode("append") \
+        .parquet(landing)
+    out = calls_stream.calls_per_contact_stream(spark, landing, state)
+    assert {tuple(r) for r in out.collect()} == {("111", 2), ("222", 1)}
