@@ -66,3 +66,44 @@ def test_advisor_draw_is_the_seeded_md5_rule(spark):
         text = "\u001f".join(["s1", str(a), str(a * 7)])
         draw = int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
         assert advisor == draw % 3 + 1
+
+
+def test_change_sets_match_brute_force_on_random_keys(spark):
+    import datetime as dt
+
+    from campusflow.plans import reconciliation as R
+    from campusflow.sources.schemas import GRADUATES, REGISTRY
+
+    rng = random.Random(3)
+    keys = [None, "", "a", "b", "c"]
+    t0 = dt.datetime(2020, 1, 1)
+    # Made-up graduates, registry rows and remote records over a tiny key domain.
+    grads = [(i, rng.choice(keys), "N", rng.choice(keys), 1, "C", "U", None, None, None, None,
+              None, rng.choice([None, "S", ""]), None, "EAD", None, None, 0, "p", t0,
+              rng.choice(keys)) for i in range(60)]
+    registry = [(rng.choice(keys), 1, "N", rng.choice(keys), 1, "C", "EAD", "k", 0, t0)
+                for _ in range(25)]
+    snap_rows = [(f"r{i}", rng.choice(keys), rng.choice(keys), rng.choice([None, "", "2020-07-01"]),
+                  t0, None, None, None) for i in range(30)]
+    g = R.conform_graduates([spark.createDataFrame(grads, GRADUATES)])
+    reg = spark.createDataFrame(registry, REGISTRY)
+    snap = spark.createDataFrame(snap_rows, "record_id string, remote_key string, tax_id string, "
+                                 "ceremony_date string, created_at timestamp_ntz, "
+                                 "course_code string, course_name string, hub string")
+    conformed = [tuple(r) for r in g.collect()]
+    reg_nos = {r[0] for r in registry}
+    new = [r for r in conformed if r[1] not in reg_nos and r[12] is not None]
+    assert sorted(map(str, (tuple(r) for r in R.new_registration_rows(g, reg).collect()))) == \
+        sorted(map(str, new))
+    remote_keys = {r[1] for r in snap_rows}
+    imports = sorted(str((r[20], r[3], r[14])) for r in new if r[20] not in remote_keys)
+    assert sorted(str(tuple(r)) for r in R.remote_import_rows(
+        R.new_registration_rows(g, reg), snap).collect()) == imports
+    grad_keys = {r[20] for r in conformed}
+    deletes = sorted(r[0] for r in snap_rows if r[1] not in grad_keys and r[3] == "")
+    assert sorted(r.record_id for r in R.remote_delete_rows(g, snap).collect()) == deletes
+    pairs = sorted(str((a[0], a[3], b[0], b[3])) for a in registry for b in snap_rows
+                   if a[3] == b[2] and b[3] != "")
+    assert sorted(str((r.reg_no, r.tax_id, r.record_id, r.ceremony_date))
+                  for r in R.activation_pairs(reg, snap).collect()) == pairs
+    assert R.count_activation_pairs(reg, snap).first().row_count == len(pairs)
