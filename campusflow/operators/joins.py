@@ -187,8 +187,10 @@ def join_matched(left: DataFrame, right: DataFrame, left_on, right_on=None,
     return left.join(right, key_condition(left, right, lk, rk, null_safe), "inner")
 
 
-# A key held by more rows than this, on either side, is joined salted.
+# A key held by more rows than this, on either side, is joined salted; at
+# most MAX_HOT_KEYS of the hottest such keys are (the broadcast key set).
 HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
 SALT_BUCKETS = 64
 
 
@@ -198,8 +200,8 @@ def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     """Inner join emitting every pair of equal keys, with hot keys salted.
 
     Keys held by more than ``hot_rows`` rows on either side are found with
-    one aggregate per side; there are at most rows / hot_rows of them, so
-    that key set is broadcast. Cold keys join as usual. For a hot key, the
+    one aggregate per side, and the ``MAX_HOT_KEYS`` hottest of them (a
+    distributed top-k, so a bounded set) are broadcast. Cold keys join as usual. For a hot key, the
     side with more rows for it is spread over ``buckets`` salt values by a
     hash of the row, and the other side's rows of that key are repeated once
     per salt, so the key's pairs are produced by ``buckets`` tasks instead
@@ -218,7 +220,8 @@ def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     rcount = right.groupBy(F.col(right_on).alias("__rk")).agg(F.count(F.lit(1)).alias("__rn"))
     counts = lcount.join(rcount, key_eq(lcount["__lk"], rcount["__rk"]), "full")
     ln, rn = F.coalesce("__ln", F.lit(0)), F.coalesce("__rn", F.lit(0))
-    hot = F.broadcast(counts.where((ln > hot_rows) | (rn > hot_rows)).select(
+    hot = F.broadcast(counts.where((ln > hot_rows) | (rn > hot_rows))
+                      .orderBy(F.greatest(ln, rn).desc()).limit(MAX_HOT_KEYS).select(
         F.coalesce("__lk", "__rk").alias("__k"), (ln >= rn).alias("__spread_left"),
         ((ln > 0) & (rn > 0)).alias("__both")))
     everything = F.sequence(F.lit(0), F.lit(buckets - 1))
