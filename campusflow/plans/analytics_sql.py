@@ -277,3 +277,26 @@ SELECT e.* REPLACE (CASE WHEN isnan(attendance_pct) THEN NULL ELSE attendance_pc
                     AS attendance_pct)
 FROM engagement e JOIN busiest USING (student_id)
 """
+
+# The advisor draw: first 32 bits of md5 over seed, student, course and
+# semester (joined by U+001F, a missing value written as U+0000), mod 3, + 1.
+_ADVISOR_EXPR = """CAST(('0x' || substr(md5(concat_ws(chr(31), '2020.1',
+                   coalesce(CAST(student_id AS VARCHAR), chr(0)),
+                   coalesce(CAST(course_id AS VARCHAR), chr(0)),
+                   coalesce(semester, chr(0)))), 1, 8))::BIGINT % 3 + 1 AS INTEGER)"""
+
+_PILOTS_CTE = f"""{_PROFILE_CTE},
+pilot_students AS (
+  SELECT *, 1 AS flag_target, {_ADVISOR_EXPR} AS advisor
+  FROM enrolment_profile WHERE {_PILOT_FILTER})"""
+
+PILOT_STUDENTS_SQL = f"""
+WITH {_PILOTS_CTE}
+SELECT * FROM pilot_students
+"""
+
+ADVISOR_PORTFOLIOS_SQL = f"""
+WITH {_PILOTS_CTE}
+{_measures('unit_name, advisor', 'pilot_students')}
+ORDER BY unit_name, advisor
+"""
