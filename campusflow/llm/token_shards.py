@@ -162,21 +162,26 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole records from the sorted pieces."""
-        slot, held = None, []
+        slot, held, filled = None, [], 0
+
+        def record() -> bytes:
+            return b"".join(held) + mark * (sequence_tokens - filled // 2)
+
+        def records(rows: list[tuple[bytes, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([r for r, _ in rows], pa.binary()), pa.array([s for _, s in rows], pa.int64())], ["record", "shard"])
+
         for batch in batches:
-            records, shards = [], []
+            done = []
             for own, piece in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                if own != slot and held:
-                    records.append(b"".join(held))
-                    shards.append(slot // shard_sequences)
-                    held = []
-                slot = own
+                if own != slot:
+                    if held:
+                        done.append((record(), slot // shard_sequences))
+                    slot, held, filled = own, [], 0
                 held.append(piece)
-            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary()), pa.array(shards, pa.int64())], ["record", "shard"])
+                filled += len(piece)
+            yield records(done)
         if held:
-            last = b"".join(held)
-            last += mark * (sequence_tokens - len(last) // 2)
-            yield pa.RecordBatch.from_arrays([pa.array([last], pa.binary()), pa.array([slot // shard_sequences], pa.int64())], ["record", "shard"])
+            yield records([(record(), slot // shard_sequences)])
 
     if sequences:
         shards = -(-sequences // shard_sequences)
