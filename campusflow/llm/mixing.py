@@ -92,7 +92,7 @@ def draw_blocks(spark: SparkSession, blocks: np.ndarray, quotas: np.ndarray, see
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = [word_spans(data, offsets)[2] for _, _, data, offsets in chunks(batch.column(2))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64())], ["id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64()), batch.column(3)], ["id", "source", "size", "row"])
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -107,8 +107,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
-    counted = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"))
-    rows = stored(counted.mapInArrow(_count_words, f"id {id_type}, source string, size long").withColumn("row", F.monotonically_increasing_id()), "sizes")
+    counted = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(counted.mapInArrow(_count_words, f"id {id_type}, source string, size long, row long"), "sizes")
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goals, names = targets(sizes), sorted(sizes, key=lambda s: (s is None, s))
     words = max(BLOCK_WORDS, -(-sum(sizes.values()) // MOST_BLOCKS))
@@ -131,6 +131,43 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     return rows.select("id", "size", "source_size", "target", "row"), cut.join(uses, ["number", "block"]).select("row", "first", "words", "uses")
 
 
+def _taken(text: str, parts: list[dict]) -> list[str]:
+    """What each pass over a text takes of it; all of it unchanged."""
+    data = text.encode("utf-8", "replace")
+    starts, ends, _ = word_spans(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
+    out = []
+    for turn in range(max((p["uses"] for p in parts), default=0)):
+        runs: list[list[int]] = []
+        for first, last in sorted((p["first"], p["first"] + p["words"]) for p in parts if p["uses"] > turn):
+            if runs and runs[-1][1] == first:
+                runs[-1][1] = last
+            else:
+                runs.append([first, last])
+        whole = runs == [[0, len(starts)]]
+        out.append(text if whole else "\n".join(data[starts[a]:ends[b - 1]].decode("utf-8", "replace") for a, b in runs))
+    return out
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> DataFrame:
+    """The mix as documents with all columns of ``docs``, their texts cut to
+    what it takes. What is used twice comes in two rows; documents that give
+    nothing are gone.
+
+    ``docs`` must come straight from files, whose rows Spark numbers alike
+    each time it reads them."""
+    row = next(name for k in range(len(docs.columns) + 1) if (name := f"row_{k}") not in docs.columns)
+    _, parts = plan_mix(docs, id_col, text_col, source_col, seed=seed)
+    parts = parts.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("first", "words", "uses")).alias("parts"))
+
+    @F.arrow_udf("array<string>")
+    def taken(texts: pa.Array, parts: pa.Array) -> pa.Array:
+        return pa.array([_taken(t.as_py() or "", p.as_py()) for t, p in zip(texts, parts)], pa.list_(pa.string()))
+
+    own = docs.withColumn(row, F.monotonically_increasing_id()).alias("own").join(parts.alias("with"), row)
+    text = F.explode(taken(F.col(f"own.{text_col}"), F.col("with.parts"))).alias(text_col)
+    return own.select(*(text if name == text_col else F.col(f"own.`{name}`") for name in docs.columns))
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the default mix takes."""
     rows, parts = plan_mix(read_columns(spark, sf_dir, "documents", "doc_id", "text", "source"))
