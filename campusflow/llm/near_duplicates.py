@@ -130,7 +130,9 @@ def _confirm(width: int, min_percent: int):
 def _buckets(keys: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Band members ``(key, id, size, label)`` of the bands that still hold
     more than one group."""
-    if labels is not None:
+    if labels is None:
+        keys = keys.withColumn("label", F.col("id"))
+    else:
         keys = keys.join(labels, keys.id == labels.node, "left").select("key", "id", "size", F.coalesce("component", "id").alias("label"))
     shared = keys.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     return keys.join(shared.select("key"), "key")
