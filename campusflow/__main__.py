@@ -61,6 +61,7 @@ def main(argv=None) -> None:
         print(f"wrote {args.output}")
     else:
         df.show(50, truncate=False)
+        print("at most the first 50 rows are shown; --output writes all")
 
 
 if __name__ == "__main__":

@@ -185,11 +185,13 @@ def graduate_statuses(conformed: DataFrame, registry: DataFrame, snap: DataFrame
     graduate row is never repeated: registered (reg_no in the registry,
     NULL matching NULL), in_remote (remote key in the snapshot), released
     (a remote record of the same tax id has a ceremony date other than '').
+    A missing or blank tax id names nobody and never counts as released.
     """
     out = conformed.select("reg_no", "remote_key", "tax_id", "source_system", "registrar")
     out = flag_matches(out, registry, "reg_no", flag="registered")
     out = flag_matches(out, snap, "remote_key", flag="in_remote")
-    out = flag_matches(out, _dated(snap), "tax_id", flag="released")
+    named = _dated(snap).where(F.trim("tax_id") != "")
+    out = flag_matches(out, named, "tax_id", flag="released")
     status = (F.when(~F.col("registered") & F.col("registrar").isNull(), F.lit("held"))
                .when(~F.col("registered"), F.lit("new"))
                .when(F.col("released"), F.lit("released"))

@@ -215,7 +215,7 @@ flags AS (
            AS registered,
          EXISTS (SELECT 1 FROM snapshot s WHERE s.remote_key IS NOT DISTINCT FROM c.remote_key)
            AS in_remote,
-         EXISTS (SELECT 1 FROM snapshot s WHERE s.tax_id IS NOT DISTINCT FROM c.tax_id
+         EXISTS (SELECT 1 FROM snapshot s WHERE s.tax_id = c.tax_id AND trim(c.tax_id) <> ''
                    AND s.ceremony_date IS DISTINCT FROM '') AS released
   FROM conformed c)
 SELECT reg_no, remote_key, tax_id, source_system, registered, in_remote, released,

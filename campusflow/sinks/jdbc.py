@@ -39,7 +39,7 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 def merge_statement(table: str, staging_table: str, keys: Sequence[str],
                     cols: Sequence[str]) -> str:
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
     sets = ", ".join(f"{c} = s.{c}" for c in cols)
     return (f"MERGE INTO {table} t USING {staging_table} s ON ({on}) "
             f"WHEN MATCHED THEN UPDATE SET {sets}")

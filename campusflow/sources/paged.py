@@ -68,7 +68,10 @@ class HttpTransport:
 
     def total(self) -> int:
         with self._request(self._query(0, 1)) as resp:
-            return int(resp.headers.get("X-Total-Count", "0"))
+            total = resp.headers.get("X-Total-Count")
+        if total is None or not total.strip().isdecimal():
+            raise OSError(f"{self.endpoint} reports no total; an unknown size is not an empty table")
+        return int(total)
 
     def page(self, offset: int, limit: int) -> tuple[int, str]:
         try:

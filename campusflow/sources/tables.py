@@ -9,6 +9,8 @@ missing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,25 +52,29 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
-# Paths whose stored schema has been checked against the declared one in
-# this process; later reads go straight to the declared schema.
-_CHECKED: set[tuple[str, str]] = set()
+def check_files(spark: SparkSession, path: str, declared: T.StructType, name: str) -> None:
+    """Check the footer of every file of a table, on every call: a table may
+    have changed since the last read, and one file may lack what others have."""
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, declared, name)
+    files = stored.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+                check_schema(schema, declared, name)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
                schema: T.StructType | None = None, keep_nan: bool = False) -> DataFrame:
     """Read one source with its declared schema, NaN turned into NULL.
 
-    The stored schema is checked once per path and process (a footer read
-    on the driver); the scan itself is given the declared schema, so only
+    The stored schema of every file is checked first, from the footers; the
+    scan itself is given the declared schema, so only
     declared columns are read and nothing is inferred.
     """
     declared = schema or SOURCES[name]
     path = table_path(source_dir, name)
-    key = (path, declared.json())
-    if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        _CHECKED.add(key)
+    check_files(spark, path, declared, name)
     df = spark.read.schema(declared).parquet(path)
     return df if keep_nan else nan_to_null(df)
 

@@ -52,6 +52,13 @@ def contact_counts(calls: DataFrame) -> DataFrame:
     return valid.groupBy("contact_id").agg(F.count(F.lit(1)).cast("bigint").alias("call_count"))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """One row per call, as it arrived first, whatever order its copies are
+    read in."""
+    first = F.min(F.struct("ingested_at", "started_at", "queue"))
+    return stream.groupBy("call_id").agg(first.alias("first")).select("call_id", "first.*")
+
+
 def daily_counts(calls: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Calls per (day, queue), late ones (ingested more than the given hours
     after they started) counted apart."""
@@ -129,7 +136,7 @@ def compact(spark: SparkSession, state_dir: str, keys: Sequence[str], values: Se
 
 
 CONTACT_SCHEMA = "contact_id string, call_count bigint"
-DAILY_SCHEMA = "day date, queue string, call_count bigint, late_count bigint"
+ARRIVAL_SCHEMA = "call_id bigint, ingested_at timestamp_ntz, started_at timestamp_ntz, queue string"
 
 
 def calls_per_contact_stream(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -144,12 +151,13 @@ def calls_per_contact_stream(spark: SparkSession, landing_dir: str, state_dir: s
 
 
 def calls_daily_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                       max_files_per_trigger: int | None = None,
-                       horizon: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every call landed so far and return the current calls per day
-    and queue, with late calls counted apart."""
-    stream = distinct_calls(read_call_stream(spark, landing_dir, max_files_per_trigger),
-                            horizon)
-    run_updates(daily_counts(stream), state_dir).awaitTermination()
-    return current_table(spark, state_dir, ["day", "queue"], ["call_count", "late_count"],
-                         DAILY_SCHEMA)
+    and queue, with late calls counted apart. A redelivered call counts by its
+    earliest arrival, so the stream keeps the calls and the days are counted
+    from them."""
+    stream = read_call_stream(spark, landing_dir, max_files_per_trigger)
+    run_updates(first_arrivals(stream), state_dir).awaitTermination()
+    calls = current_table(spark, state_dir, ["call_id"], ["ingested_at", "started_at", "queue"],
+                          ARRIVAL_SCHEMA)
+    return daily_counts(calls)

@@ -12,7 +12,7 @@ from campusflow.functions.json import flatten_json
 from campusflow.sinks.jdbc import merge_statement
 from campusflow.sinks.remote import delete_by_key
 from campusflow.sources import remote
-from campusflow.sources.paged import scan_paged
+from campusflow.sources.paged import HttpTransport, scan_paged
 from campusflow.sources.schemas import REMOTE_BODY
 
 
@@ -66,9 +66,24 @@ def test_flatten_json_names_nested_fields(spark):
     assert rows[0].u_data_colacao_digital is None and rows[2].u_data_colacao_digital == "2020-07-15"
 
 
+def test_missing_total_is_an_error(monkeypatch):
+    class Answer:  # made up: a service that leaves the total out
+        headers = {}
+        __enter__ = lambda self: self
+        __exit__ = lambda self, *_: None
+
+    transport = HttpTransport({"endpoint": "http://example.invalid/table"})
+    monkeypatch.setattr(transport, "_request", lambda *_: Answer())
+    with pytest.raises(OSError, match="no total"):
+        transport.total()
+    Answer.headers = {"X-Total-Count": "0"}
+    assert transport.total() == 0
+
+
 def test_merge_statement_is_one_set_based_update():
     sql = merge_statement("aluno", "aluno_stage", ["cpf"], ["ativo"])
-    assert sql == ("MERGE INTO aluno t USING aluno_stage s ON (t.cpf = s.cpf) "
+    assert sql == ("MERGE INTO aluno t USING aluno_stage s ON "
+                   "((t.cpf = s.cpf OR (t.cpf IS NULL AND s.cpf IS NULL))) "
                    "WHEN MATCHED THEN UPDATE SET ativo = s.ativo")
 
 

@@ -24,6 +24,19 @@ def test_missing_or_mistyped_column_fails(spark, tmp_path):
         read_table(spark, source, "calls")
 
 
+def test_schema_is_checked_on_every_read_and_file(spark, tmp_path):
+    source, path = str(tmp_path), str(tmp_path / "enrolments.parquet")
+    enrol = spark.read.parquet(f"{scale_dir('sf0.001')}/enrolments.parquet")
+    enrol.write.parquet(path)
+    assert read_table(spark, source, "enrolments").count() == enrol.count()
+    enrol.drop("term").write.mode("append").parquet(path)  # only some files lack it
+    with pytest.raises(SchemaMismatch, match="missing column term"):
+        read_table(spark, source, "enrolments")
+    enrol.drop("term").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column term"):
+        read_table(spark, source, "enrolments")
+
+
 def test_nan_becomes_null_and_ingest_report_counts_it(spark):
     folder = scale_dir("odd")
     raw = spark.read.parquet(f"{folder}/engagement.parquet")

@@ -45,6 +45,15 @@ def test_stream_restart_counts_redelivered_and_late_calls_once(spark, tmp_path):
                    ("2020-03-02", "R"): (1, 0)}
 
 
+def test_redelivered_call_counts_by_its_earliest_arrival(spark, tmp_path):
+    early, late = ([(k, "111", 0, hours, "Q") for k in range(40)] for hours in (1, 100))
+    for name, batches in (("one", [early + late]), ("two", [early, late]), ("turned", [late, early])):
+        for rows in batches:
+            _calls(spark, rows).write.mode("append").parquet(str(tmp_path / name))
+            out = calls_stream.calls_daily_stream(spark, str(tmp_path / name), str(tmp_path / f"{name}-state"))
+        assert [(r.call_count, r.late_count) for r in out.collect()] == [(40, 0)], name
+
+
 def test_stream_over_real_calls_equals_batch(spark, tmp_path):
     calls = read_table(spark, scale_dir("sf0.001"), "calls")
     landing = str(tmp_path / "landing")
