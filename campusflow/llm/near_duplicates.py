@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campusflow.llm.components import connected_components
 from campusflow.llm.stored import read_columns, stored
-from campusflow.llm.words import _ramp, chunks, mix, seeds, shingle_sets
+from campusflow.llm.words import chunks, mix, seeds, shingle_sets
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -109,11 +109,10 @@ def _confirm(width: int, min_percent: int):
                 fresh = np.flatnonzero(np.concatenate([[True], hubs[1:] != hubs[:-1]]))
                 texts = batch.column(3).slice(first, end - first).take(pa.array(fresh))
                 which = np.repeat(np.arange(len(fresh)), np.diff(np.append(fresh, end - first)))
-                right, right_sizes = [], []
+                right = []
                 for _, _, data, offsets in chunks(texts):
                     one, sizes = shingle_sets(data, offsets, width)
                     right += np.split(one, np.cumsum(sizes)[:-1])
-                    right_sizes += sizes.tolist()
                 keep = []
                 for k, own in enumerate(np.split(left, np.cumsum(left_sizes)[:-1])):
                     other = right[which[k]]
