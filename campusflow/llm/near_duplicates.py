@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campusflow.llm.components import connected_components
@@ -97,35 +98,97 @@ def _signatures(width: int, bands: int, rows: int):
     return run
 
 
+def _pair_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Row and both shingle sets of pairs ``(a, b, text of a, text of b)``."""
+    for first, end, data, offsets in chunks(batch.column(2)):
+        left, left_sizes = shingle_sets(data, offsets, width)
+        # A hub's text repeats over its pairs, which come together: hash it once.
+        texts = batch.column(3).slice(first, end - first)
+        repeated = pc.equal(texts.slice(1), texts.slice(0, end - first - 1)).fill_null(False)
+        fresh = np.flatnonzero(np.concatenate([[True], ~np.asarray(repeated)]))
+        which = np.repeat(np.arange(len(fresh)), np.diff(np.append(fresh, end - first)))
+        right = []
+        for _, _, data, offsets in chunks(texts.take(pa.array(fresh))):
+            one, sizes = shingle_sets(data, offsets, width)
+            right += np.split(one, np.cumsum(sizes)[:-1])
+        for k, own in enumerate(np.split(left, np.cumsum(left_sizes)[:-1])):
+            yield first + k, own, right[which[k]]
+
+
 def _confirm(width: int, min_percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.asarray(batch.column(k)) for k in (0, 1)]
-            for first, end, data, offsets in chunks(batch.column(2)):
-                left, left_sizes = shingle_sets(data, offsets, width)
-                # A hub's text repeats over its pairs, which come together: hash it once.
-                hubs = ids[1][first:end]
-                fresh = np.flatnonzero(np.concatenate([[True], hubs[1:] != hubs[:-1]]))
-                texts = batch.column(3).slice(first, end - first).take(pa.array(fresh))
-                which = np.repeat(np.arange(len(fresh)), np.diff(np.append(fresh, end - first)))
-                right = []
-                for _, _, data, offsets in chunks(texts):
-                    one, sizes = shingle_sets(data, offsets, width)
-                    right += np.split(one, np.cumsum(sizes)[:-1])
-                keep = []
-                for k, own in enumerate(np.split(left, np.cumsum(left_sizes)[:-1])):
-                    other = right[which[k]]
-                    if 100 * min(len(own), len(other)) >= min_percent * max(len(own), len(other)) > 0:
-                        both = np.concatenate([own, other])
-                        both.sort()
-                        shared = int((both[1:] == both[:-1]).sum())
-                        if 100 * shared >= min_percent * (len(both) - shared):
-                            keep.append(first + k)
-                yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in ids], ["a", "b"])
+            keep = []
+            for row, own, other in _pair_sets(batch, width):
+                if 100 * min(len(own), len(other)) >= min_percent * max(len(own), len(other)) > 0:
+                    both = np.concatenate([own, other])
+                    both.sort()
+                    shared = int((both[1:] == both[:-1]).sum())
+                    if 100 * shared >= min_percent * (len(both) - shared):
+                        keep.append(row)
+            yield batch.select([0, 1]).take(pa.array(keep, pa.int64()))
     return run
 
 
+def _differences(width: int, min_percent: int):
+    """How each document ``a`` differs from its hub ``b``.
+
+    With ``lost`` shingles that only the hub has and ``new`` ones that only
+    the document has, ``weight = 100 * lost + min_percent * new``, and
+    ``slack = (100 - min_percent) * size of the hub``. Counting shows that two
+    documents of one hub are linked exactly if their differences have at least
+    ``(weight + weight' - slack) / (100 + min_percent)`` shingles in common,
+    and that a document is linked with the hub itself if ``weight <= slack``.
+
+    ``parts`` are the first differences in an order that all documents of the
+    hub share, new shingles before lost ones. They are as many as it takes for
+    a linked pair to meet in one, if at least one of the two isn't linked with
+    the hub. Each is hashed with the hub's set.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, parts = [], []
+            for row, own, hub in _pair_sets(batch, width):
+                new, lost = np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)
+                count = len(new) + len(lost)
+                weight, slack = 100 * len(lost) + min_percent * len(new), (100 - min_percent) * len(hub)
+                if weight > slack:
+                    count_shared = -((slack - weight) // (100 + min_percent))
+                else:
+                    count_shared = weight // (100 + min_percent) + 1
+                first = np.concatenate([new, lost])[:max(count - count_shared + 1, 0)]
+                numbers.append((row, weight, slack, count))
+                parts.append(mix(first + mix(hub).sum()).view(np.int64))
+            row, weight, slack, count = np.array(numbers, dtype=np.int64).reshape(-1, 4).T
+            ends = np.cumsum([0, *map(len, parts)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(row)) for k in (0, 1, 4)), *map(pa.array, (weight, slack, count)), lists],
+                                             ["a", "b", "label", "weight", "slack", "count", "parts"])
+    return run
+
+
+def _central_hubs(members: DataFrame) -> DataFrame:
+    """``(a, b, label)``: every member with the hub of each of its bands,
+    the member that shares bands with most others. Texts with few changes of
+    their own are such, and so the others differ from them in little."""
+    crowds = members.groupBy("key").agg(F.count("*").alias("crowd"))
+    central = members.join(crowds, "key").groupBy("id").agg(F.sum("crowd").alias("met"))
+    hubs = members.join(central, "id").groupBy("key").agg(F.max(F.struct("met", "id")).alias("hub"))
+    return members.join(hubs, "key").where("id <> hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "label").distinct()
+
+
+def _meetings(apart: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that may be linked by what
+    :func:`_differences` says of them."""
+    each = apart.select("a", "label", "weight", "slack", "count", F.posexplode("parts").alias("at", "part"))
+    far = each.where("weight > slack").toDF("far", "far_label", "far_weight", "far_slack", "far_count", "far_at", "far_part")
+    # What two documents share from their first common part on can't exceed what is left of either.
+    enough = F.least(F.col("count") - F.col("at"), F.col("far_count") - F.col("far_at")) * (100 + min_percent) >= F.col("weight") + F.col("far_weight") - F.col("slack")
+    met = far.join(each, (F.col("part") == F.col("far_part")) & (F.col("label") != F.col("far_label")) & enough & F.expr("weight <= slack OR a < far"))
+    return met.select(F.least("a", "far").alias("b"), F.greatest("a", "far").alias("a")).distinct()
+
+
 def _buckets(keys: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Band members ``(key, id, size, label)`` of the bands that still hold
     more than one group."""
@@ -147,9 +210,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     over their distinct shingles, and a group is everything that links
     connect. Documents with equal sets are one node of the graph, whatever
     their number. In each band the other members are compared with one hub,
-    first the least id, then random ones; bands that still hold several
-    groups are then compared across groups, so that no link between groups
-    is missed.
+    first the least id, then random ones. In bands that still hold several
+    groups, members of different groups are then compared if their
+    differences from a common hub allow a link, so that no link between
+    groups is missed and a large group isn't compared pair by pair.
 
     Null texts and texts without words have no shingles and link with
     nothing. Rows that repeat an id count as one document with several
@@ -168,10 +232,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = stored(keys.join(crowded, "key").withColumn("label", F.col("id")), "bands")
     texts = own.where("id IS NOT NULL")
 
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        others = [x for x in pairs.columns if x not in ("a", "b")]
+        pairs = pairs.join(texts, pairs.a == texts.id).select("a", "b", F.col("text").alias("text_a"), *others)
+        return pairs.join(texts, pairs.b == texts.id).select("a", "b", "text_a", "text", *others)
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts, pairs.a == texts.id).select("a", "b", F.col("text").alias("text_a"))
-        both = pairs.join(texts, pairs.b == texts.id).select("a", "b", "text_a", "text")
-        return stored(both.mapInArrow(_confirm(shingle_words, min_percent), "a long, b long"), "confirmed")
+        return stored(with_texts(pairs).mapInArrow(_confirm(shingle_words, min_percent), "a long, b long"), "confirmed")
 
     links, tested, labels, members = None, None, None, keys
     for turn in range(4):
@@ -182,12 +249,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if turn < 3:
             order = F.col("id") if not turn else F.xxhash64("id", "key", F.lit(turn))
             hubs = members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "id", "size", "label")).alias("hub"))
-            found = members.join(hubs, "key").select(F.col("id").alias("a"), F.col("size").alias("n"), "label", "hub")
-            found = found.where("label <> hub.label").select("a", F.col("hub.id").alias("b"), "n", F.col("hub.size").alias("m"))
+            found = members.join(hubs, "key").where("label <> hub.label").select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("size").alias("n"), F.col("hub.size").alias("m"))
+            found = found.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * min_percent).select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
         else:
-            other = members.select("key", F.col("id").alias("b"), F.col("size").alias("m"), F.col("label").alias("with"))
-            found = members.join(other, "key").where("label < with").select(F.col("id").alias("a"), "b", F.col("size").alias("n"), "m")
-        found = found.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * min_percent).select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
+            shape = "a long, b long, label long, weight long, slack long, count long, parts array<long>"
+            apart = stored(with_texts(_central_hubs(members)).mapInArrow(_differences(shingle_words, min_percent), shape), "differences")
+            near = apart.where("weight <= slack").select("a", "b")
+            links = near if links is None else links.union(near)
+            labels = connected_components(links)
+            found = _meetings(apart, min_percent)
         found = stored(found if tested is None else found.join(tested, ["a", "b"], "left_anti").select("b", "a"), "pairs")
         if found.isEmpty():
             continue

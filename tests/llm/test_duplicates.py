@@ -25,10 +25,10 @@ def shingles(text):
 
 def groups(rows):
     sets, least = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     for _ in rows:
-        for a, b in combinations(sets, 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                least[a] = least[b] = min(least[a], least[b])
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
     return {(i, len(sets[i]), least[i], least[i] == i) for i in sets}
 
 
@@ -45,6 +45,19 @@ def test_groups_equal_brute_force(docs):
     assert got == groups(rows)
 
 
+def test_links_between_outlying_copies_are_found(docs):
+    """Copies too far from the common text to link with it, some of which link with each other."""
+    draw = random.Random(5)
+    base, rows = [draw.choice("abcdefgh") * draw.randint(1, 3) for _ in range(100)], []
+    for k in range(240):
+        words = list(rows[-1][1] if k % 3 == 0 and rows else base)
+        for _ in range(draw.choice([0, 1, 2, 3, 4, 5])):
+            words[draw.randrange(100)] = str(draw.random())
+        rows.append((k, words))
+    rows = [(k, " ".join(words)) for k, words in rows]
+    assert {tuple(r) for r in near_duplicates(docs(rows)).collect()} == groups(rows)
+
+
 def test_rows_without_id_stay_and_no_rows_give_none(docs):
     got = near_duplicates(docs([(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c")])).collect()
     assert sorted((r.id is None, r.component_id, r.kept) for r in got if r.id) == [(False, 3, True)] * 2
