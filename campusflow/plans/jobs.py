@@ -9,16 +9,16 @@ The graduation run keeps the reconciliation's order: every change set and
 the remote snapshot are computed from the inputs and **stored** before any
 target is written, because the change sets are lazy plans over the very
 tables the run changes (recomputing new registrations after the registry
-append would find none). Each completed step leaves a marker; a rerun with
-the same run id skips finished steps and reuses the stored sets, so every
-write is applied at most once.
+append would find none). Each completed step leaves a marker; a stopped run
+called again skips finished steps and reuses the stored sets, so every write
+is applied at most once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.joins import flag_matches
@@ -27,6 +27,7 @@ from campusflow.plans import reconciliation as R
 from campusflow.session import scratch_path, shared_dir
 from campusflow.sinks.files import checkpoint_table, exists, read_stored, snapshot_path, \
     write_report, write_snapshot
+from campusflow.sources import remote
 from campusflow.sources.schemas import ANALYTICS_SOURCES, REGISTRY
 from campusflow.sources.tables import read_tables
 
@@ -208,10 +209,16 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
     """Register new graduates, export remote imports, delete remote orphans,
     release ceremonies and archive the remote snapshot.
 
-    ``state_dir`` holds the targets (the registry and the remote table) and
-    each run's stored change sets. When it already holds targets from an
-    earlier run they are the inputs; otherwise the source registry and the
-    page log are. Steps already marked done for ``run_id`` are skipped.
+    ``state_dir`` holds each run's stored change sets and, as a list of
+    published runs, the targets: the registry and the remote table that the
+    last of them left. A later run starts from these and merges the fetches
+    that the page log has gained since; a deleted record stays away unless
+    such a fetch lists it again. The first run starts from the source
+    registry and the whole page log.
+
+    A run that stopped is resumed after its last finished step, unless another
+    run has published since. A finished run called again runs anew, on the
+    targets it left, and replaces that day's files.
     Without a ``state_dir`` the run gets a fresh folder under the shared
     checkpoint folder, i.e. a one-off run from the sources.
     ``stop_after`` ends the run after the named step (for staged rollouts
@@ -221,9 +228,9 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
     """
     run_date = _as_date(run_date)
     state = (state_dir or scratch_path(spark, "graduation-sync")).rstrip("/")
-    run = f"{state}/runs/{run_id or run_date.isoformat()}"
     files = f"{state}/files"
-    registry_target, remote_target = f"{state}/registry", f"{state}/remote_table"
+    last = _last_published(spark, state)
+    run = _open_attempt(spark, f"{state}/runs/{run_id or run_date.isoformat()}", last)
 
     def done(step):
         return exists(spark, f"{run}/_steps/{step}")
@@ -236,10 +243,20 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
 
     # 1. Stage: compute every change set and the snapshot, store them all.
     if not done("stage"):
-        registry = (read_stored(spark, registry_target) if exists(spark, registry_target)
-                    else R.registry_table(spark, source_dir))
-        snap = (read_stored(spark, remote_target) if exists(spark, remote_target)
-                else R.snapshot_of(spark, source_dir))
+        pages = R.remote_pages_table(spark, source_dir)
+        if last is None:
+            registry, snap = R.registry_table(spark, source_dir), remote.snapshot(pages)
+        else:
+            registry, snap = sync_targets(spark, state)
+            if last["fetched_to"] is not None:
+                pages = pages.where(F.col("fetched_at") > F.lit(last["fetched_to"]))
+            snap = remote.merge_snapshots(snap, remote.snapshot(pages))
+        fetched_to = F.max("fetched_at")
+        if last is not None and last["fetched_to"] is not None:
+            fetched_to = F.coalesce(fetched_to, F.lit(last["fetched_to"]))
+        checkpoint_table(pages.agg(fetched_to.alias("fetched_to")).select(
+            F.lit(last["version"] + 1 if last else 1).alias("version"), F.lit(run).alias("run"),
+            "fetched_to"), f"{run}/stage/publication")
         conformed = R.graduates_conformed(spark, source_dir)
         registry = checkpoint_table(registry, f"{run}/stage/registry_before")
         snap = checkpoint_table(snap, f"{run}/stage/snapshot")
@@ -284,19 +301,49 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
                          f"{run}/registry_activated")
         mark("activate")
 
-    # 6. Archive the snapshot taken before the deletes, then publish targets.
+    # 6. Archive the snapshot taken before the deletes, then publish the run's
+    # tables as the targets by one appended row.
     if not done("archive"):
         write_snapshot(stage["snapshot"], files, ARCHIVE_FILE, run_date)
-        read_stored(spark, f"{run}/registry_activated").write.mode("overwrite") \
-            .parquet(registry_target)
-        read_stored(spark, f"{run}/remote_after_delete").write.mode("overwrite") \
-            .parquet(remote_target)
+        read_stored(spark, f"{run}/stage/publication").write.mode("append") \
+            .parquet(f"{state}/published")
         mark("archive")
 
-    return _counts(spark, "action", [
+    counts = _counts(spark, "action", [
         ("registered", f"{run}/stage/new_registrations"),
         ("import_file", snapshot_path(files, IMPORT_FILE, run_date)),
         ("deleted", snapshot_path(files, DELETE_FILE, run_date)),
         ("activated", snapshot_path(files, RELEASE_FILE, run_date)),
         ("archived", snapshot_path(files, ARCHIVE_FILE, run_date)),
     ])
+    mark("finished")
+    return counts
+
+
+def sync_targets(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The registry and the remote table as the last published run left them."""
+    run = _last_published(spark, state_dir.rstrip("/"))["run"]
+    return (read_stored(spark, f"{run}/registry_activated"),
+            read_stored(spark, f"{run}/remote_after_delete"))
+
+
+def _last_published(spark: SparkSession, state: str) -> Row | None:
+    """``version``, ``run`` folder and ``fetched_to`` of the last published run."""
+    path = f"{state}/published"
+    if not exists(spark, path):
+        return None
+    return spark.read.parquet(path).orderBy(F.desc("version")).first()
+
+
+def _open_attempt(spark: SparkSession, run: str, last: Row | None) -> str:
+    """The folder of the run's unfinished attempt, or of a new one. An attempt
+    staged before another run published would undo that run's changes."""
+    number = 1
+    while exists(spark, f"{run}/attempt-{number}/_steps/stage"):
+        attempt = f"{run}/attempt-{number}"
+        staged = read_stored(spark, f"{attempt}/stage/publication").first()
+        current = last is None or staged["version"] > last["version"] or last["run"] == attempt
+        if current and not exists(spark, f"{attempt}/_steps/finished"):
+            return attempt
+        number += 1
+    return f"{run}/attempt-{number}"

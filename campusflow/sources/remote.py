@@ -116,3 +116,11 @@ def check_snapshot(pages: DataFrame, stored: DataFrame) -> None:
     if flat["n"] != expected or kept != ids:
         raise PageLoss(f"pages hold {expected} records, {flat['n']} flattened, "
                        f"{ids} distinct ids, {kept} stored")
+
+
+def merge_snapshots(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``current`` with the records of a later snapshot added, replacing those
+    of equal record id."""
+    kept = current.join(incoming.select(F.col("record_id").alias("new_id")),
+                        current["record_id"].eqNullSafe(F.col("new_id")), "left_anti")
+    return kept.unionByName(incoming)

@@ -142,9 +142,7 @@ def refresh_remote_snapshot(spark: SparkSession, store: str, pages: DataFrame,
     incoming = remote.snapshot(fresh)
     current = _state(spark, store, version)
     if current is not None:
-        kept = current.join(incoming.select(F.col("record_id").alias("new_id")),
-                            current["record_id"].eqNullSafe(F.col("new_id")), "left_anti")
-        incoming = kept.unionByName(incoming)
+        incoming = remote.merge_snapshots(current, incoming)
     _commit(spark, store, run_id, incoming, version + 1, taken["w"])
     return taken["n"]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,25 +113,43 @@ def test_sync_run_resumes_after_any_step_and_second_run_is_empty(spark, tmp_path
     clean = jobs.graduation_sync_run(spark, source, day, state_dir=str(tmp_path / "clean"))
     expected = {r.action: r.row_count for r in clean.collect()}
     assert set(expected) == set(jobs.SYNC_ACTIONS) and expected["registered"] > 0
-    for step in jobs.SYNC_STEPS[:-1]:
+    for step in jobs.SYNC_STEPS:
         state = str(tmp_path / f"stop-{step}")
         with pytest.raises(jobs.StopAfter):
             jobs.graduation_sync_run(spark, source, day, state_dir=state, stop_after=step)
         resumed = jobs.graduation_sync_run(spark, source, day, state_dir=state)
         assert {r.action: r.row_count for r in resumed.collect()} == expected
-        assert (spark.read.parquet(f"{state}/registry").exceptAll(
-            spark.read.parquet(str(tmp_path / "clean/registry"))).count() == 0)
-    again = jobs.graduation_sync_run(spark, source, day, state_dir=str(tmp_path / "clean"),
-                                     run_id="second")
+        assert (jobs.sync_targets(spark, state)[0].exceptAll(
+            jobs.sync_targets(spark, str(tmp_path / "clean"))[0]).count() == 0)
+    again = jobs.graduation_sync_run(spark, source, day, state_dir=str(tmp_path / "clean"))
     got = {r.action: r.row_count for r in again.collect()}
     assert got["registered"] == got["import_file"] == got["deleted"] == 0
-    registry = spark.read.parquet(str(tmp_path / "clean/registry"))
+    registry = jobs.sync_targets(spark, str(tmp_path / "clean"))[0]
     source_rows = R.registry_table(spark, source).count()
     assert registry.count() == source_rows + expected["registered"]
     assert registry.where(F.col("active") == 1).count() >= \
         R.registry_table(spark, source).where(F.col("active") == 1).count()
 
 
+def test_sync_run_takes_fetches_that_came_since_the_last_run(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    for table in Path(scale_dir("sf0.001")).glob("*.parquet"):
+        if table.name != "remote_pages.parquet":
+            (source / table.name).symlink_to(table)
+    pages = R.remote_pages_table(spark, scale_dir("sf0.001"))
+    first, later = pages.where(F.col("fetched_at") <= T0), pages.where(F.col("fetched_at") > T0)
+    state = str(tmp_path / "state")
+    first.write.parquet(f"{source}/remote_pages.parquet")
+    jobs.graduation_sync_run(spark, str(source), "2020-07-31", state_dir=state)
+    kept = {r.record_id for r in jobs.sync_targets(spark, state)[1].collect()}
+    added = {r.record_id for r in remote.snapshot(later).collect()}
+    assert added - kept
+    later.write.mode("append").parquet(f"{source}/remote_pages.parquet")
+    second = jobs.graduation_sync_run(spark, str(source), "2020-08-01", state_dir=state)
+    assert {r.action: r.row_count for r in second.collect()}["archived"] == len(kept | added)
+
+
 def test_dry_run_changes_nothing_and_counts_all_actions(spark):
     rows = {r.action: r.row_count for r in R.sync_dry_run(spark, scale_dir("sf0.001")).collect()}
     assert set(rows) == {"stacked", "conformed", "new_registrations", "remote_imports",
@@ -158,7 +177,7 @@ def test_sync_run_refuses_too_many_deletes(spark, tmp_path):
     with pytest.raises(jobs.TooManyDeletes):
         jobs.graduation_sync_run(spark, scale_dir("sf0.001"), dt.date(2020, 7, 31),
                                  state_dir=state, max_delete_share=0.0)
-    assert spark.read.parquet(f"{state}/runs/2020-07-31/stage/remote_deletes").count() > 0
+    assert spark.read.parquet(f"{state}/runs/2020-07-31/attempt-1/stage/remote_deletes").count() > 0
     resumed = jobs.graduation_sync_run(spark, scale_dir("sf0.001"), dt.date(2020, 7, 31),
                                        state_dir=state)
     assert {r.action for r in resumed.collect()} == set(jobs.SYNC_ACTIONS)
