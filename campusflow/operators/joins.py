@@ -187,25 +187,25 @@ def join_matched(left: DataFrame, right: DataFrame, left_on, right_on=None,
     return left.join(right, key_condition(left, right, lk, rk, null_safe), "inner")
 
 
-# A key held by more rows than this, on either side, is joined salted; at
-# most MAX_HOT_KEYS of the hottest such keys are (the broadcast key set).
+# A key held by more rows than this on either side, or giving more pairs than
+# this many a task, is joined salted.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
+TASK_PAIRS = 10_000_000
 SALT_BUCKETS = 64
 
 
 def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                     null_safe: bool = True, hot_rows: int = HOT_KEY_ROWS,
-                    buckets: int = SALT_BUCKETS, how: str = "inner") -> DataFrame:
+                    buckets: int = SALT_BUCKETS, how: str = "inner",
+                    task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Inner join emitting every pair of equal keys, with hot keys salted.
 
-    Keys held by more than ``hot_rows`` rows on either side are found with
-    one aggregate per side, and the ``MAX_HOT_KEYS`` hottest of them (a
-    distributed top-k, so a bounded set) are broadcast. Cold keys join as usual. For a hot key, the
-    side with more rows for it is spread over ``buckets`` salt values by a
-    hash of the row, and the other side's rows of that key are repeated once
-    per salt, so the key's pairs are produced by ``buckets`` tasks instead
-    of one. The output is the same multiset of rows as a plain join. With
+    Keys held by more than ``hot_rows`` rows on either side, or giving more
+    than ``task_pairs`` pairs, are found with one aggregate per side. Cold
+    keys join as usual. For a hot key, the side with more rows for it is
+    spread over salt values by a hash of the row, and the other side's rows
+    of that key are repeated once per salt. There are ``buckets`` salts, or
+    one per ``task_pairs`` pairs if that is more. The output is the same multiset of rows as a plain join. With
     ``how="full"`` unmatched rows of either side are kept as in a full
     outer join (a hot key found on one side only passes through unpaired).
     The two sides must not share column names.
@@ -220,22 +220,23 @@ def skew_safe_pairs(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     rcount = right.groupBy(F.col(right_on).alias("__rk")).agg(F.count(F.lit(1)).alias("__rn"))
     counts = lcount.join(rcount, key_eq(lcount["__lk"], rcount["__rk"]), "full")
     ln, rn = F.coalesce("__ln", F.lit(0)), F.coalesce("__rn", F.lit(0))
-    hot = F.broadcast(counts.where((ln > hot_rows) | (rn > hot_rows))
-                      .orderBy(F.greatest(ln, rn).desc()).limit(MAX_HOT_KEYS).select(
+    pairs = ln.cast("double") * rn
+    hot = counts.where((ln > hot_rows) | (rn > hot_rows) | (pairs > task_pairs)).select(
         F.coalesce("__lk", "__rk").alias("__k"), (ln >= rn).alias("__spread_left"),
-        ((ln > 0) & (rn > 0)).alias("__both")))
-    everything = F.sequence(F.lit(0), F.lit(buckets - 1))
+        ((ln > 0) & (rn > 0)).alias("__both"),
+        F.greatest(F.lit(buckets), F.ceil(pairs / task_pairs)).cast("int").alias("__salts"))
+    everything = F.sequence(F.lit(0), F.col("__salts") - 1)
 
     def salted(df, on, spread_when):
         tagged = df.join(hot, key_eq(df[on], hot["__k"]), "left").drop("__k")
-        cold = tagged.where(F.col("__spread_left").isNull()).drop("__spread_left", "__both")
-        own = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+        cold = tagged.where(F.col("__spread_left").isNull()).drop("__spread_left", "__both", "__salts")
+        own = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__salts")).cast("int"))
         hot_part = tagged.where(F.col("__spread_left").isNotNull())
         paired = (hot_part.where("__both")
                   .withColumn("__salt", F.explode(F.when(spread_when, own)
                                                    .otherwise(everything)))
-                  .drop("__spread_left", "__both"))
-        alone = hot_part.where(~F.col("__both")).drop("__spread_left", "__both")
+                  .drop("__spread_left", "__both", "__salts"))
+        alone = hot_part.where(~F.col("__both")).drop("__spread_left", "__both", "__salts")
         return cold, paired, alone
 
     l_cold, l_hot, l_alone = salted(left, left_on, F.col("__spread_left"))

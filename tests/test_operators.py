@@ -128,6 +128,8 @@ def test_salted_pairs_equal_a_plain_join(spark, null_safe):
         got = skew_safe_pairs(left, right, "k", "rk", null_safe=null_safe, hot_rows=hot,
                               buckets=5)
         assert Counter(tuple(r) for r in got.collect()) == want
+    got = skew_safe_pairs(left, right, "k", "rk", null_safe=null_safe, buckets=2, task_pairs=1000)
+    assert Counter(tuple(r) for r in got.collect()) == want
     with pytest.raises(ValueError):
         skew_safe_pairs(left, left, "k", "k")
 
