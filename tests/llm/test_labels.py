@@ -7,7 +7,7 @@ import os
 from campusflow.llm import language_id, toxicity
 from campusflow.llm.decontamination import find_leaks
 from campusflow.llm.language_id import codewords, fit
-from campusflow.llm.licence_texts import MIT, known_texts
+from campusflow.llm.licence_texts import MIT, TEXTS, known_texts
 from campusflow.llm.licences import find_licences
 from tests.conftest import scale_dir
 
@@ -70,6 +70,13 @@ def test_licences(spark, docs):
     assert find_licences(docs([]), known).count() == 0
 
 
+def test_licences_inside_longer_texts(spark, docs):
+    known = spark.createDataFrame(known_texts(), "licence string, text string")
+    rows = [(k, f"/* Tool.\n{text} */\n\nint main() {{}}\n\n{MIT}\nMore.") for k, text in enumerate(TEXTS.values())]
+    got = {r.id: (r.whole_text, r.licences) for r in find_licences(docs([*rows, (99, MIT[:-30])]), known).collect()}
+    assert got == {k: (None, sorted({name, "MIT"})) for k, name in enumerate(TEXTS)} | {99: (None, [])}
+
+
 def test_questions_with_other_values_are_leaks(spark, docs):
     question = "A train leaves for the coast with Anna and carries 12 kg of apples. How many apples does Anna sell if 12 are bad?"
     questions = spark.createDataFrame([(1, question), (2, None), (3, "short one"), (4, "")], "item_id int, text string")
