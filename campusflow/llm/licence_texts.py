@@ -1,7 +1,12 @@
-"""Known licences: full texts and the usual one-line notices."""
+"""Known licences: full texts, file headers and the usual one-line notices.
+
+The longer texts lie as they are published in the folder ``licence_files``.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -47,6 +52,53 @@ TEXTS = {
     "BSD-3-Clause": BSD_2 + BSD_3_CLAUSE + BSD_DISCLAIMER,
 }
 
+#: Where the terms of a published text begin and end, without its title, the
+#: publisher's address and what it says about its use.
+TERMS = {
+    "Apache-2.0": ("TERMS AND CONDITIONS FOR USE", "END OF TERMS AND CONDITIONS"),
+    "GPL-1.0": ("Everyone is permitted", "END OF TERMS AND CONDITIONS"),
+    "GPL-2.0": ("Everyone is permitted", "END OF TERMS AND CONDITIONS"),
+    "GPL-3.0": ("Everyone is permitted", "END OF TERMS AND CONDITIONS"),
+    "LGPL-2.0": ("Everyone is permitted", "END OF TERMS AND CONDITIONS"),
+    "LGPL-2.1": ("Everyone is permitted", "END OF TERMS AND CONDITIONS"),
+    "LGPL-3.0": ("Everyone is permitted", None),
+    "MPL-1.1": ("1. Definitions.", "EXHIBIT A"),
+    "MPL-2.0": ("1. Definitions", "Exhibit A - Source"),
+    "CC0-1.0": ("Statement of Purpose", None),
+    "GFDL-1.2": ("Everyone is permitted", "ADDENDUM: How to use"),
+    "GFDL-1.3": ("Everyone is permitted", "ADDENDUM: How to use"),
+    "Artistic-1.0-Perl": ("The intent of this document", None),
+}
+
+_GNU = {
+    "GPL": ("GNU General Public License", ("1", "2", "3")),
+    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
+    "AGPL": ("GNU Affero General Public License", ("3",)),
+}
+_CC = {
+    "CC-BY-4.0": "Attribution", "CC-BY-SA-4.0": "Attribution-ShareAlike", "CC-BY-NC-4.0": "Attribution-NonCommercial", "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike", "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_headers(name: str, version: str) -> list[str]:
+    may, by = "free software; you can redistribute it and/or modify it under the terms of", "as published by the Free Software Foundation"
+    return [f"{may} the {name} {by}; either version {version} of the License", f"{may} the {name} {by}; version {version} of the License",
+            f"{may} the {name} {by}; either version {version}, or (at your option) any later version",
+            f"{may} the {name} {by}, version {version}", f"{may} the {name} version {version} {by}", f"{may} version {version} of the {name} {by}"]
+
+
+#: What the headers of source files, and the texts themselves, say of a licence.
+HEADERS = {
+    "Apache-2.0": ['under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'],
+    "MPL-1.1": ['subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License'],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file"],
+    **{f"{short}-{version if '.' in version else version + '.0'}": _gnu_headers(name, version) for short, (name, versions) in _GNU.items() for version in versions},
+    # Headers that end with "version 2" would also be found before ".1".
+    "LGPL-2.0": [text for name in ("GNU Library General Public License", "GNU Lesser General Public License") for text in _gnu_headers(name, "2") if not text.endswith("version 2")],
+    **{licence: [f"You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License"] for licence, name in _CC.items()},
+}
+
 #: What notices call a licence.
 NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -57,6 +109,7 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPL-2.0"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPL-3.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL-3.0"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
@@ -65,6 +118,8 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
 
 #: How notices begin; "the" may follow.
@@ -76,9 +131,19 @@ OPENINGS = [
 ]
 
 
+def published(licence: str) -> tuple[str, str]:
+    """A licence's text as it is published, and its terms alone."""
+    text = (files(__package__) / "licence_files" / f"{licence}.txt").read_text(encoding="utf-8")
+    begin, end = TERMS[licence]
+    first = text.index(begin)
+    return text, text[first:text.index(end, first) if end else None]
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """``(licence, text)`` of all licences and notices."""
+    """``(licence, text)`` of all licences, headers and notices."""
     notices = [(licence, f"{opening} {article}{name}") for licence, names in NAMES.items() for name in names
                for opening in OPENINGS for article in ("", "the ", "a ")]
     titled = [(licence, f"{name}\n{TEXTS[licence]}") for licence, names in NAMES.items() if licence in TEXTS for name in names]
-    return [*TEXTS.items(), *titled, *notices]
+    long = [(licence, text) for licence in TERMS for text in published(licence)]
+    headers = [(licence, text) for licence, texts in HEADERS.items() for text in texts]
+    return [*TEXTS.items(), *titled, *long, *headers, *notices]

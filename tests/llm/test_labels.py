@@ -7,7 +7,7 @@ import os
 from campusflow.llm import language_id, toxicity
 from campusflow.llm.decontamination import find_leaks
 from campusflow.llm.language_id import codewords, fit
-from campusflow.llm.licence_texts import MIT, TEXTS, known_texts
+from campusflow.llm.licence_texts import MIT, TERMS, TEXTS, known_texts, published
 from campusflow.llm.licences import find_licences
 from tests.conftest import scale_dir
 
@@ -77,6 +77,26 @@ def test_licences_inside_longer_texts(spark, docs):
     assert got == {k: (None, sorted({name, "MIT"})) for k, name in enumerate(TEXTS)} | {99: (None, [])}
 
 
+def test_published_licences_and_file_headers(spark, docs):
+    known = spark.createDataFrame(known_texts(), "licence string, text string")
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+import os"""
+    gnu = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    whole = {k: published(name)[0] for k, name in enumerate(TERMS)}
+    inside = {100 + k: f"Read me.\n\n{published(name)[1]}\n\nMore." for k, name in enumerate(TERMS)}
+    rows = [*whole.items(), *inside.items(), (200, apache), (201, gnu), (202, gnu.replace("General", "Affero General")),
+            (203, gnu.replace("General", "Lesser General").replace("either version 3", "version 2.1"))]
+    got = {r.id: (r.whole_text, r.licences) for r in find_licences(docs(rows), known).collect()}
+    for k, name in enumerate(TERMS):
+        assert got[k][0] == name and name in got[k][1] and got[100 + k] == (None, [name])
+    assert [got[k][1] for k in (200, 201, 202, 203)] == [["Apache-2.0"], ["GPL-3.0"], ["AGPL-3.0"], ["LGPL-2.1"]]
+
+
 def test_questions_with_other_values_are_leaks(spark, docs):
     question = "A train leaves for the coast with Anna and carries 12 kg of apples. How many apples does Anna sell if 12 are bad?"
     questions = spark.createDataFrame([(1, question), (2, None), (3, "short one"), (4, "")], "item_id int, text string")
