@@ -11,7 +11,6 @@ one has is digested and compared. All steps are Spark's own functions.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -32,12 +31,22 @@ EQUIVALENTS = {
 }
 
 
+#: A line of canonical text that names who holds the copyright, or reserves all
+#: rights: the mark with a (c), a year or a placeholder. Lines of a licence that
+#: only begin with the word are none.
+COPYRIGHT_LINE = (r"(?m)^(?:(?:portions )?(?:copyright|©)(?: (?:c|©|yyyy|year)(?![^ \n])| ?(?:19|20)\d\d|(?! treaty)[^\n]* (?:19|20)\d\d(?![^ \n]))"
+                  r"|c (?:(?:19|20)\d\d|yyyy|year)(?![^ \n])|all rights reserved$)[^\n]*$")
+
+
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces. Lines stay apart, and a line that
-    begins with a copyright mark is gone."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|©|\(c\)).*$", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENTS.items(), text)
+    """Lower-case words with single spaces. Lines stay apart."""
+    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
+    text = F.replace(F.replace(text, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
+    for other, usual in EQUIVALENTS.items():
+        text = F.replace(text, F.lit(other), F.lit(usual))
+        if " " in other:
+            text = F.replace(text, F.lit(other.replace(" ", "\n")), F.lit(f"{usual}\n"))
+    return text
 
 
 def _joined(lines: Column) -> Column:
@@ -46,7 +55,8 @@ def _joined(lines: Column) -> Column:
 
 def digests(text: Column) -> Column:
     """``(part, digest, passage)`` of the whole text, its paragraphs and its
-    lines, without a passage."""
+    lines, without copyright lines and without a passage."""
+    text = F.regexp_replace(F.ltrim(text), COPYRIGHT_LINE, "")
     lines = F.split(text, "\n")
     paragraphs = F.transform(F.split(text, r"\n[ \n]*\n"), lambda p: _joined(F.split(p, "\n")))
 
@@ -83,8 +93,10 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     give one row with what any of them holds, and so do all rows without an
     id. A known text without words is ignored.
     """
-    words = _joined(F.split(canonical(F.col("text")), "\n")).alias("words")
-    listed = [tuple(r) for r in known.where("licence IS NOT NULL AND text IS NOT NULL").select("licence", words).where("words != ''").distinct().collect()]
+    text = F.ltrim(canonical(F.col("text")))
+    given = known.where("licence IS NOT NULL AND text IS NOT NULL")
+    given = given.select("licence", F.explode(F.array(text, F.regexp_replace(text, COPYRIGHT_LINE, ""))).alias("text")).select("licence", _joined(F.split("text", "\n")).alias("words"))
+    listed = [tuple(r) for r in given.where("words != ''").distinct().collect()]
     long = [(licence, text) for licence, text in listed if len(text.split(" ")) >= PASSAGE_WORDS]
     rows = [(licence, text, None) for licence, text in listed] + [(licence, _opening(text), f"{text} ") for licence, text in long]
     table = docs.sparkSession.createDataFrame(rows, "licence string, key string, whole string")

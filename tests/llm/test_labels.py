@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 from campusflow.llm import language_id, toxicity
 from campusflow.llm.decontamination import find_leaks
@@ -77,6 +78,15 @@ def test_licences_inside_longer_texts(spark, docs):
     assert got == {k: (None, sorted({name, "MIT"})) for k, name in enumerate(TEXTS)} | {99: (None, [])}
 
 
+def test_licences_in_any_line_width(spark, docs):
+    known = spark.createDataFrame(known_texts(), "licence string, text string")
+    texts = {**TEXTS, **{name: published(name)[1] for name in TERMS}}
+    head = "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n"
+    rows = [((k, width), head + "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))) for k, text in enumerate(texts.values()) for width in range(70, 81)]
+    got = {r.id: (r.whole_text, r.licences) for r in find_licences(docs([(100 * k + width, text) for (k, width), text in rows]), known).collect()}
+    assert got == {100 * k + width: (name, [name]) for k, name in enumerate(texts) for width in range(70, 81)}
+
+
 def test_published_licences_and_file_headers(spark, docs):
     known = spark.createDataFrame(known_texts(), "licence string, text string")
     apache = """# Licensed under the Apache License, Version 2.0 (the "License");
