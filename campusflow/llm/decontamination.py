@@ -26,6 +26,8 @@ from campusflow.llm.words import chunks, seeds, word_hashes, word_spans
 WINDOW, LEAST_PLAIN = 8, 5
 #: Share of a question's words that its windows in a document must cover.
 MIN_COVER = 0.5
+#: Words that may be inserted or missing where a document repeats a question.
+SHIFT = 8
 #: Questions held by a task at once; more are looked up in several passes.
 BLOCK = 20_000
 
@@ -116,16 +118,53 @@ class Questions:
             for question, begin in self.places[low:high]:
                 by_question[int(question)].append((int(begin), int(at)))
         for question, found in by_question.items():
-            own, slots = self.words[question], self.kinds[question]
-            covered, forth, back = np.zeros(len(own), dtype=bool), {}, {}
-            for begin, at in sorted(found):
-                pairs = [(int(own[begin + k]), int(words[at + k])) for k in range(WINDOW) if slots[begin + k] != _PLAIN]
-                if all(forth.get(a, b) == b and back.get(b, a) == a for a, b in pairs) and len(set(pairs)) == len({a for a, _ in pairs}) == len({b for _, b in pairs}):
-                    forth.update(pairs)
-                    back.update((b, a) for a, b in pairs)
-                    covered[begin:begin + WINDOW] = True
-            if covered.mean() >= MIN_COVER:
-                yield question, float(covered.mean()), sum(a != b for a, b in forth.items())
+            cover, new = self._best(question, found, words)
+            if cover >= MIN_COVER:
+                yield question, cover, new
+
+    def _best(self, question: int, found: list[tuple[int, int]], words: np.ndarray) -> tuple[float, int]:
+        """The largest share of a question that windows with one mapping of
+        slots cover, and how many slots it fills anew.
+
+        Every place where the text may repeat the question has a mapping of
+        its own. The best one then takes what fits it from elsewhere."""
+        own, slots = self.words[question], self.kinds[question]
+
+        def share(begins: set[int]) -> float:
+            covered = np.zeros(len(own), dtype=bool)
+            for begin in begins:
+                covered[begin:begin + WINDOW] = True
+            return float(covered.mean())
+
+        most = share({begin for begin, _ in found})
+        if most < MIN_COVER:
+            return 0.0, 0
+        pairs = {(begin, at): {(int(own[begin + k]), int(words[at + k])) for k in range(WINDOW) if slots[begin + k] != _PLAIN} for begin, at in found}
+
+        def fill(order: list[tuple[int, int]]) -> tuple[float, int]:
+            begins, forth, back = set(), {}, {}
+            for hit in order:
+                new = pairs[hit]
+                if all(forth.get(a, b) == b and back.get(b, a) == a for a, b in new) and len(new) == len({a for a, _ in new}) == len({b for _, b in new}):
+                    forth.update(new)
+                    back.update((b, a) for a, b in new)
+                    begins.add(hit[0])
+            return share(begins), -sum(a != b for a, b in forth.items())
+
+        by_place = sorted(found, key=lambda hit: (hit[1] - hit[0], hit[0]))
+        places = np.array([at - begin for begin, at in by_place])
+        best, best_place = fill(sorted(found)), None
+        near = (0.0, 0)
+        for place in np.unique(places).tolist():
+            if best[0] == most and best[1] == 0 or near[0] == most and near[1] == 0:
+                break
+            low, high = np.searchsorted(places, [place - SHIFT, place + SHIFT + 1])
+            here = fill(sorted(by_place[low:high], key=lambda hit: abs(hit[1] - hit[0] - place)))
+            if here > near:
+                near, best_place = here, place
+        if best_place is not None:
+            best = max(best, near, fill(sorted(by_place, key=lambda hit: abs(hit[1] - hit[0] - best_place))))
+        return best[0], -best[1]
 
 
 def find_leaks(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -117,3 +117,12 @@ def test_questions_with_other_values_are_leaks(spark, docs):
     assert got[1, 1][1] == 0 and got[2, 1][1] == 2 and got[1, 1][0] > 0.9
     assert {k for k, _ in got} <= {1, 2, 3} and got.get((3, 1), (0, 0))[0] < got[2, 1][0]
     assert find_leaks(docs(rows), questions.where("false")).count() == 0
+
+
+def test_a_question_after_its_opening_with_other_values(spark, docs):
+    question = "every day Alice walks to the market and leaves with 5 apples for Carol who bakes them while Alice waits and Carol sings"
+    questions = spark.createDataFrame([(1, question)], "item_id int, text string")
+    opening = "every day Bob walks to the market and leaves"
+    rows = [(1, f"so {opening}. So {question}"), (2, f"so {question}. So {opening}"), (3, f"so {opening}"), (4, f"so {opening} " * 50 + question)]
+    got = {r.id: (r.cover, r.new_values) for r in find_leaks(docs(rows), questions).collect()}
+    assert got.keys() == {1, 2, 4} and set(got.values()) == {(1.0, 0)}
