@@ -4,13 +4,14 @@ Texts are reduced to templates: numbers, units and names become typed
 placeholders. Windows of a question's template are looked up in every
 document's, and the values behind the placeholders must correspond one to
 one, so that a question counts as leaked when its words are there and its
-slots were filled anew, but not when only its phrases are.
+slots were filled anew, but not when only its phrases are. Questions too
+short for windows, or with too few plain words, are looked up word for word.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -82,31 +83,70 @@ def template_windows(words: np.ndarray, kinds: np.ndarray, counts: np.ndarray, w
     return hashes, (text[:size] == text[width - 1:]) & (plain[width:] - plain[:size] >= LEAST_PLAIN)
 
 
+def _share(size: int, begins: Iterable[int]) -> float:
+    """The share of ``size`` words that windows from ``begins`` on cover."""
+    covered = np.zeros(size, dtype=bool)
+    for begin in begins:
+        covered[begin:begin + WINDOW] = True
+    return float(covered.mean())
+
+
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` words from each word on."""
+    size = max(0, len(words) - width + 1)
+    return sum((words[k:k + size] * f for k, f in enumerate(seeds(width, 11))), np.zeros(size, np.uint64))
+
+
 @dataclass(frozen=True)
 class Questions:
     """Template windows of a block of questions, sorted by hash, with the
-    question and word that each begins at."""
+    question and word that each begins at. ``exact`` has the questions that
+    windows cannot cover, by how many of their first words, at most a
+    window's, are hashed, and by that hash."""
 
     ids: list
     words: list[np.ndarray]
     kinds: list[np.ndarray]
     hashes: np.ndarray
     places: np.ndarray
+    exact: dict[int, dict[int, list[int]]]
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Questions:
         words, kinds, hashes, places = [], [], [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+        exact: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for k, text in enumerate(texts):
             own, kind, count = template_words(*_one_text(text))
             found, usable = template_windows(own, kind, count)
             at = np.flatnonzero(usable)
             words.append(own)
             kinds.append(kind)
+            if len(own) and _share(len(own), at) < MIN_COVER:
+                width = min(len(own), WINDOW)
+                exact[width][int(_runs(own[:width], width)[0])].append(k)
+                continue
             hashes.append(found[at])
             places.append(np.column_stack([np.full(len(at), k), at]))
         hashes, places = np.concatenate(hashes), np.concatenate(places)
         order = np.argsort(hashes, kind="stable")
-        return cls(ids, words, kinds, hashes[order], places[order])
+        return cls(ids, words, kinds, hashes[order], places[order], {width: dict(found) for width, found in exact.items()})
+
+    def copies(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(text, question)`` for questions of ``exact`` whose words the
+        texts hold in a row."""
+        ends = np.cumsum(counts)
+        for width, questions in self.exact.items():
+            runs, known = _runs(words, width), np.sort(np.array(list(questions), dtype=np.uint64))
+            hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
+            texts = np.searchsorted(ends, hits, side="right")
+            inside = hits + width <= ends[texts]
+            hits, texts = hits[inside], texts[inside]
+            if width < WINDOW:
+                _, first = np.unique(np.column_stack([texts.astype(np.uint64), runs[hits]]), axis=0, return_index=True)
+                hits, texts = hits[first], texts[first]
+            found = {(text, question) for at, text in zip(hits.tolist(), texts.tolist()) for question in questions[int(runs[at])]
+                     if at + len(self.words[question]) <= ends[text] and np.array_equal(words[at:at + len(self.words[question])], self.words[question])}
+            yield from sorted(found)
 
     def leaks(self, words: np.ndarray, kinds: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, float, int]]:
         """Questions found in one text whose windows at ``places`` are known:
@@ -129,14 +169,7 @@ class Questions:
         Every place where the text may repeat the question has a mapping of
         its own. The best one then takes what fits it from elsewhere."""
         own, slots = self.words[question], self.kinds[question]
-
-        def share(begins: set[int]) -> float:
-            covered = np.zeros(len(own), dtype=bool)
-            for begin in begins:
-                covered[begin:begin + WINDOW] = True
-            return float(covered.mean())
-
-        most = share({begin for begin, _ in found})
+        most = _share(len(own), {begin for begin, _ in found})
         if most < MIN_COVER:
             return 0.0, 0
         pairs = {(begin, at): {(int(own[begin + k]), int(words[at + k])) for k in range(WINDOW) if slots[begin + k] != _PLAIN} for begin, at in found}
@@ -149,7 +182,7 @@ class Questions:
                     forth.update(new)
                     back.update((b, a) for a, b in new)
                     begins.add(hit[0])
-            return share(begins), -sum(a != b for a, b in forth.items())
+            return _share(len(own), begins), -sum(a != b for a, b in forth.items())
 
         by_place = sorted(found, key=lambda hit: (hit[1] - hit[0], hit[0]))
         places = np.array([at - begin for begin, at in by_place])
@@ -174,9 +207,11 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id", te
     and names differ from the original.
 
     Questions are looked up in blocks of ``BLOCK``, so a task's memory does
-    not grow with the benchmark; every block meets every document. A question
-    of fewer words than a window, or without text, is never found, nor is
-    anything in a document without text. Repeated rows give repeated results.
+    not grow with the benchmark; every block meets every document. Questions
+    that windows cannot cover by ``MIN_COVER``, as short ones and lists of
+    numbers or names, are found only as exact copies, with a cover of 1. A
+    question without words is never found, nor is anything in a document
+    without text. Repeated rows give repeated results.
     """
     session = docs.sparkSession
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -202,6 +237,7 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id", te
                         begin = ends[text] - counts[text]
                         for question, cover, new in known.leaks(words[begin:ends[text]], kinds[begin:ends[text]], hits[texts == text] - begin):
                             found.append((batch.column(0)[first + int(text)].as_py(), known.ids[question], cover, new))
+                    found += ((batch.column(0)[first + text].as_py(), known.ids[question], 1.0, 0) for text, question in known.copies(words, counts))
                 if found:
                     columns = list(zip(*found))
                     yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.column(0).type), pa.array(columns[1], question_type), pa.array(columns[2]), pa.array(columns[3], pa.int32())], ["id", "question_id", "cover", "new_values"])

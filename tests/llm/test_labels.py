@@ -126,3 +126,11 @@ def test_a_question_after_its_opening_with_other_values(spark, docs):
     rows = [(1, f"so {opening}. So {question}"), (2, f"so {question}. So {opening}"), (3, f"so {opening}"), (4, f"so {opening} " * 50 + question)]
     got = {r.id: (r.cover, r.new_values) for r in find_leaks(docs(rows), questions).collect()}
     assert got.keys() == {1, 2, 4} and set(got.values()) == {(1.0, 0)}
+
+
+def test_short_questions_and_lists_are_found_word_for_word(spark, docs):
+    asked = {1: "What is 17 + 25?", 2: "Sort 9 4 7 1 8 3 2 6 5 0 11 12", 3: "Why?", 4: "What is 17 + 25?", 5: "?!", 6: "Add Anna Boris Clara Dora Emil Fritz Gerda and Hans"}
+    questions = spark.createDataFrame(list(asked.items()), "item_id int, text string")
+    rows = [(1, f"Say: {asked[1]} Or say: {asked[1]}"), (2, f"{asked[2]}"), (3, asked[2][:-2] + "13"), (4, "What is 17"), (5, "+ 25? Why? ?!"), (6, f"Now {asked[6]}"), (7, None), (8, "Sort 9 4 7 1 8 3 2 6 5 0 11")]
+    got = sorted((r.id, r.question_id, r.cover, r.new_values) for r in find_leaks(docs(rows).coalesce(1), questions).collect())
+    assert got == [(1, 1, 1.0, 0), (1, 4, 1.0, 0), (2, 2, 1.0, 0), (5, 3, 1.0, 0), (6, 6, 1.0, 0)]
