@@ -9,6 +9,7 @@ the source's blocks, so that all are used before any is used again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64()), batch.column(3)], ["id", "source", "size", "row"])
 
 
-def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0, row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents of a mix and the parts of them that it takes.
 
     The first table has ``(id, size, source_size, target, row)`` for every
@@ -103,11 +104,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     from word ``first`` on, taken so often. A null source is a source of its
     own, the last one. Null texts and texts without words have size 0 and
     give nothing. Rows that repeat an id are documents of their own.
-    Sources meet their targets to about a block.
+    Sources meet their targets to about a block. ``row_col`` numbers the rows;
+    without it they get numbers that hold for these two tables only.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
-    counted = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    counted = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"), (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"))
     rows = stored(counted.mapInArrow(_count_words, f"id {id_type}, source string, size long, row long"), "sizes")
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goals, names = targets(sizes), sorted(sizes, key=lambda s: (s is None, s))
@@ -148,22 +150,35 @@ def _taken(text: str, parts: list[dict]) -> list[str]:
     return out
 
 
+def _numbered(docs: DataFrame, row: str, file: str) -> DataFrame:
+    """``docs`` with a column ``row`` that numbers the rows by their file and
+    place in it, so the same each time they are read, however the files are
+    split. ``file`` is a name that no column has."""
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(path, k) for k, path in enumerate(paths)], "path string, number long").select(F.struct("path", "number").alias(file))
+    own = docs.withColumn(row, F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place")))
+    own = own.join(F.broadcast(files), F.col(f"{row}.path") == F.col(f"{file}.path"))
+    return own.withColumn(row, F.shiftleft(F.col(f"{file}.number"), 40) + F.col(f"{row}.place")).drop(file)
+
+
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> DataFrame:
     """The mix as documents with all columns of ``docs``, their texts cut to
     what it takes. What is used twice comes in two rows; documents that give
     nothing are gone.
 
-    ``docs`` must come straight from files, whose rows Spark numbers alike
-    each time it reads them."""
-    row = next(name for k in range(len(docs.columns) + 1) if (name := f"row_{k}") not in docs.columns)
-    _, parts = plan_mix(docs, id_col, text_col, source_col, seed=seed)
+    ``docs`` must come straight from Parquet files, whose rows are known by
+    their places."""
+    names = (name for k in count() if (name := f"row_{k}") not in docs.columns)
+    row = next(names)
+    numbered = _numbered(docs, row, next(names))
+    _, parts = plan_mix(numbered, id_col, text_col, source_col, seed=seed, row_col=row)
     parts = parts.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("first", "words", "uses")).alias("parts"))
 
     @F.arrow_udf("array<string>")
     def taken(texts: pa.Array, parts: pa.Array) -> pa.Array:
         return pa.array([_taken(t.as_py() or "", p.as_py()) for t, p in zip(texts, parts)], pa.list_(pa.string()))
 
-    own = docs.withColumn(row, F.monotonically_increasing_id()).alias("own").join(parts.alias("with"), row)
+    own = numbered.alias("own").join(parts.alias("with"), row)
     text = F.explode(taken(F.col(f"own.{text_col}"), F.col("with.parts"))).alias(text_col)
     return own.select(*(text if name == text_col else F.col(f"own.`{name}`") for name in docs.columns))
 

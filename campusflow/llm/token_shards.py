@@ -14,6 +14,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -86,6 +87,21 @@ def _encoder(key: str, shared: Broadcast[TokenVocabulary]) -> Encoder:
     return Encoder(shared.value)
 
 
+@contextmanager
+def same_splits(session: SparkSession) -> Iterator[None]:
+    """Split files alike in all scans that run meanwhile. Otherwise Spark sizes
+    the splits by the cores that it has at the moment."""
+    name = "spark.sql.files.minPartitionNum"
+    before = session.conf.get(name, None)
+    if before is None:
+        session.conf.set(name, session.conf.get("spark.sql.leafNodeDefaultParallelism", None) or session.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            session.conf.unset(name)
+
+
 def _split_key(files: pa.Array, starts: pa.Array) -> list[tuple[str, int]]:
     return list(zip(files.to_pylist(), starts.to_pylist()))
 
@@ -105,6 +121,11 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
     is ``sequence_tokens`` little-endian 16-bit ids and a line feed; the last
     sequence is filled up with end marks.
     """
+    with same_splits(docs.sparkSession):
+        return _write(docs, vocabulary, path, id_col, text_col, sequence_tokens, shard_sequences, seed)
+
+
+def _write(docs: DataFrame, vocabulary: TokenVocabulary, path: str, id_col: str, text_col: str, sequence_tokens: int, shard_sequences: int, seed: int) -> DataFrame:
     session = docs.sparkSession
     shared, key = session.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
     id_type = docs.schema[id_col].dataType.simpleString()

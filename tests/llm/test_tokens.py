@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
+from campusflow.llm import token_shards
 from campusflow.llm.mixing import mix_documents, plan_mix, shard_counts, targets
 from campusflow.llm.neighbours import hilbert_index, nearest
 from campusflow.llm.permutation import permute
+from campusflow.llm.stored import stored
 from campusflow.llm.token_counts import PieceCounter, Vocabulary, read_vocabulary, token_counts
 from campusflow.llm.token_shards import Encoder, read_ranks, write_training_order
 
@@ -84,6 +86,47 @@ def test_mix_meets_its_targets(spark, docs, scratch):
     assert seen == words
 
 
+@pytest.fixture
+def other_splits(spark):
+    """Split files as with another number of cores from the call on."""
+    names = ["spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    spark.conf.set(names[1], "1")
+    spark.conf.set(names[0], "2")
+    yield lambda: spark.conf.set(names[0], "9")
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def small_groups(docs, path):
+    """600 documents in two files of several row groups."""
+    texts = {k: " ".join(f"w{k}_{n}" for n in range(1 + k % 50)) for k in range(600)}
+    docs([(k, t, "en", "ab"[k % 2]) for k, t in texts.items()]).repartition(2).write.option("parquet.block.size", 4096).parquet(path)
+    return texts
+
+
+def test_mix_when_cores_change(spark, docs, scratch, other_splits):
+    texts = small_groups(docs, scratch + "/docs")
+    mixed = mix_documents(spark.read.parquet(scratch + "/docs"))
+    expected = sorted((r.doc_id, r.text) for r in mixed.collect())
+    other_splits()
+    got = sorted((r.doc_id, r.text) for r in mixed.select("*").collect())
+    assert got == expected and all(set(text.split()) <= set(texts[k].split()) and text for k, text in got)
+
+
+def test_shards_when_cores_change(spark, docs, scratch, other_splits, monkeypatch):
+    texts = small_groups(docs, scratch + "/docs")
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+    def then_change(df, label):
+        out = stored(df, label)
+        other_splits()
+        return out
+    monkeypatch.setattr(token_shards, "stored", then_change)
+    placed = write_training_order(spark.read.parquet(scratch + "/docs"), ranks, scratch + "/shards", sequence_tokens=64)
+    assert placed.count() == len(texts) and spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_shards_read_back(spark, docs, scratch):
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = {k: t for k, t in enumerate(["Two words", None, "", "A\nline  and é 日本 " * 40, "word " * 3000, *(f"text {k}" for k in range(60))])}
