@@ -43,11 +43,11 @@ DEFAULT_CUTOFF = _dt.datetime(2020, 1, 1)
 # Builders
 
 def conform_graduates(extracts: list[DataFrame]) -> DataFrame:
-    """Stack the extracts by column name, conform course names and remove
-    rows equal in all columns (NULL equals NULL). The course fix is applied
-    before the de-duplication so that no two output rows are equal."""
+    """Stack the extracts by column name, remove rows equal in all columns
+    (NULL equals NULL) and conform course names. Rows that become equal only
+    through the course fix are different entries of the source and all stay."""
     stacked = union_sources([e.select(*GRADUATE_COLUMNS) for e in extracts])
-    return remap_values(stacked, "course", COURSE_NAME_FIXES).distinct()
+    return remap_values(stacked.distinct(), "course", COURSE_NAME_FIXES)
 
 
 def unregistered(conformed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -232,7 +232,7 @@ def stacked_graduates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def graduates_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Eligible graduates stacked, course names conformed, whole-row repeats removed."""
+    """Eligible graduates stacked, whole-row repeats removed, course names conformed."""
     return conform_graduates(_extracts(spark, source_dir))
 
 

@@ -16,13 +16,13 @@ stacked AS (
   UNION ALL SELECT {_GRAD_COLS} FROM grads_online_prev
   UNION ALL SELECT {_GRAD_COLS} FROM grads_online_curr),
 conformed AS (
-  SELECT DISTINCT * REPLACE (
+  SELECT * REPLACE (
     CASE course WHEN 'ENFERMAGEM' THEN ' de ENGERMAGEM'
                 WHEN 'ENGENHARIA CIVIL' THEN 'de ENGENHARIA CIVIL'
                 WHEN 'ENGENHARIA DE COMPUTAÇÃO' THEN 'de ENGENHARIA DE COMPUTAÇÃO'
                 WHEN 'ENGENHARIA DE PRODUÇÃO' THEN 'de ENGENHARIA DE PRODUÇÃO'
                 ELSE course END AS course)
-  FROM stacked)"""
+  FROM (SELECT DISTINCT * FROM stacked))"""
 
 _RECORDS_CTE = """
 pages AS (

@@ -88,6 +88,17 @@ def test_null_keys_match_and_registrar_rules(spark):
     assert [(r.reg_no, r.row_count, r.active_rows) for r in dup] == [("R4", 2, 1)]
 
 
+def test_rows_made_equal_by_the_course_fix_both_stay(spark):
+    grads = _grad(spark, [(1, "R1", "1", "K1", "S", "ENGENHARIA CIVIL"),
+                          (1, "R1", "1", "K1", "S", "ENGENHARIA CIVIL"),
+                          (1, "R1", "1", "K1", "S", "de ENGENHARIA CIVIL")])
+    conformed = R.conform_graduates([grads])
+    assert [r.course for r in conformed.collect()] == ["de ENGENHARIA CIVIL"] * 2
+    registry, snap = _registry(spark, [("R9", "9", "K9", 0)]), remote.snapshot(_pages(spark, [{"result": []}]))
+    new = R.new_registration_rows(conformed, registry)
+    assert new.count() == R.remote_import_rows(new, snap).count() == 2
+
+
 def test_blank_and_null_dates_for_deletes_and_activations(spark):
     pages = _pages(spark, [{"result": [
         _record(1, "A", "", ""), _record(2, "B", None, None), _record(3, "C", "7", "2020-07-15"),
