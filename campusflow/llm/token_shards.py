@@ -14,14 +14,13 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campusflow.llm.permutation import permute
@@ -87,33 +86,14 @@ def _encoder(key: str, shared: Broadcast[TokenVocabulary]) -> Encoder:
     return Encoder(shared.value)
 
 
-@contextmanager
-def same_splits(session: SparkSession) -> Iterator[None]:
-    """Split files alike in all scans that run meanwhile. Otherwise Spark sizes
-    the splits by the cores that it has at the moment."""
-    name = "spark.sql.files.minPartitionNum"
-    before = session.conf.get(name, None)
-    if before is None:
-        session.conf.set(name, session.conf.get("spark.sql.leafNodeDefaultParallelism", None) or session.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if before is None:
-            session.conf.unset(name)
-
-
-def _split_key(files: pa.Array, starts: pa.Array) -> list[tuple[str, int]]:
-    return list(zip(files.to_pylist(), starts.to_pylist()))
-
-
 def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str, id_col: str = "doc_id", text_col: str = "text", *,
                          sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, seed: int = 0) -> DataFrame:
     """Write the shards under ``path`` and return where each document lies:
     ``(id, n_tokens, sequence, slot, position, shard)``, one row per row.
 
-    ``docs`` must come straight from files: the order of the stream is that
-    of the files, their splits and rows, which any executor finds again. A
-    document begins in ``slot`` at token ``position`` and goes on in the next
+    Each text is tokenized once. The tokens are stored in the order of the
+    stream, that of Spark's partitions and their rows, and permuted from there.
+    A document begins in ``slot`` at token ``position`` and goes on in the next
     ``sequence``. Null and empty texts have no tokens, only their end mark.
     Repeated rows are written as often. Without documents nothing is written.
 
@@ -121,64 +101,53 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
     is ``sequence_tokens`` little-endian 16-bit ids and a line feed; the last
     sequence is filled up with end marks.
     """
-    with same_splits(docs.sparkSession):
-        return _write(docs, vocabulary, path, id_col, text_col, sequence_tokens, shard_sequences, seed)
-
-
-def _write(docs: DataFrame, vocabulary: TokenVocabulary, path: str, id_col: str, text_col: str, sequence_tokens: int, shard_sequences: int, seed: int) -> DataFrame:
     session = docs.sparkSession
     shared, key = session.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
-    id_type = docs.schema[id_col].dataType.simpleString()
-    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                      F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    id_type, end = docs.schema[id_col].dataType.simpleString(), vocabulary.end
+    mark = np.array([end], dtype="<u2").tobytes()
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, at = _encoder(key, shared), {}
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, at = _encoder(key, shared), TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes, begins = [], []
-            for text, split in zip(batch.column(1), _split_key(batch.column(2), batch.column(3))):
-                sizes.append(len(encoder.encode(text.as_py() or "")) // 2)
-                begins.append(at.get(split, 0))
-                at[split] = begins[-1] + sizes[-1] + 1
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(begins, pa.int64()), batch.column(2), batch.column(3)], ["id", "n_tokens", "begin", "file", "start"])
-
-    index = stored(own.mapInArrow(measure, f"id {id_type}, n_tokens long, begin long, file string, start long"), "token-index")
-    splits = index.groupBy("file", "start").agg(F.max(F.col("begin") + F.col("n_tokens") + 1).alias("size")).orderBy("file", "start").collect()
-    before = dict(zip(((s["file"], s["start"]) for s in splits), np.cumsum([0, *(s["size"] for s in splits)]).tolist()))
-    total = sum(s["size"] for s in splits)
+            tokens = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
+            sizes = np.array([len(t) // 2 for t in tokens], dtype=np.int64)
+            ends = at + np.cumsum(sizes + 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ends - sizes - 1), pa.array(np.full(len(tokens), part, np.int32)), pa.array(tokens, pa.binary())], ["id", "n_tokens", "begin", "part", "tokens"])
+            at = int(ends[-1]) if len(ends) else at
+
+    index = stored(own.mapInArrow(tokenize, f"id {id_type}, n_tokens long, begin long, part int, tokens binary"), "tokens", compression="zstd")
+    parts = index.groupBy("part").agg(F.max(F.col("begin") + F.col("n_tokens") + 1).alias("size")).orderBy("part").collect()  # one for each task
+    before = dict(zip((p["part"] for p in parts), np.cumsum([0, *(p["size"] for p in parts)]).tolist()))
+    total = sum(p["size"] for p in parts)
     sequences = -(-total // sequence_tokens)
-    offsets, end = session.sparkContext.broadcast(before), vocabulary.end
-    mark = np.array([end], dtype="<u2").tobytes()
+    offsets = session.sparkContext.broadcast(before)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces of sequences: whole ones, but for those that begin or end
-        with a split of a file."""
-        encoder, split, held, at = _encoder(key, shared), None, [], 0
+        """Pieces of sequences: whole ones, but for those at the ends of what a task reads."""
+        held, size, at = [], 0, 0  # tokens from place ``at`` of the stream on
 
         def pieces(last: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal held, at
-            data, places = b"".join(held), []
-            while len(data) > (done := sum(n for *_, n in places)) and (last or len(data) - done >= 2 * (sequence_tokens - at % sequence_tokens)):
-                size = min(2 * (sequence_tokens - at % sequence_tokens), len(data) - done)
-                places.append((at // sequence_tokens, at % sequence_tokens, done, size))
-                at += size // 2
-            done = places[-1][2] + places[-1][3] if places else 0
-            held = [data[done:]]
+            nonlocal held, size, at
+            data, places, done = b"".join(held), [], 0
+            while len(data) > done and (last or len(data) - done >= 2 * (sequence_tokens - at % sequence_tokens)):
+                taken = min(2 * (sequence_tokens - at % sequence_tokens), len(data) - done)
+                places.append((at // sequence_tokens, at % sequence_tokens, data[done:done + taken]))
+                done, at = done + taken, at + taken // 2
+            held, size = [data[done:]], len(data) - done
             if places:
-                slots = permute(np.array([p[0] for p in places]), sequences, seed)
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array([p[1] for p in places], pa.int32()), pa.array([data[p[2]:p[2] + p[3]] for p in places], pa.binary())], ["slot", "position", "tokens"])
+                number, position, piece = zip(*places)
+                yield pa.RecordBatch.from_arrays([pa.array(permute(np.array(number), sequences, seed)), pa.array(position, pa.int32()), pa.array(piece, pa.binary())], ["slot", "position", "tokens"])
 
-        size = 0
         for batch in batches:
-            for text, own in zip(batch.column(1), _split_key(batch.column(2), batch.column(3))):
-                if own != split:
+            for part, begin, tokens in zip(*(column.to_pylist() for column in batch.columns)):
+                if offsets.value[part] + begin != at + size // 2:
                     yield from pieces(True)
-                    split, held, at, size = own, [], offsets.value[own], 0
-                held += [encoder.encode(text.as_py() or ""), mark]
-                size += len(held[-2]) + 2
-                if size > 500 * sequence_tokens:
+                    held, size, at = [], 0, offsets.value[part] + begin
+                held += [tokens, mark]
+                size += len(tokens) + 2
+                if size > 1000 * sequence_tokens:
                     yield from pieces(False)
-                    size = 0
         yield from pieces(True)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +175,11 @@ def _write(docs: DataFrame, vocabulary: TokenVocabulary, path: str, id_col: str,
 
     if sequences:
         shards = -(-sequences // shard_sequences)
-        ranged = own.mapInArrow(cut, "slot long, position int, tokens binary").repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
+        ranged = index.select("part", "begin", "tokens").mapInArrow(cut, "slot long, position int, tokens binary").repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
         records = ranged.sortWithinPartitions("slot", "position").mapInArrow(join, "record binary, shard long")
         records.select(F.col("record").cast("string"), "shard").write.partitionBy("shard").option("compression", "none").text(path)
 
-    listed = session.createDataFrame([(*split, at) for split, at in before.items()] if splits else [], "of string, from long, before long")
-    placed = index.join(listed, (F.col("file") == F.col("of")) & (F.col("start") == F.col("from")))
+    placed = index.join(session.createDataFrame([(part, before[part]) for part, _ in parts], "part int, before long"), "part")
     place = F.arrow_udf(lambda s: pa.array(permute(np.asarray(s), sequences, seed)), "long")
     begin = F.col("before") + F.col("begin")
     placed = placed.select("id", "n_tokens", F.floor(begin / sequence_tokens).alias("sequence"), (begin % sequence_tokens).cast("int").alias("position")).withColumn("slot", place("sequence"))

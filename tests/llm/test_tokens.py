@@ -118,8 +118,8 @@ def test_shards_when_cores_change(spark, docs, scratch, other_splits, monkeypatc
     texts = small_groups(docs, scratch + "/docs")
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
-    def then_change(df, label):
-        out = stored(df, label)
+    def then_change(df, label, **options):
+        out = stored(df, label, **options)
         other_splits()
         return out
     monkeypatch.setattr(token_shards, "stored", then_change)
