@@ -50,6 +50,7 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), F.posexplode(_lines(text)).alias("line", "content"))
     keyed = own.withColumn("content", _line_key(F.col("content"))).where(F.length("content") >= max(least, 1))
     hashes = keyed.select(F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b"), "id", "digest", "line")
+    hashes = stored(hashes, "line-hashes")  # finding the ranges reads them twice
     document = ["a", "b", "id", "digest"]
     ordered = hashes.repartitionByRange(*document).sortWithinPartitions(*document, "line")
     nth = F.row_number().over(Window.partitionBy(*document).orderBy("line"))
