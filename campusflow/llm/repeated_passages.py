@@ -92,10 +92,16 @@ def _list_segments(length: int):
                 for at in range(0, max(1, len(data) - length + 1), PIECE):  # more than one only for a very long text
                     part = data[at:at + PIECE + length - 1] if end - first == 1 else data
                     text, begin, size, place, anchor, whole = segments(part, offsets if end - first > 1 else np.array([0, len(part)]), length)
+                    # Monotonous text gives the same segment again and again, a few bytes on: one row with how far.
+                    new = np.append(True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1]))[:len(text)]
+                    heads = np.flatnonzero(new)
+                    times = np.diff(np.append(heads, len(text)))
+                    reach = begin[heads + times - 1] - begin[heads]
+                    text, begin, size, place, anchor, whole = (values[heads] for values in (text, begin, size, place, anchor, whole))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(first + text)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
-                         pa.array(begin - offsets[text] + at, pa.int64()), pa.array(size, pa.int32()), pa.array(place, pa.int32())],
-                        ["row", "anchor", "whole", "begin", "size", "place"])
+                        [batch.column(0).take(pa.array(first + text)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(begin - offsets[text] + at, pa.int64()),
+                         pa.array(size, pa.int32()), pa.array(place, pa.int32()), pa.array(times, pa.int32()), pa.array(reach, pa.int32())],
+                        ["row", "anchor", "whole", "begin", "size", "place", "times", "reach"])
                     if end - first > 1:
                         break
     return run
@@ -233,9 +239,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    parts = stored(own.select("row", "text").mapInArrow(_list_segments(length), "row long, anchor long, whole long, begin long, size int, place int"), "segments")
-    kinds = parts.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "begin", "size", "place")).alias("one"))
-    common = parts.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1").select("anchor")
+    parts = stored(own.select("row", "text").mapInArrow(_list_segments(length), "row long, anchor long, whole long, begin long, size int, place int, times int, reach int"), "segments")
+    kinds = parts.groupBy("anchor", "whole").agg(F.sum("times").alias("n"), F.min(F.struct("row", "begin", "size", "place")).alias("one"))
+    common = parts.groupBy("anchor").agg(F.sum("times").alias("all")).where("all > 1").select("anchor")
     kinds = stored(kinds.join(common, "anchor").select("anchor", "whole", "n", "one.*"), "kinds")
     crowded = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWD).select("anchor")
     texts = own.select(F.col("row").alias("of"), F.encode("text", "UTF-8").alias("bytes"))
@@ -253,7 +259,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     induced = ordered.mapInArrow(_induce_all(length), schema)
     covered = stored(induced if covered is None else induced.union(covered), "covered")
 
-    spans = parts.join(covered, ["anchor", "whole"]).select("row", F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high")).alias("high")).alias("span"))
+    spans = parts.join(covered, ["anchor", "whole"]).select("row", F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("reach") + F.col("high")).alias("high")).alias("span"))
     spans = spans.groupBy("row").agg(F.collect_list("span").alias("spans"))  # of one text
     return own.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(
         _remove, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

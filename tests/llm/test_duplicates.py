@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import resource
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from campusflow.llm import repeated_passages
@@ -103,3 +105,13 @@ def test_removed_passages_equal_brute_force(docs, monkeypatch, length, crowd, ba
 
 def test_no_documents_have_no_repeats(docs):
     assert repeated_passages.remove_repeats(docs([])).count() == 0
+
+
+def test_monotonous_texts_take_little_memory():
+    """20 MB of one character, and of a short pattern, are a few segments."""
+    for pattern in ("-", "- - +"):
+        texts = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([pattern * (20_000_000 // len(pattern))])], ["row", "text"])
+        rows = list(repeated_passages._list_segments(400)([texts]))
+        assert sum(batch.num_rows for batch in rows) < 1000
+        assert sum(sum(batch.column(6).to_pylist()) for batch in rows) > 10_000
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss < 1_800_000  # kilobytes, with all that the tests hold
