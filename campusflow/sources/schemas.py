@@ -54,6 +54,12 @@ REGISTRY = _schema(("reg_no", S), ("student_code", L), ("full_name", S), ("tax_i
 REMOTE_PAGES = _schema(("fetch_id", L), ("page_offset", L), ("page_limit", I),
                        ("fetched_at", TS), ("http_status", I), ("body", S))
 
+# Requests of repeated whole reads of the remote tables, with response headers.
+HEADERS = T.ArrayType(_schema(("name", S), ("value", S)))
+REMOTE_READS = _schema(("request_id", L), ("table_id", L), ("run_id", L), ("page_offset", L),
+                       ("page_limit", I), ("requested_at", TS), ("http_status", I),
+                       ("headers", HEADERS), ("body", S))
+
 # One record of the remote graduation table as it arrives in a page body.
 REMOTE_RECORD = T.StructType([
     T.StructField("sys_id", S), T.StructField("u_ra", S), T.StructField("u_cpf", S),

@@ -44,7 +44,7 @@ def scratch(tmp_path):
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every source registered as a view."""
     con = duckdb.connect()
-    for name in SOURCES:
+    for name in (*SOURCES, "remote_reads"):
         path = os.path.join(source_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
