@@ -3,13 +3,14 @@
 Every join here is an equi-join, so Spark picks a broadcast hash join when
 one side's measured size is under ``spark.sql.autoBroadcastJoinThreshold``
 (adaptive execution re-checks this at runtime) and a sort-merge join
-otherwise. The only explicit broadcast is of a dimension whose row count
-has just been checked against a bound (``left_join_dimension``).
+otherwise. The only explicit broadcast is of frequent keys, which are fewer
+than the shuffle partitions (``flag_matches``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,24 +71,6 @@ def left_join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(right, list(keys), "left")
 
 
-# Largest dimension (in rows) that joins broadcast without asking the planner.
-DIMENSION_MAX_ROWS = 1_000_000
-
-
-def left_join_dimension(left: DataFrame, dim: DataFrame, key: str,
-                        max_rows: int = DIMENSION_MAX_ROWS, how: str = "left") -> DataFrame:
-    """Join a small dimension, broadcasting it only after checking its size.
-
-    The dimension's rows are counted first (one small job over the
-    dimension alone). Within ``max_rows`` it is broadcast, whatever size
-    statistics its source reports (a JDBC or freshly computed dimension has
-    none, and a sort-merge join would shuffle the whole fact table on a
-    handful of keys). Beyond the bound the planner chooses as usual.
-    """
-    side = F.broadcast(dim) if dim.count() <= max_rows else dim
-    return left.join(side, key, how)
-
-
 def left_join_cast(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    as_string: Sequence[str]) -> DataFrame:
     """Left join after writing the ``as_string`` keys as text on both sides
@@ -98,73 +81,47 @@ def left_join_cast(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return cast(left).join(cast(right), list(keys), "left")
 
 
-def anti_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
-              null_safe: bool = True) -> DataFrame:
-    """Left rows with no right row of equal key.
-
-    The right side only answers "does the key exist", so it is reduced to
-    distinct keys first: a key repeated on the right is combined map-side
-    into one row.
-
-    With NULL matching NULL, the NULL key is the one a null-safe join piles
-    into a single shuffle partition (a third of the rows may carry it). So
-    left rows whose key holds a NULL are decided apart: against the distinct
-    right keys holding a NULL, which for a one-column key is at most one row
-    and is broadcast, so those left rows are never shuffled at all. Rows with
-    complete keys take a plain equi anti join.
+def flag_matches(left: DataFrame, right: DataFrame, left_on, right_on=None,
+                 flag: str = "matched", null_safe: bool = True) -> DataFrame:
+    """Every left row once, with a boolean ``flag``: whether some right row has
+    an equal key. NULL matches NULL unless ``null_safe`` is off.
+
+    The right side is reduced to distinct keys, so no left row is repeated. On
+    the left a single key (``''``, NULL, a placeholder) may hold a large part
+    of the rows. A key is frequent if it holds more than one shuffle partition's
+    share of them. There are fewer such keys than partitions, so they are looked
+    up once and broadcast with their answer. Their rows then spread over all
+    partitions instead of meeting in one.
     """
     lk, rk = _pairs(left_on, right_on)
-    names = [f"__r{i}" for i in range(len(rk))]
-    r = right.select([F.col(c).alias(n) for c, n in zip(rk, names)]).distinct()
-
-    def cond(l_df, r_df, safe):
-        out = None
-        for a, n in zip(lk, names):
-            eq = l_df[a].eqNullSafe(r_df[n]) if safe else l_df[a] == r_df[n]
-            out = eq if out is None else out & eq
-        return out
-
-    if not null_safe:
-        return left.join(r, cond(left, r, False), "left_anti")
-    left_complete = _all_present([F.col(a) for a in lk])
-    right_complete = _all_present([F.col(n) for n in names])
-    l_full, l_part = left.where(left_complete), left.where(~left_complete)
-    r_full, r_part = r.where(right_complete), r.where(~right_complete)
-    if len(names) > 1 and r_part.count() > DIMENSION_MAX_ROWS:
-        part_side = r_part
-    else:
-        part_side = F.broadcast(r_part)
-    return (l_full.join(r_full, cond(l_full, r_full, False), "left_anti")
-            .unionByName(l_part.join(part_side, cond(l_part, part_side, True), "left_anti")))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def place(names: Sequence[str]) -> Column:
+        return F.xxhash64(*[F.col(c).cast("string") for c in names])
 
-def flag_matches(left: DataFrame, right: DataFrame, left_on: str, right_on: str | None = None,
-                 flag: str = "matched") -> DataFrame:
-    """Every left row once, with a boolean ``flag``: whether some right row
-    has an equal key (NULL matching NULL).
+    right_keys = right.select([F.col(c).alias(f"__r{i}") for i, c in enumerate(rk)]).distinct()
+    right_keys = right_keys.withColumns({"__found": F.lit(True), "__place": place(right_keys.columns)})
 
-    Like ``anti_join``, the right side is reduced to distinct keys, and left
-    rows with a NULL key are decided against a broadcast of the right side's
-    NULL key (at most one row), so a key shared by many rows is never
-    shuffled into one partition and no left row is repeated.
-    """
-    right_on = right_on or left_on
-    keys = right.select(F.col(right_on).alias("__key")).distinct() \
-                .withColumn("__hit", F.lit(True))
-    full, part = left.where(F.col(left_on).isNotNull()), left.where(F.col(left_on).isNull())
-    k_full = keys.where(F.col("__key").isNotNull())
-    k_part = F.broadcast(keys.where(F.col("__key").isNull()))
-    joined = (full.join(k_full, full[left_on] == k_full["__key"], "left")
-              .unionByName(part.join(k_part, part[left_on].eqNullSafe(k_part["__key"]), "left")))
-    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))) \
-                 .drop("__key", "__hit")
-
-
-def _all_present(cols) -> Column:
-    out = None
-    for c in cols:
-        out = c.isNotNull() if out is None else out & c.isNotNull()
-    return out
+    def equal(names: Sequence[str], mark: str, safe: bool = null_safe) -> Column:
+        pairs = [(F.col(a), F.col(f"{mark}{i}")) for i, a in enumerate(names)]
+        return reduce(Column.__and__, [a.eqNullSafe(b) if safe else a == b for a, b in pairs])
+
+    counts = left.groupBy([F.col(c).alias(f"__h{i}") for i, c in enumerate(lk)]).agg(F.count(F.lit(1)).alias("__n"))
+    frequent = counts.where(F.col("__n") * partitions > counts.agg(F.sum("__n")).scalar()).drop("__n")
+    frequent = frequent.join(right_keys, equal(frequent.columns, "__r"), "left") \
+                       .select(*frequent.columns, F.coalesce("__found", F.lit(False)).alias("__hit"))
+    known = left.join(F.broadcast(frequent), equal(lk, "__h", safe=True), "left")
+    # Rows with an answer go anywhere; the others meet their key.
+    known = known.select(*left.columns, "__hit", F.when(F.col("__hit").isNull(), place(lk)).otherwise(place(left.columns)).alias("__at"))
+    joined = known.join(right_keys, equal(lk, "__r") & (F.col("__at") == F.col("__place")), "left")
+    return joined.select(*left.columns, F.coalesce("__hit", "__found", F.lit(False)).alias(flag))
+
+
+def anti_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
+              null_safe: bool = True) -> DataFrame:
+    """Left rows with no right row of equal key, however many share one."""
+    flagged = flag_matches(left, right, left_on, right_on, "__matched", null_safe)
+    return flagged.where(~F.col("__matched")).drop("__matched")
 
 
 def anti_join_new(src: DataFrame, dst: DataFrame, on, dst_on=None,

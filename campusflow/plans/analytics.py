@@ -23,7 +23,7 @@ from campusflow.functions import rules
 from campusflow.functions.scalars import canonical_int, fill_missing, safe_ratio
 from campusflow.operators.aggregates import category_counts, category_shares, \
     group_measures, ratio_of_sums, sum_per_distinct
-from campusflow.operators.joins import left_join_dimension, left_join_named
+from campusflow.operators.joins import left_join_named
 from campusflow.operators.relational import assign_buckets, drop_blank, flag_targets
 from campusflow.operators.windows import keep_strict_top, keep_unique_keys, rank_average
 from campusflow.sources.schemas import ANALYTICS_SOURCES, ENGAGEMENT_FLAGS
@@ -182,7 +182,7 @@ def build_profile(tables: dict[str, DataFrame]) -> DataFrame:
                .join(scholarships, list(ENROLMENT_KEY), "left")
                .join(billing, list(ENROLMENT_KEY), "left")
                .join(engagement, list(ENROLMENT_KEY), "left"))
-    profile = left_join_dimension(profile, units, "unit_id")
+    profile = profile.join(units, "unit_id", "left")
     profile = profile.withColumns({
         "stage": rules.course_stage(),
         "funding_class": rules.funding_class(),
@@ -258,7 +258,7 @@ def call_rate_per_unit(enrolments: DataFrame, calls: DataFrame, units: DataFrame
     per_enrolment = clean_enrolments(enrolments).select("tax_id", "unit_id", "student_id")
     cpc = count_calls_per_contact(calls)
     joined = left_join_named(per_enrolment, cpc, "tax_id", "contact_id")
-    joined = left_join_dimension(joined, units.select("unit_id", "unit_name"), "unit_id") \
+    joined = joined.join(units.select("unit_id", "unit_name"), "unit_id", "left") \
         .where(F.col("unit_name").isNotNull())
     grouped = joined.groupBy("unit_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("student_count"),

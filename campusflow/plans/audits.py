@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.scalars import fill_missing, is_white, safe_ratio
 from campusflow.operators.aggregates import profile, profile_approx
-from campusflow.operators.joins import anti_join, left_join_dimension
+from campusflow.operators.joins import anti_join
 from campusflow.operators.setops import union_sources
 from campusflow.plans import analytics as A
 from campusflow.plans import reconciliation as R
@@ -93,7 +93,7 @@ def enrolments_without_unit(enrolments: DataFrame, units: DataFrame) -> DataFram
     """Clean enrolments whose campus gives no name, with the reason."""
     clean = A.clean_enrolments(enrolments).select(*KEY, "unit_id")
     u = units.select("unit_id", "unit_name", F.lit(True).alias("known"))
-    joined = left_join_dimension(clean, u, "unit_id")
+    joined = clean.join(u, "unit_id", "left")
     reason = (F.when(F.col("unit_id").isNull(), F.lit("null_unit"))
                .when(F.col("known").isNull(), F.lit("unknown_unit"))
                .when(F.col("unit_name").isNull(), F.lit("unnamed_unit")))
@@ -244,7 +244,7 @@ def approx_distinct_students_per_unit(spark: SparkSession, source_dir: str,
     campuses counts at each."""
     clean = A.enrolments_clean(spark, source_dir).select("student_id", "unit_id")
     units = read_table(spark, source_dir, "units").select("unit_id", "unit_name")
-    joined = left_join_dimension(clean, units, "unit_id", how="inner") \
+    joined = clean.join(units, "unit_id", "inner") \
         .where(F.col("unit_name").isNotNull())
     return joined.groupBy("unit_name").agg(
         approx_distinct("student_id", lg_k).alias("distinct_students"))

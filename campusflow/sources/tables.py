@@ -9,11 +9,14 @@ missing.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pa_fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from campusflow.sources.schemas import SOURCES
 
@@ -52,16 +55,39 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def _footer_problems(declared: T.StructType, name: str):
+    def run(batches):
+        for batch in batches:
+            problems = []
+            for path in batch["path"]:
+                try:
+                    system, file = pa_fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+                except pa.ArrowInvalid:  # a file system that Arrow doesn't know
+                    continue
+                with system.open_input_file(file) as stored:
+                    schema = pq.read_metadata(stored).schema.to_arrow_schema()
+                try:
+                    check_schema(from_arrow_schema(schema, prefer_timestamp_ntz=True), declared, name)
+                except SchemaMismatch as problem:
+                    problems.append(f"{problem} in {path}")
+            yield pd.DataFrame({"problem": problems}, dtype=str)
+    return run
+
+
 def check_files(spark: SparkSession, path: str, declared: T.StructType, name: str) -> None:
     """Check the footer of every file of a table, on every call: a table may
-    have changed since the last read, and one file may lack what others have."""
+    have changed since the last read, and one file may lack what others have.
+
+    The planner has read one footer. Those of further files are read by tasks,
+    so a table of many files plans about as fast as one of a single file. On a
+    file system that only Spark can open, the planner's check is the only one."""
     stored = spark.read.parquet(path)
     check_schema(stored.schema, declared, name)
-    files = stored.inputFiles()
-    if len(files) > 1:
-        with ThreadPoolExecutor(16) as pool:
-            for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
-                check_schema(schema, declared, name)
+    if len(stored._jdf.inputFiles()) > 1:  # counted in the JVM, which lists them anyway
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+        found = files.mapInPandas(_footer_problems(declared, name), "problem string").take(1)
+        if found:
+            raise SchemaMismatch(found[0]["problem"])
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,

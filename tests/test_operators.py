@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.operators.aggregates import kth_smallest, profile, profile_approx
-from campusflow.operators.joins import anti_join, join_indicator, join_matched
+from campusflow.operators.joins import anti_join, flag_matches, join_indicator, join_matched
 from campusflow.operators.relational import assign_buckets, remap_values
 from campusflow.operators.windows import keep_unique_keys, rank_average
 
@@ -102,7 +102,6 @@ def test_remap_is_exact(spark):
 
 
 def test_flag_matches_keeps_each_row_once_and_matches_nulls(spark):
-    from campusflow.operators.joins import flag_matches
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None)], "id int, k string")
     right = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "k string")
     got = {(r.id, r.hit) for r in flag_matches(left, right, "k", flag="hit").collect()}
@@ -148,3 +147,31 @@ def test_salted_full_outer_equals_a_plain_full_join(spark):
     for hot in (0, 40, 10**9):
         got = skew_safe_pairs(left, right, "k", "rk", hot_rows=hot, buckets=4, how="full")
         assert Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_existence_joins_spread_a_frequent_key(spark):
+    """Keys frequent on one side, on both, or NULL and '', in whole-row copies."""
+    rows = [(k % 13, key) for k in range(300) for key in ("", None, "both", "left only")[:k % 5]] + [(k, f"rare {k}") for k in range(40)]
+    left = spark.createDataFrame(rows, "id int, key string")
+    right = spark.createDataFrame([("",)] * 50 + [("both",)] * 50 + [("right only",)] * 50 + [(f"rare {k}",) for k in range(0, 40, 2)], "other string")
+    for null_on_right in (False, True):
+        keys = right.union(spark.createDataFrame([(None,)] * 9, "other string")) if null_on_right else right
+        held = {r.other for r in keys.collect()}
+        for null_safe in (True, False):
+            got = flag_matches(left, keys, "key", "other", null_safe=null_safe)
+            want = [(i, k, k in held and (null_safe or k is not None)) for i, k in rows]
+            assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+            kept = anti_join(left, keys, "key", "other", null_safe)
+            assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(i, k) for i, k, hit in want if not hit], key=repr)
+
+    # No reducer of the join gets more than its share of a key that half the rows hold.
+    hot = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, "").otherwise(F.col("id").cast("string")).alias("key"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = flag_matches(hot, hot.select(F.col("key").alias("other")), "key", "other") \
+            .groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(r["count"] for r in sizes) < 1.5 * 8000 / len(sizes)
