@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,7 +34,10 @@ SHARD_SEQUENCES = 8192
 MEMORY = 700_000
 #: How byte-level BPE vocabularies part a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ODD_SPACE = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
+#: Empty texts, and those with other white space than single blanks and line breaks inside.
+_ODD_SPACE = r"[\s\v\p{Z}]{2}|[\t\v\f\r\x00\x1c-\x1f\x{85}]|[^\P{Z} ]|^[\s\p{Z}]|[\s\p{Z}]$|^$"
+#: Bytes of text encoded at once, and those of a text that is encoded in one piece.
+CHUNK, LONG = 8_000_000, 16_000_000
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,15 @@ class Encoder(dict):
     """Texts to token ids as two bytes each; as a mapping, single words.
 
     With single spaces and line breaks only, no token goes over the place
-    before one, so words are encoded once and remembered."""
+    before one. So the different words of many texts are listed, encoded unless
+    they are remembered, and put back in their places. A first word is marked
+    by NUL: it has no space before it."""
 
     def __init__(self, vocabulary: TokenVocabulary):
         super().__init__()
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+        self.encoding, self.end = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}), vocabulary.end
+        self.spaced = np.zeros(vocabulary.end, dtype=bool)
+        self.spaced[[rank for token, rank in vocabulary.ranks.items() if token[:1] == b" "]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u2").tobytes()
@@ -71,14 +78,49 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        self[word] = tokens = self.whole(word if word[:1] == "\n" else " " + word)
+        self[word] = tokens = self.whole(word[1:] if word[:1] == "\0" else word if word[:1] == "\n" else " " + word)
         return tokens
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words that aren't remembered in one go. Only the first token
+        of each begins with a space."""
+        new = [word for word in words if word not in self]
+        if len(self) + len(new) > MEMORY:
+            self.clear()
+            new = words
+        new = [word for word in new if word[:1] not in "\0\n"]
+        if new:
+            tokens = np.array(self.encoding.encode_ordinary(" " + " ".join(new)), dtype="<u2")
+            begins = np.append(np.flatnonzero(self.spaced[tokens]), len(tokens))
+            data, ends = tokens.tobytes(), (2 * begins).tolist()
+            self.update(zip(new, map(data.__getitem__, map(slice, ends[:-1], ends[1:])), strict=True))
+
     def encode(self, text: str) -> bytes:
-        if not text or _ODD_SPACE.search(text):
-            return self.whole(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return b"".join([self.whole(first), *map(self.__getitem__, rest)])
+        return self.encode_all(pa.array([text]))[0][:-1].tobytes()
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts, the end mark after each, and their counts without it."""
+        texts = texts.fill_null("")
+        odd = pc.or_(pc.match_substring_regex(texts, _ODD_SPACE), pc.greater(pc.binary_length(texts), LONG)).to_numpy(zero_copy_only=False)
+        plain = pc.binary_join_element_wise("\0", texts.filter(pa.array(~odd)), "")
+        plain = pc.split_pattern(pc.replace_substring(plain, "\n", " \n"), " ")
+        words = plain.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self.learn(different)
+        known = [self[word] for word in different]
+        kinds, lengths = np.asarray(words.indices), np.array([len(tokens) // 2 for tokens in known], dtype=np.int64)
+        ends = np.append(0, np.cumsum(lengths[kinds]))
+        places = np.repeat((np.cumsum(lengths) - lengths)[kinds] - ends[:-1], lengths[kinds]) + np.arange(ends[-1])
+
+        others = [self.whole(text) for text in texts.filter(pa.array(odd)).to_pylist()]
+        sizes = np.empty(len(texts), dtype=np.int64)
+        sizes[~odd], sizes[odd] = np.diff(ends[np.asarray(plain.offsets)]), [len(tokens) // 2 for tokens in others]
+        out = np.full(int(sizes.sum()) + len(texts), self.end, dtype="<u2")
+        source = np.repeat(odd.astype(np.int8), sizes + 1)
+        source[np.cumsum(sizes + 1) - 1] = 2  # end marks
+        out[source == 0] = np.frombuffer(b"".join(known), dtype="<u2")[places]
+        out[source == 1] = np.frombuffer(b"".join(others), dtype="<u2")
+        return out, sizes
 
 
 @lru_cache(maxsize=1)
@@ -110,11 +152,16 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = _encoder(key, shared), TaskContext.get().partitionId(), 0
         for batch in batches:
-            tokens = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            sizes = np.array([len(t) // 2 for t in tokens], dtype=np.int64)
-            ends = at + np.cumsum(sizes + 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ends - sizes - 1), pa.array(np.full(len(tokens), part, np.int32)), pa.array(tokens, pa.binary())], ["id", "n_tokens", "begin", "part", "tokens"])
-            at = int(ends[-1]) if len(ends) else at
+            bytes_before = np.cumsum(np.asarray(pc.binary_length(batch.column(1)).fill_null(0), dtype=np.int64))
+            cuts = np.flatnonzero(np.diff(bytes_before // CHUNK, prepend=0)).tolist()
+            for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if first == last:
+                    continue
+                tokens, sizes = encoder.encode_all(batch.column(1).slice(first, last - first))
+                ends = np.cumsum(sizes + 1)
+                held = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, 2 * ends)), pa.py_buffer(tokens)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(sizes), pa.array(at + ends - sizes - 1), pa.array(np.full(len(sizes), part, np.int32)), held.cast(pa.binary())], ["id", "n_tokens", "begin", "part", "tokens"])
+                at += int(ends[-1])
 
     index = stored(own.mapInArrow(tokenize, f"id {id_type}, n_tokens long, begin long, part int, tokens binary"), "tokens", compression="zstd")
     parts = index.groupBy("part").agg(F.max(F.col("begin") + F.col("n_tokens") + 1).alias("size")).orderBy("part").collect()  # one for each task
@@ -125,34 +172,40 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces of sequences: whole ones, but for those at the ends of what a task reads."""
-        held, size, at = [], 0, 0  # tokens from place ``at`` of the stream on
+        held, size, at, codec = [], 0, 0, pa.Codec("zstd", 1)  # tokens from place ``at`` of the stream on
 
         def pieces(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal held, size, at
             data, places, done = b"".join(held), [], 0
             while len(data) > done and (last or len(data) - done >= 2 * (sequence_tokens - at % sequence_tokens)):
                 taken = min(2 * (sequence_tokens - at % sequence_tokens), len(data) - done)
-                places.append((at // sequence_tokens, at % sequence_tokens, data[done:done + taken]))
+                places.append((at // sequence_tokens, at % sequence_tokens, taken, codec.compress(data[done:done + taken], asbytes=True)))
                 done, at = done + taken, at + taken // 2
             held, size = [data[done:]], len(data) - done
             if places:
-                number, position, piece = zip(*places)
-                yield pa.RecordBatch.from_arrays([pa.array(permute(np.array(number), sequences, seed)), pa.array(position, pa.int32()), pa.array(piece, pa.binary())], ["slot", "position", "tokens"])
+                number, position, taken, piece = zip(*places)
+                yield pa.RecordBatch.from_arrays([pa.array(permute(np.array(number), sequences, seed)), pa.array(position, pa.int32()), pa.array(taken, pa.int32()), pa.array(piece, pa.binary())], ["slot", "position", "size", "tokens"])
 
         for batch in batches:
-            for part, begin, tokens in zip(*(column.to_pylist() for column in batch.columns)):
-                if offsets.value[part] + begin != at + size // 2:
+            if not batch.num_rows:
+                continue
+            begins = np.array([offsets.value[part] for part in batch.column(0).to_pylist()]) + np.asarray(batch.column(1))
+            column = batch.column(2).cast(pa.large_binary())
+            ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+            new = np.flatnonzero(np.append(True, begins[1:] != (begins + np.diff(ends) // 2)[:-1]))
+            for first, last in zip(new.tolist(), [*new[1:].tolist(), len(begins)]):
+                if begins[first] != at + size // 2:
                     yield from pieces(True)
-                    held, size, at = [], 0, offsets.value[part] + begin
-                held += [tokens, mark]
-                size += len(tokens) + 2
+                    held, size, at = [], 0, int(begins[first])
+                held.append(column.buffers()[2].slice(int(ends[first]), int(ends[last] - ends[first])).to_pybytes())
+                size += len(held[-1])
                 if size > 1000 * sequence_tokens:
                     yield from pieces(False)
         yield from pieces(True)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole records from the sorted pieces."""
-        slot, held, filled = None, [], 0
+        slot, held, filled, codec = None, [], 0, pa.Codec("zstd")
 
         def record() -> bytes:
             return b"".join(held) + mark * (sequence_tokens - filled // 2)
@@ -162,20 +215,20 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
 
         for batch in batches:
             done = []
-            for own, piece in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+            for own, size, piece in zip(*(batch.column(c).to_pylist() for c in (0, 2, 3))):
                 if own != slot:
                     if held:
                         done.append((record(), slot // shard_sequences))
                     slot, held, filled = own, [], 0
-                held.append(piece)
-                filled += len(piece)
+                held.append(codec.decompress(piece, size, asbytes=True))
+                filled += size
             yield records(done)
         if held:
             yield records([(record(), slot // shard_sequences)])
 
     if sequences:
         shards = -(-sequences // shard_sequences)
-        ranged = index.select("part", "begin", "tokens").mapInArrow(cut, "slot long, position int, tokens binary").repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
+        ranged = index.select("part", "begin", "tokens").mapInArrow(cut, "slot long, position int, size int, tokens binary").repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
         records = ranged.sortWithinPartitions("slot", "position").mapInArrow(join, "record binary, shard long")
         records.select(F.col("record").cast("string"), "shard").write.partitionBy("shard").option("compression", "none").text(path)
 
