@@ -38,6 +38,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _ODD_SPACE = r"[\s\v\p{Z}]{2}|[\t\v\f\r\x00\x1c-\x1f\x{85}]|[^\P{Z} ]|^[\s\p{Z}]|[\s\p{Z}]$|^$"
 #: Bytes of text encoded at once, and those of a text that is encoded in one piece.
 CHUNK, LONG = 8_000_000, 16_000_000
+#: How the tokens of all texts are stored until they are dealt out: to half their size.
+PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "5", "parquet.page.size": str(8 << 20)}
 
 
 @dataclass(frozen=True)
@@ -163,7 +165,7 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(sizes), pa.array(at + ends - sizes - 1), pa.array(np.full(len(sizes), part, np.int32)), held.cast(pa.binary())], ["id", "n_tokens", "begin", "part", "tokens"])
                 at += int(ends[-1])
 
-    index = stored(own.mapInArrow(tokenize, f"id {id_type}, n_tokens long, begin long, part int, tokens binary"), "tokens", compression="zstd")
+    index = stored(own.mapInArrow(tokenize, f"id {id_type}, n_tokens long, begin long, part int, tokens binary"), "tokens", **PACKED)
     parts = index.groupBy("part").agg(F.max(F.col("begin") + F.col("n_tokens") + 1).alias("size")).orderBy("part").collect()  # one for each task
     before = dict(zip((p["part"] for p in parts), np.cumsum([0, *(p["size"] for p in parts)]).tolist()))
     total = sum(p["size"] for p in parts)
@@ -172,7 +174,7 @@ def write_training_order(docs: DataFrame, vocabulary: TokenVocabulary, path: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces of sequences: whole ones, but for those at the ends of what a task reads."""
-        held, size, at, codec = [], 0, 0, pa.Codec("zstd", 1)  # tokens from place ``at`` of the stream on
+        held, size, at, codec = [], 0, 0, pa.Codec("zstd", 3)  # tokens from place ``at`` of the stream on
 
         def pieces(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal held, size, at
