@@ -59,13 +59,6 @@ def unpaid_flag(valid, paid) -> Column:
     return F.when((col(valid) == 1) & (col(paid) == 0), F.lit(1)).otherwise(0)
 
 
-def payment_flags(df, paid_values=PAID_TIMINGS):
-    """Add the valid, paid and unpaid 0/1 flags of each instalment."""
-    valid = valid_instalment()
-    paid = paid_flag(valid, paid_values=paid_values)
-    return df.withColumns({"valid": valid, "paid": paid, "unpaid": unpaid_flag(valid, paid)})
-
-
 def mask_amount(valid, amount="amount", amount_type: str = "decimal(12,2)") -> Column:
     """The amount of a valid instalment (NULL stays NULL), else 0."""
     return F.when(col(valid) == 1, col(amount)).otherwise(F.lit(0).cast(amount_type))

@@ -17,15 +17,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def key_to_string(c, dtype: T.DataType | None = None) -> Column:
-    """Write a key as text. Integral doubles print without a fraction or
-    exponent (a tax id held as a double would otherwise become 1.2345E10)."""
-    c = col(c)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c.cast(T.DecimalType(38, 0)).cast("string")
-    return c.cast("string")
-
-
 def canonical_int(text) -> Column:
     """The integer a text key denotes when it is written in canonical decimal
     form (no sign, blank or leading zero), else NULL.

@@ -18,14 +18,6 @@ from pyspark.sql import types as T
 from campusflow.functions.scalars import safe_ratio
 
 
-def count_by_key(df: DataFrame, key: str, distinct_of: str | None = None,
-                 name: str = "count") -> DataFrame:
-    """Rows (or distinct values of ``distinct_of``) per key value."""
-    measure = (F.count_distinct(F.col(distinct_of)) if distinct_of
-               else F.count(F.lit(1)))
-    return df.groupBy(key).agg(measure.cast("bigint").alias(name))
-
-
 def sum_per_distinct(df: DataFrame, keys: Sequence[str], value: str, period: str,
                      sum_name: str = "value_sum", count_name: str = "period_count") -> DataFrame:
     """Sum of ``value`` over all rows and the number of distinct non-NULL
@@ -68,11 +60,6 @@ def ratio_of_sums(num: str, den: str) -> Column:
     return safe_ratio(F.sum(num), F.sum(den))
 
 
-def count_unique(df: DataFrame, column: str, name: str = "count") -> DataFrame:
-    """Distinct values of one column, NULL counted as a value."""
-    return df.select(column).distinct().agg(F.count(F.lit(1)).alias(name))
-
-
 # ---------------------------------------------------------------------------
 # Column profiles
 
@@ -220,5 +207,3 @@ def profile(df: DataFrame, cols: Sequence[str] | None = None,
         rows.append((c, df.schema[c].dataType.simpleString(), n, moments[f"mean{i}"],
                      moments[f"std{i}"], moments[f"min{i}"], *quart, moments[f"max{i}"]))
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
-
-

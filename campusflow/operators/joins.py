@@ -37,20 +37,6 @@ def key_condition(left: DataFrame, right: DataFrame, left_on, right_on=None,
     return cond
 
 
-def left_join(left: DataFrame, right: DataFrame, left_on, right_on=None,
-              null_safe: bool = False, drop_right_keys: bool = True) -> DataFrame:
-    """Left join; the right side's key columns are dropped when they repeat
-    the left side's."""
-    lk, rk = _pairs(left_on, right_on)
-    if not null_safe and lk == rk:
-        return left.join(right, on=lk, how="left")
-    joined = left.join(right, key_condition(left, right, lk, rk, null_safe), "left")
-    if drop_right_keys:
-        for name in rk:
-            joined = joined.drop(right[name])
-    return joined
-
-
 def left_join_named(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left join on differently named keys (exact match; NULL never matches).
 
@@ -65,22 +51,6 @@ def left_join_named(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     return joined.unionByName(left.where(F.col(left_on).isNull()), allowMissingColumns=True)
 
 
-def left_join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on a multi-column key of the same names; a right side with
-    several rows per key repeats the left row."""
-    return left.join(right, list(keys), "left")
-
-
-def left_join_cast(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   as_string: Sequence[str]) -> DataFrame:
-    """Left join after writing the ``as_string`` keys as text on both sides
-    (an explicit cast: an implicit text-to-number cast would fail on bad
-    text under ANSI mode)."""
-    def cast(df):
-        return df.withColumns({k: F.col(k).cast("string") for k in as_string})
-    return cast(left).join(cast(right), list(keys), "left")
-
-
 def flag_matches(left: DataFrame, right: DataFrame, left_on, right_on=None,
                  flag: str = "matched", null_safe: bool = True) -> DataFrame:
     """Every left row once, with a boolean ``flag``: whether some right row has
@@ -230,8 +200,3 @@ def join_indicator(left: DataFrame, right: DataFrame, left_on, right_on=None,
               .when(F.col(lm).isNotNull(), F.lit("left_only"))
               .otherwise(F.lit("right_only")))
     return joined.withColumn(tag, label).drop(lm, rm)
-
-
-def semi_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct key tuples of a table (NULLs kept as a value)."""
-    return df.select(*keys).distinct()

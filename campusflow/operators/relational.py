@@ -1,4 +1,4 @@
-"""Projections, renames, filters and row tagging."""
+"""Filters, row tags and value maps."""
 
 from __future__ import annotations
 
@@ -7,26 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.scalars import col, is_blank
-
-
-def project(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Pick and order columns."""
-    return df.select([F.col(c) for c in cols])
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def with_constant(df: DataFrame, name: str, value, dtype: str | None = None) -> DataFrame:
-    lit = F.lit(value)
-    return df.withColumn(name, lit.cast(dtype) if dtype else lit)
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals ``value`` exactly (NULL never matches)."""
-    return df.where(F.col(column) == F.lit(value))
+from campusflow.functions.scalars import is_blank
 
 
 def drop_blank(df: DataFrame, column: str) -> DataFrame:
@@ -34,15 +15,6 @@ def drop_blank(df: DataFrame, column: str) -> DataFrame:
     return df.where(~is_blank(column))
 
 
-def filter_null(df: DataFrame, column: str, is_null: bool) -> DataFrame:
-    return df.where(F.col(column).isNull() if is_null else F.col(column).isNotNull())
-
-
-def created_after(df: DataFrame, column: str, cutoff) -> DataFrame:
-    """Rows created strictly after ``cutoff``; NULL is left out."""
-    return df.where(F.col(column) > F.lit(cutoff))
-
-
 def flag_targets(df: DataFrame, column: str, values: Iterable[str], flag: str = "flag_target",
                  keep_only: bool = True) -> DataFrame:
     """Flag rows whose value is one of ``values`` (exact text) and optionally
@@ -76,12 +48,3 @@ def remap_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> Data
     if expr is None:
         return df
     return df.withColumn(column, expr.otherwise(c))
-
-
-def preview(df: DataFrame, n: int, order: Iterable[str]) -> DataFrame:
-    """First ``n`` rows in a stated order."""
-    return df.orderBy(*[col(o) for o in order]).limit(n)
-
-
-def order_by_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -1,4 +1,4 @@
-"""Stacking and de-duplication."""
+"""Stacking of tables."""
 
 from __future__ import annotations
 
@@ -11,13 +11,3 @@ from pyspark.sql import DataFrame
 def union_sources(dfs: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove rows equal in every column (NULL equals NULL), keeping one."""
-    return df.distinct()
-
-
-def union_drifting(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables whose columns may differ, filling gaps with NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

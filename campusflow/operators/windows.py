@@ -51,9 +51,3 @@ def keep_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
                                 F.first(F.struct(*others)).alias("__row"))
     return agg.where(F.col("__n") == 1).select(*keys, "__row.*").select(df.columns)
-
-
-def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by two or more rows, with the row count."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-              .where(F.col("row_count") >= 2))

@@ -21,12 +21,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.scalars import dated_label
 from campusflow.operators.joins import flag_matches
 from campusflow.plans import analytics as A
 from campusflow.plans import reconciliation as R
 from campusflow.session import scratch_path, shared_dir
 from campusflow.sinks.files import checkpoint_table, exists, read_stored, snapshot_path, \
-    write_report, write_snapshot
+    write_dated_copies, write_report, write_snapshot
 from campusflow.sources import remote
 from campusflow.sources.schemas import ANALYTICS_SOURCES, REGISTRY
 from campusflow.sources.tables import read_tables
@@ -157,23 +158,23 @@ def remote_delete_apply(spark: SparkSession, source_dir: str,
 def dated_snapshots(spark: SparkSession, source_dir: str, run_date=None,
                     root: str | None = None) -> DataFrame:
     """Dated audit copies of imports, deletes, activations and the remote
-    snapshot. A rerun on the same date replaces that date's copies."""
+    snapshot. A rerun on the same date replaces that date's copies together;
+    one that stops leaves the old copies as they were."""
     run_date = _as_date(run_date)
     root = (root or f"{shared_dir(spark)}/dated_snapshots").rstrip("/")
-    snap = checkpoint_table(R.snapshot_of(spark, source_dir),
-                            f"{root}/_work/{run_date.isoformat()}/snapshot")
     conformed = R.graduates_conformed(spark, source_dir)
     registry = R.registry_table(spark, source_dir)
-    new_rows = R.new_registration_rows(conformed, registry)
-    copies = [
-        (IMPORT_FILE, R.remote_import_rows(new_rows, snap)),
-        (DELETE_FILE, R.remote_delete_rows(conformed, snap)),
-        (RELEASE_FILE, R.activation_pairs(registry, snap)),
-        (ARCHIVE_FILE, snap),
-    ]
-    written = [(f"{prefix}_{run_date.isoformat()}", write_snapshot(df, root, prefix, run_date))
-               for prefix, df in copies]
-    rows = [(label, run_date, spark.read.parquet(path).count()) for label, path in written]
+
+    def snap(folder: str) -> DataFrame:
+        return read_stored(spark, f"{folder}/{dated_label(ARCHIVE_FILE, run_date)}")
+
+    written = write_dated_copies(spark, {
+        ARCHIVE_FILE: lambda _: R.snapshot_of(spark, source_dir),
+        IMPORT_FILE: lambda f: R.remote_import_rows(R.new_registration_rows(conformed, registry), snap(f)),
+        DELETE_FILE: lambda f: R.remote_delete_rows(conformed, snap(f)),
+        RELEASE_FILE: lambda f: R.activation_pairs(registry, snap(f)),
+    }, root, run_date)
+    rows = [(label, run_date, spark.read.parquet(path).count()) for label, path in written.items()]
     return spark.createDataFrame(rows, "label string, run_date date, row_count bigint")
 
 
@@ -229,7 +230,7 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
     run_date = _as_date(run_date)
     state = (state_dir or scratch_path(spark, "graduation-sync")).rstrip("/")
     files = f"{state}/files"
-    last = _last_published(spark, state)
+    last = last_published(spark, state)
     run = _open_attempt(spark, f"{state}/runs/{run_id or run_date.isoformat()}", last)
 
     def done(step):
@@ -322,12 +323,12 @@ def graduation_sync_run(spark: SparkSession, source_dir: str, run_date=None,
 
 def sync_targets(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
     """The registry and the remote table as the last published run left them."""
-    run = _last_published(spark, state_dir.rstrip("/"))["run"]
+    run = last_published(spark, state_dir.rstrip("/"))["run"]
     return (read_stored(spark, f"{run}/registry_activated"),
             read_stored(spark, f"{run}/remote_after_delete"))
 
 
-def _last_published(spark: SparkSession, state: str) -> Row | None:
+def last_published(spark: SparkSession, state: str) -> Row | None:
     """``version``, ``run`` folder and ``fetched_to`` of the last published run."""
     path = f"{state}/published"
     if not exists(spark, path):

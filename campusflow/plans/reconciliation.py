@@ -151,13 +151,6 @@ def count_activation_pairs(registry: DataFrame, snap: DataFrame) -> DataFrame:
                        .cast("bigint").alias("row_count"))
 
 
-def registry_rows_to_activate(registry: DataFrame, snap: DataFrame) -> DataFrame:
-    """Registry rows with at least one activation pair (a semi join: a row
-    matched many times is returned once)."""
-    flagged = flag_matches(registry, _dated(snap), "tax_id", flag="__matched")
-    return flagged.where("__matched").drop("__matched")
-
-
 def remote_matches(registry: DataFrame, snap: DataFrame) -> DataFrame:
     """Registry rows paired with remote records of the same tax id; repeats multiply."""
     rec = snap.select(F.col("tax_id").alias("r_tax_id"), "record_id", "remote_key",
@@ -226,11 +219,6 @@ def _extracts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     return [read_table(spark, source_dir, name) for name in GRADUATE_EXTRACTS]
 
 
-def stacked_graduates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three graduate extracts stacked by column name, repeats kept."""
-    return union_sources([e.select(*GRADUATE_COLUMNS) for e in _extracts(spark, source_dir)])
-
-
 def graduates_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible graduates stacked, whole-row repeats removed, course names conformed."""
     return conform_graduates(_extracts(spark, source_dir))

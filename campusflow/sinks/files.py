@@ -8,8 +8,11 @@ a write, and a task lost with its executor is simply re-run.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from campusflow.functions.scalars import dated_label
@@ -76,3 +79,28 @@ def write_snapshot(df: DataFrame, root: str, prefix: str, run_date) -> str:
     path = snapshot_path(root, prefix, run_date)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_dated_copies(spark: SparkSession, copies: dict[str, Callable[[str], DataFrame]], root: str, run_date) -> dict[str, str]:
+    """Write all audit copies of a date and then let them replace its earlier
+    ones together. ``copies`` makes the rows for each prefix, given the folder
+    where the copies before it lie. Until the last is written, readers keep the
+    old ones. Returns the path of each copy by its label."""
+    root, day = root.rstrip("/"), dated_label("", run_date)[1:]
+    folder = f"{root}/run_date={day}/{uuid.uuid4().hex[:12]}"
+    written = {}
+    for prefix, rows in copies.items():
+        label = dated_label(prefix, run_date)
+        written[label] = f"{folder}/{label}"
+        rows(folder).write.parquet(written[label])
+    version = 1 + (read_stored(spark, f"{root}/current").count() if exists(spark, f"{root}/current") else 0)
+    spark.createDataFrame([(version, day, folder)], "version int, run_date string, folder string") \
+         .coalesce(1).write.mode("append").parquet(f"{root}/current")
+    return written
+
+
+def read_dated_copy(spark: SparkSession, root: str, prefix: str, run_date) -> DataFrame:
+    """The current audit copy of a date."""
+    label = dated_label(prefix, run_date)
+    versions = read_stored(spark, f"{root.rstrip('/')}/current").where(F.col("run_date") == label[-10:])
+    return read_stored(spark, f"{versions.orderBy(F.desc('version')).first()['folder']}/{label}")

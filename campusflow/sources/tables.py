@@ -107,10 +107,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
 
 def read_tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, source_dir, name) for name in names}
-
-
-def scan_parquet(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet object or folder (local, HDFS or s3a:// URI); with a
-    declared schema nothing is inferred."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(uri)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from campusflow.plans import analytics, jobs, reconciliation
 from campusflow.plans import reconciliation_sql as RS
+from campusflow.sinks.files import read_dated_copy, write_dated_copies
 from tests.conftest import duck, rows_equal, scale_dir
 
 
@@ -47,8 +48,24 @@ def test_dated_snapshots_match_the_change_sets_and_rerun_replaces(spark, tmp_pat
     assert {r.label: r.row_count for r in again} == expected
     other = jobs.dated_snapshots(spark, folder, "2020-08-01", root=root).collect()
     assert len(other) == 4
-    assert spark.read.parquet(f"{root}/run_date=2020-07-31/base_colacao_2020-07-31").count() \
-        == expected["base_colacao_2020-07-31"]
+    kept = read_dated_copy(spark, root, "base_colacao", "2020-07-31")
+    assert kept.count() == expected["base_colacao_2020-07-31"]
+
+
+def test_a_stopped_rerun_leaves_the_old_copies(spark, tmp_path):
+    def rows(n):
+        return lambda _: spark.range(n)
+
+    def stop(_):
+        raise RuntimeError("stopped")
+    root = str(tmp_path)
+    write_dated_copies(spark, {"a": rows(1), "b": rows(2)}, root, "2020-07-31")
+    with pytest.raises(RuntimeError, match="stopped"):
+        write_dated_copies(spark, {"a": rows(5), "b": stop}, root, "2020-07-31")
+    assert [read_dated_copy(spark, root, p, "2020-07-31").count() for p in "ab"] == [1, 2]
+    write_dated_copies(spark, {"a": rows(0), "b": rows(3)}, root, "2020-07-31")
+    write_dated_copies(spark, {"a": rows(9), "b": rows(9)}, root, "2020-08-01")
+    assert [read_dated_copy(spark, root, p, "2020-07-31").count() for p in "ab"] == [0, 3]
 
 
 @pytest.mark.parametrize("name", ["enrolment_profile", "unit_scorecard", "billing_rank_average",
