@@ -367,9 +367,8 @@ def graduate_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def sync_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sizes of every change set, computed without touching any target.
 
-    All seven counts are aggregates of one plan; shared inputs (the
-    conformed graduates, the snapshot) are computed once through exchange
-    reuse. The activation count is taken per tax id, so no pair is built.
+    All seven counts are aggregates of one plan. The activation count is taken
+    per tax id, so no pair is built.
     """
     extracts = _extracts(spark, source_dir)
     registry = registry_table(spark, source_dir)
