@@ -152,12 +152,13 @@ class _MarkedRecords:
         pass
 
 
-def graduation_sync_delivery(spark: SparkSession, source_dir: str, run_date=None, state_dir: str | None = None) -> DataFrame:
+def graduation_sync_delivery(spark: SparkSession, source_dir: str, run_date=None, state_dir: str | None = None,
+                             parts: int = 16) -> DataFrame:
     """Deliver to stored copies of the registry and the remote table under
-    ``state_dir``; ``deliver`` takes the systems themselves."""
+    ``state_dir``, each in ``parts`` parts; ``deliver`` takes the systems themselves."""
     state = (state_dir or scratch_path(spark, "graduation-delivery")).rstrip("/")
-    registry = KeyedTable(spark, f"{state}/registry", "tax_id").create(R.registry_table(spark, source_dir))
-    records = KeyedTable(spark, f"{state}/remote", "record_id").create(remote.snapshot(R.remote_pages_table(spark, source_dir)))
+    registry = KeyedTable(spark, f"{state}/registry", "tax_id", parts).create(R.registry_table(spark, source_dir))
+    records = KeyedTable(spark, f"{state}/remote", "record_id", parts).create(remote.snapshot(R.remote_pages_table(spark, source_dir)))
     day = _as_date(run_date)
     sent = deliver(spark, source_dir, StoredRegistry(registry), _MarkedRecords, f"{state}/runs", day, records.read())
     accepted = read_stored(spark, f"{state}/runs/{day.isoformat()}/sent/accepted")

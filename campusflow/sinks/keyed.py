@@ -18,7 +18,7 @@ from campusflow.sinks.files import exists
 
 #: Files that the rows of one part are spread over, so that a frequent key
 #: (a blank tax id) is written by several tasks.
-PART_FILES = 8
+PART_FILES = 4
 
 
 class KeyedTable:
@@ -30,7 +30,7 @@ class KeyedTable:
     applied again, so a caller that stopped can repeat it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, parts: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, parts: int):
         self.spark, self.path, self.key, self.parts = spark, path.rstrip("/"), key, parts
 
     def exists(self) -> bool:

@@ -86,7 +86,7 @@ def test_no_change_is_sent_twice_wherever_a_run_stops(spark, tmp_path):
 def test_delivery_changes_the_stored_targets(spark, tmp_path):
     folder, state = scale_dir("sf0.001"), str(tmp_path)
     sent = delivery.graduation_sync_delivery(spark, folder, "2020-07-31", state).cache()
-    registry, records = KeyedTable(spark, f"{state}/registry", "tax_id").read(), KeyedTable(spark, f"{state}/remote", "record_id").read()
+    registry, records = KeyedTable(spark, f"{state}/registry", "tax_id", 16).read(), KeyedTable(spark, f"{state}/remote", "record_id", 16).read()
     count = {r.action: r["count"] for r in sent.groupBy("action").count().collect()}
     assert registry.count() == R.registry_table(spark, folder).count() + count.get("insert", 0)
     assert records.count() == R.snapshot_of(spark, folder).count() - count.get("delete", 0)
