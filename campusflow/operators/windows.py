@@ -51,3 +51,25 @@ def keep_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
                                 F.first(F.struct(*others)).alias("__row"))
     return agg.where(F.col("__n") == 1).select(*keys, "__row.*").select(df.columns)
+
+
+def number_by_digest(df: DataFrame, keys: Sequence[str], digest: str, ties: Sequence[str] = (),
+                     name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1, in order of a hexadecimal digest
+    and then of ``ties``. NULL keys form a group.
+
+    Digests spread evenly, so their first four digits split a group of any
+    size into up to 65,536 parts. Each part is numbered on its own and
+    continues where the parts before it end. ``df`` is read twice.
+    """
+    part = F.substring(digest, 1, 4)
+    sizes = df.groupBy(*keys, part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("__part").alias("__of"),
+                           F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__before"))
+    within = Window.partitionBy(*keys, "__part").orderBy(digest, *ties)
+    numbered = df.withColumn("__part", part).withColumn("__row", F.row_number().over(within))
+    same = F.col("__part") == F.col("__of")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"__{k}"))
+    return numbered.join(offsets, same).select(*df.columns, (F.col("__before") + F.col("__row")).alias(name))

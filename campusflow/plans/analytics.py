@@ -366,7 +366,7 @@ def calls_per_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
                                 calls_per_contact(spark, source_dir))
 
 
-def _report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None,
+def write_and_return(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None,
             order_by: list[str] | None = None) -> DataFrame:
     """Write a report over the previous one and return it.
 
@@ -385,14 +385,14 @@ def unit_scorecard(spark: SparkSession, source_dir: str,
                    output_dir: str | None = None) -> DataFrame:
     """Twenty measures per campus, written in ascending campus order over
     the previous report."""
-    return _report(spark, score_units(enrolment_profile(spark, source_dir)), "unit_scorecard",
+    return write_and_return(spark, score_units(enrolment_profile(spark, source_dir)), "unit_scorecard",
                    output_dir, order_by=["unit_name"])
 
 
 def pilot_students(spark: SparkSession, source_dir: str,
                    output_dir: str | None = None) -> DataFrame:
     """Pilot-campus enrolments with their advisor, written as a report."""
-    return _report(spark, select_pilot_students(enrolment_profile(spark, source_dir)),
+    return write_and_return(spark, select_pilot_students(enrolment_profile(spark, source_dir)),
                    "pilot_students", output_dir)
 
 
@@ -401,7 +401,7 @@ def advisor_portfolios(spark: SparkSession, source_dir: str,
     """Campus measures per pilot campus and advisor (the pilot students are
     written too), written in (unit_name, advisor) order."""
     pilots = pilot_students(spark, source_dir, output_dir)
-    return _report(spark, advisor_measures(pilots), "advisor_portfolios", output_dir,
+    return write_and_return(spark, advisor_measures(pilots), "advisor_portfolios", output_dir,
                    order_by=["unit_name", "advisor"])
 
 
@@ -420,7 +420,7 @@ def graduated_students_export(spark: SparkSession, source_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Profile rows past their course length, written over the previous
     export."""
-    return _report(spark, graduated_rows(enrolment_profile(spark, source_dir)),
+    return write_and_return(spark, graduated_rows(enrolment_profile(spark, source_dir)),
                    "graduated_students_export", output_dir)
 
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 import pytest
 
 from campusflow.plans import analytics, analytics_sql, arrears, arrears_sql, audits, audits_sql, \
-    contact_centre, contact_centre_sql, delivery, delivery_sql, jobs, jobs_sql, reconciliation, \
-    reconciliation_sql, remote_history, remote_history_sql
+    contact_centre, contact_centre_sql, delivery, delivery_sql, jobs, jobs_sql, pilot_control, \
+    pilot_control_sql, reconciliation, reconciliation_sql, remote_history, remote_history_sql
 from tests.conftest import duck, rows_equal, scale_dir
 
 CASES = []
 for sql_module, plan_module in ((analytics_sql, analytics), (audits_sql, audits),
                                 (reconciliation_sql, reconciliation), (jobs_sql, jobs),
                                 (remote_history_sql, remote_history), (delivery_sql, delivery),
-                                (contact_centre_sql, contact_centre), (arrears_sql, arrears)):
+                                (contact_centre_sql, contact_centre), (arrears_sql, arrears),
+                                (pilot_control_sql, pilot_control)):
     for const in dir(sql_module):
         if const.endswith("_SQL") and not const.startswith("_"):
             name = const[:-4].lower()
