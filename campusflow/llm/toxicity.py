@@ -1,10 +1,11 @@
 """Toxicity by a weighted grammar of finite-state patterns.
 
 Terms of insult are learned from labelled texts as word beginnings with a
-weight; threats come from a short list. Small transducers read each clause
-that holds such a term and track negation and reported speech. Their product,
-and whether someone is addressed, tell in which context every term stands,
-and a text is as toxic as its worst clause.
+weight; threats are forms of a few verbs. Five small transducers read each
+clause that holds such a term: insult, threat, target, negation and reported
+speech. Their product tells who is insulted, whether the speaker threatens
+someone, and whether that is denied or quoted. A text is as toxic as its worst
+clause.
 """
 
 from __future__ import annotations
@@ -29,25 +30,38 @@ SAMPLE = 20_000
 STEMS = (4, 5, 6)
 #: Taken off a term's log-odds, which are best on the texts that chose it.
 CAUTION = 1.0
-#: The size of the model: the strongest terms, at most so many.
-MOST_TERMS = 5000
 
-#: Words that change what a term means, in English, German, French and Spanish.
-NEGATIONS = "not never no isn't aren't don't nicht kein keine nie pas jamais aucun nunca ningún ninguna".split()
+#: Words that give a clause its sense, in English, German, French and Spanish.
+NEGATIONS = "not never no isn't aren't don't won't nicht kein keine nie pas jamais aucun nunca ningún ninguna".split()
 REPORTS = "said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
-TARGETS = "you your you're he she they him her them du dich ihr euch er sie tu te toi vous il elle tú usted ustedes él ella".split()
-THREATS = "kill hurt shoot stab burn beat töten umbringen schlagen erschießen tuer frapper brûler matar golpear quemar".split()
+#: The speaker, also where only the verb's form tells.
+SPEAKERS = "i i'll i'm i'd we we'll we're ich wir werde je nous vais yo nosotros voy vamos".split()
+#: People spoken to or about, by forms that may be the subject, and by those that are not.
+TARGETS = "you your you're you'll he she they du ihr er sie tu il elle tú usted ustedes él ella".split()
+OBJECTS = "him her them dich dir euch ihn ihnen te toi vous lui leur os".split()
+SELVES = "yourself yourselves".split()
+#: Verbs of harm: their stems, and the endings that each language gives them.
+HARM = (("kill hurt shoot stab burn beat", " s ed ing"),
+        ("töt schlag erschieß verbrenn umbring", "e en est et st t"),
+        ("tu frapp brûl", "er erai erons ons"),
+        ("mat golpe quem", "ar aré aremos amos"))
+THREATS = {stem + ending for stems, endings in HARM for stem in stems.split() for ending in endings.split(" ")}
 
 CLAUSE_ENDS = ".!?;\n"
 _CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
+CLASSES = {word: name for name, words in (("threat", THREATS), ("self", SELVES), ("object", OBJECTS), ("target", TARGETS), ("speaker", SPEAKERS),
+                                          ("report", REPORTS), ("negation", NEGATIONS)) for word in words}
+PEOPLE = ("target", "object", "self")
+
+
 @dataclass(frozen=True)
 class Transducer:
     """Reads word classes. ``arcs[state, class]`` is the next state; where
-    there is none, ``rest[state]`` is. ``reads`` names what a term in that
-    state is marked with."""
+    there is none, ``rest[state]`` is. ``reads`` tells in which states what it
+    looks for holds."""
 
     arcs: Mapping[tuple[int, str], int]
     rest: tuple[int, ...]
@@ -57,22 +71,28 @@ class Transducer:
 #: A negation holds for the three words after it, reported speech to the end of the clause.
 NEGATION = Transducer({(s, "negation"): 3 for s in range(4)}, (0, 0, 1, 2), (False, True, True, True))
 REPORT = Transducer({(0, "report"): 1}, (0, 1), (False, True))
+#: An insult (2) and a person (1), in either order: someone is insulted (3).
+INSULT = Transducer({(0, "insult"): 2, (1, "insult"): 3, **{(0, c): 1 for c in PEOPLE}, **{(2, c): 3 for c in PEOPLE}}, (0, 1, 2, 3), (False, False, False, True))
+#: The speaker (1) does harm (3), unless another subject comes between them:
+#: "I know you kill". Harm without the speaker (2) is a threat if told to do to oneself.
+THREAT = Transducer({(0, "speaker"): 1, (1, "target"): 0, (0, "threat"): 2, (1, "threat"): 3, (2, "speaker"): 1, (2, "self"): 3}, (0, 1, 2, 3), (False, False, False, True))
+#: Harm (1) is done to someone (2), who is named after it or by an object's form.
+TARGET = Transducer({(0, "threat"): 1, (1, "target"): 2, **{(s, c): 2 for s in (0, 1) for c in ("object", "self")}}, (0, 1, 2), (False, False, True))
 
 
 def compose(*machines: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[int, ...]]:
     """The product of machines that read the same words, as one arc table."""
-    classes = ("negation", "report", "target", "other")
+    classes = {c for m in machines for _, c in m.arcs} | {"other"}
     return {(states, c): tuple(m.arcs.get((s, c), m.rest[s]) for m, s in zip(machines, states))
             for states in product(*(range(len(m.rest)) for m in machines)) for c in classes}
 
 
-MACHINES = (NEGATION, REPORT)
+MACHINES = (NEGATION, REPORT, INSULT, THREAT, TARGET)
 GRAMMAR = compose(*MACHINES)
-CLASSES = {w: c for c, words in (("target", TARGETS), ("report", REPORTS), ("negation", NEGATIONS)) for w in words}
 
 
 #: Chance that a text is toxic whose only term stands in such a context
-#: (kind, negated, reported, someone addressed), before labels are seen, and
+#: (kind, negated, reported, aimed at someone), before labels are seen, and
 #: how many labelled texts that opinion is worth.
 PRIOR = {(kind, negated, reported, aimed): (0.9 if kind == "insult" else 0.3 + 0.4 * aimed) * (0.3 if negated else 1) * (0.5 if reported else 1)
          for kind, negated, reported, aimed in product(("insult", "threat"), *[(False, True)] * 3)}
@@ -115,18 +135,19 @@ class ToxicityModel:
                 yield from self.read_clause(text[begin:read])
 
     def read_clause(self, clause: str) -> Iterator[tuple[Context, float]]:
-        """Run the grammar over a clause. Negation and report count if they
-        come before the term, an address anywhere in the clause."""
-        words = _WORD.findall(clause)
-        aimed = any(CLASSES.get(word) == "target" for word in words)
-        states = (0,) * len(MACHINES)
-        for word in words:
-            weight = next((self.terms[word[:n]] for n in reversed(STEMS) if word[:n] in self.terms), -math.inf)
-            kind = "insult" if weight > -math.inf else "threat" if word in THREATS else None
-            if kind:
-                negated, reported = (machine.reads[state] for machine, state in zip(MACHINES, states))
-                yield (kind, negated, reported, aimed), weight if kind == "insult" else math.inf
-            states = GRAMMAR[states, CLASSES.get(word, "other")]
+        """Run the grammar over a clause. Negation and report count where they
+        stand before a term, who insults or threatens whom by the whole clause."""
+        terms, states = [], (0,) * len(MACHINES)
+        for word in _WORD.findall(clause):
+            weight = next((self.terms[word[:n]] for n in reversed(STEMS) if word[:n] in self.terms), None)
+            name = CLASSES.get(word, "other") if weight is None else "insult"
+            if name in ("insult", "threat"):
+                terms.append((name, math.inf if weight is None else weight, states))
+            states = GRAMMAR[states, name]
+        _, _, insulted, threatens, someone = (machine.reads[state] for machine, state in zip(MACHINES, states))
+        for name, weight, (negation, report, *_) in terms:
+            aimed = insulted if name == "insult" else threatens and someone
+            yield (name, NEGATION.reads[negation], REPORT.reads[report], aimed), weight
 
     def score(self, text: str) -> float:
         """A term weighs as much as the weaker of itself and its context, a
@@ -170,8 +191,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
 
     likelier = F.col("yes") * (1 - share) > F.col("no") * share
     strong = counts.where(likelier & (gain(F.col("yes"), F.col("no")) > math.log(tried) + 2))
-    strong = strong.orderBy(gain(F.col("yes"), F.col("no")).desc(), "term").limit(MOST_TERMS).collect()
-    left = {r["term"]: [r["yes"], r["no"]] for r in strong}
+    left = {r["term"]: [r["yes"], r["no"]] for r in strong.collect()}  # bounded by the labelled texts
     terms = {}
     for term in sorted(left, key=len, reverse=True):  # a shorter one gets what no longer one explains
         own = left[term]

@@ -57,6 +57,19 @@ def test_context_of_a_term():
     assert model.score("You are stupid.") > 0.5 > model.score("He is not stupid") > model.score("")
 
 
+def test_who_threatens_whom():
+    """Clauses made up for the test."""
+    model = toxicity.ToxicityModel({}, {}, -3.0)
+
+    def aimed(text):
+        return [c[3] for c, _ in model.evidence(text)]
+    threats = ("I will kill you", "We'll burn them", "ich werde dich töten", "Je vais te frapper", "te voy a matar", "Kill yourself", "I'm killing him")
+    others = ("You will kill me", "He killed the lights", "I know you kill time", "They burn wood", "er wird töten", "I beat the eggs")
+    assert [aimed(text) for text in threats] == [[True]] * len(threats)
+    assert [aimed(text) for text in others] == [[False]] * len(others)
+    assert [c[:3] for c, _ in model.evidence("I won't hurt you. He said I will hurt you")] == [("threat", True, False), ("threat", False, True)]
+
+
 def test_toxicity_without_labels(docs):
     model = toxicity.fit(docs([]).selectExpr("text", "1 AS toxic"))
     assert all(0 <= r.s < 0.5 for r in docs([(1, None), (2, ""), (3, "fine")]).select(model.column("text").alias("s")).collect())
