@@ -24,11 +24,10 @@ from campusflow.llm.words import chunks, word_spans
 WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of the documents, and how often one may come.
 SCALE, MOST_USES = 1.5, 2
-#: Words of a block; more if a corpus would have over MOST_BLOCKS blocks.
-BLOCK_WORDS, MOST_BLOCKS = 64, 1 << 28
-SHARD_BLOCKS = 16_384
-#: Parts that a source's documents are dealt into to number their words.
-PARTS = 1024
+#: Words of a block, and blocks of a shard.
+BLOCK_WORDS, SHARD_BLOCKS = 64, 16_384
+#: Words of the parts, on average, that documents are dealt into to number their words.
+PART_WORDS = 1 << 20
 
 
 def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, scale: float = SCALE, most_uses: int = MOST_USES) -> dict[str | None, float]:
@@ -49,6 +48,16 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, sc
     return out
 
 
+def draw_count(draw: np.random.Generator, own: int, rest: int, taken: int) -> int:
+    """How many of ``own`` things are among ``taken`` drawn from them and
+    ``rest`` others. From a billion things on, where NumPy's draw without
+    replacement ends, a binomial draw within the same bounds takes its place;
+    it varies somewhat more."""
+    if max(own, rest) < 10**9:
+        return int(draw.hypergeometric(own, rest, taken))
+    return min(max(int(draw.binomial(own, taken / (own + rest))), taken - rest), own, taken)
+
+
 def shard_counts(quotas: np.ndarray, shards: int, shard: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """How many blocks of each source lie before a shard, and in it.
 
@@ -64,7 +73,7 @@ def shard_counts(quotas: np.ndarray, shards: int, shard: int, seed: int = 0) ->
         take, left, rest = np.zeros_like(here), int(here.sum()) * (middle - low) // (high - low), int(here.sum())
         for k, own in enumerate(here.tolist()):
             rest -= own
-            take[k] = draw.hypergeometric(own, rest, left) if left and own else 0
+            take[k] = draw_count(draw, own, rest, left) if left and own else 0
             left -= take[k]
         if shard < middle:
             here, high = take, middle
@@ -113,24 +122,24 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     rows = stored(counted.mapInArrow(_count_words, f"id {id_type}, source string, size long, row long"), "sizes")
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goals, names = targets(sizes), sorted(sizes, key=lambda s: (s is None, s))
-    words = max(BLOCK_WORDS, -(-sum(sizes.values()) // MOST_BLOCKS))
-    blocks = np.array([-(-sizes[s] // words) for s in names], dtype=np.int64)
+    blocks = np.array([-(-sizes[s] // BLOCK_WORDS) for s in names], dtype=np.int64)
     # A source's last block is short, so a whole pass gives its size, not its blocks' room.
     quotas = np.array([round(goals[s] * b / max(1, sizes[s])) for s, b in zip(names, blocks)], dtype=np.int64)
     listed = spark.createDataFrame([(s, k, sizes[s], goals[s]) for k, s in enumerate(names)], "name string, number int, source_size long, target double")
     rows = rows.join(listed, F.col("source").eqNullSafe(F.col("name")))
 
-    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(PARTS))
+    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 + sum(sizes.values()) // PART_WORDS))
     placed = rows.where("size > 0").select("row", "id", "number", "size", part.alias("part"))
     parts = placed.groupBy("number", "part").agg(F.sum("size").alias("all"))
     parts = parts.withColumn("before", F.sum("all").over(Window.partitionBy("number").orderBy("part")) - F.col("all")).drop("all")
     running = Window.partitionBy("number", "part").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("end", F.sum("size").over(running)).join(parts, ["number", "part"]).withColumn("begin", F.col("before") + F.col("end") - F.col("size"))
-    cut = placed.select("row", "number", "begin", "size", F.explode(F.sequence(F.floor(F.col("begin") / words), F.floor((F.col("begin") + F.col("size") - 1) / words))).alias("block"))
-    first = F.greatest(F.col("block") * words - F.col("begin"), F.lit(0))
-    cut = cut.select("row", "number", "block", first.alias("first"), (F.least((F.col("block") + 1) * words - F.col("begin"), F.col("size")) - first).alias("words"))
+    cut = placed.select("row", "number", "begin", "size", F.explode(F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("begin") + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
+    first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("begin"), F.lit(0))
+    cut = cut.select("row", "number", "block", first.alias("first"), (F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("begin"), F.col("size")) - first).alias("words"))
     uses = draw_blocks(spark, blocks, quotas, seed).groupBy(F.col("source").alias("number"), "block").agg(F.count("*").alias("uses"))
-    return rows.select("id", "size", "source_size", "target", "row"), cut.join(uses, ["number", "block"]).select("row", "first", "words", "uses")
+    # Both tables grow with the corpus, so neither may be broadcast.
+    return rows.select("id", "size", "source_size", "target", "row"), cut.join(uses.hint("merge"), ["number", "block"]).select("row", "first", "words", "uses")
 
 
 def _taken(text: str, parts: list[dict]) -> list[str]:

@@ -65,6 +65,15 @@ def test_shards_share_out_the_quotas():
     assert all((before == sum((h for _, h in drawn[:k]), np.zeros(4, int))).all() for k, (before, _) in enumerate(drawn))
 
 
+def test_shards_of_a_very_large_mix_meet_the_quotas():
+    quotas = np.array([6 * 10**12, 0, 3, 2 * 10**12, 10**9])
+    shards = int(quotas.sum()) // 16_384
+    before, here = shard_counts(quotas, shards, 0)
+    assert not before.any() and here.sum() == 16_384 and abs(here[0] - 12_286) < 600
+    before, here = shard_counts(quotas, shards, shards - 1)
+    assert (before + here == quotas).all() and (here >= 0).all()
+
+
 def test_mix_meets_its_targets(spark, docs, scratch):
     draw = random.Random(1)
     rows = [(k, " ".join(f"w{k}_{n}" for n in range(draw.randint(0, 400))), "en", draw.choice(["a", "a", "b", None])) for k in range(120)] + [(500, None, None, "a")]
