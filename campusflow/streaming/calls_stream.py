@@ -1,23 +1,27 @@
 """Call counts kept current while calls arrive as a stream.
 
 Calls land as Parquet files in a landing folder and are read with
-``readStream`` against the declared schema. A redelivered call (same
-call_id) is dropped by a stateful de-duplication whose state lives in the
-RocksDB state store, partitioned by call_id across the shuffle partitions,
-so copies are caught however far apart they arrive and late calls still
-count. The aggregate after it is also stateful and emits, per micro-batch,
-only the keys it changed (update mode).
-
-Each micro-batch's updates are written to ``updates/batch_id=N`` with an
-overwrite of exactly that folder, so a batch re-run after a failure
-replaces its own output instead of adding to it; progress and state are in
-the checkpoint folder. Together this gives exactly-once results across
-restarts. The current table is the latest update of each key.
+``readStream`` against the declared schema. Each micro-batch compares its
+calls with those of the batches before it, so redelivered calls (same
+call_id) are caught however far apart their copies arrive, and late calls
+still count. The calls that are new go to ``calls/batch_id=N``, and what
+they change in the counts to ``changes/batch_id=N``. The current table is the
+sum of the changes.
+
+The calls seen so far are a stored table and no state in executor memory,
+so their number is not limited by it, and a batch has no cost per state
+partition. A large batch is joined to them by a shuffle, a small one by a
+broadcast.
+
+Both folders of a batch are overwritten whole, so a batch re-run after a
+failure replaces its own output instead of adding to it; progress is in the
+checkpoint folder ``progress``. Together this gives exactly-once results
+across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,27 +40,43 @@ def read_call_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def distinct_calls(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop redelivered calls. Without a horizon the state keeps every call
-    id seen (exact for any delay); with one, copies arriving more than
-    ``horizon`` after the first are no longer caught, in exchange for
-    bounded state."""
+def distinct_calls(batch: DataFrame, seen: DataFrame | None = None,
+                   horizon: str | None = None) -> DataFrame:
+    """The calls of each contact that no earlier batch brought. Without a
+    horizon all calls seen are compared (exact for any delay); with one, copies
+    arriving more than ``horizon`` after the first may count again, in exchange
+    for reading only the calls since then."""
+    keys = ["contact_id", "call_id"]
+    valid = batch.where(F.col("contact_id").isNotNull() & (F.col("contact_id") != ""))
+    calls = valid.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at"))
+    if seen is None:
+        return calls
     if horizon:
-        return stream.withWatermark("ingested_at", horizon) \
-                     .dropDuplicatesWithinWatermark(["call_id"])
-    return stream.dropDuplicates(["call_id"])
+        earliest = batch.agg(F.min("ingested_at")).first()[0]
+        seen = seen.where(F.col("ingested_at") >= F.lit(earliest) - F.expr(f"INTERVAL '{horizon}'"))
+    again = seen.select(*keys).join(calls, keys, "left_semi")
+    return calls.join(again, keys, "left_anti")
 
 
 def contact_counts(calls: DataFrame) -> DataFrame:
-    valid = calls.where(F.col("contact_id").isNotNull() & (F.col("contact_id") != ""))
-    return valid.groupBy("contact_id").agg(F.count(F.lit(1)).cast("bigint").alias("call_count"))
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """One row per call, as it arrived first, whatever order its copies are
-    read in."""
-    first = F.min(F.struct("ingested_at", "started_at", "queue"))
-    return stream.groupBy("call_id").agg(first.alias("first")).select("call_id", "first.*")
+    return calls.groupBy("contact_id").agg(F.count("call_id").cast("bigint").alias("call_count"))
+
+
+def first_arrivals(batch: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """The calls that arrive for the first time, or by a copy earlier than those
+    of the batches before: one row per call, as it arrived first, whatever
+    order its copies are read in. ``was`` is the arrival that counted before."""
+    arrival = F.struct("ingested_at", "started_at", "queue")
+    arrivals = batch.select("call_id", arrival.alias("new"))
+    none = F.lit(None).cast(arrivals.schema["new"].dataType)
+    arrivals = arrivals.withColumn("old", none)
+    if seen is not None:
+        again = seen.join(batch.select("call_id"), "call_id", "left_semi") \
+                    .unionByName(seen.where(F.col("call_id").isNull()))
+        arrivals = arrivals.unionByName(again.select("call_id", none.alias("new"), arrival.alias("old")))
+    first = arrivals.groupBy("call_id").agg(F.min("new").alias("first"), F.min("old").alias("was"))
+    return first.where(F.col("was").isNull() | (F.col("first") < F.col("was"))) \
+                .select("call_id", "first.*", "was")
 
 
 def daily_counts(calls: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
@@ -69,17 +89,34 @@ def daily_counts(calls: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) ->
         F.count(F.when(late, F.lit(1))).cast("bigint").alias("late_count"))
 
 
-def run_updates(updates: DataFrame, state_dir: str, available_now: bool = True,
+def daily_changes(calls: DataFrame) -> DataFrame:
+    """What first arrivals add to the daily counts, less what their calls
+    counted for before."""
+    before = daily_counts(calls.where(F.col("was").isNotNull()).select("was.*"))
+    return daily_counts(calls).unionByName(before.select(
+        "day", "queue", *[(-F.col(c)).alias(c) for c in ("call_count", "late_count")]))
+
+
+def run_updates(stream: DataFrame, state_dir: str,
+                new_calls: Callable[[DataFrame, DataFrame | None], DataFrame],
+                changes: Callable[[DataFrame], DataFrame], available_now: bool = True,
                 query_name: str | None = None):
-    """Start the streaming query that writes each micro-batch's updated keys
-    to ``state_dir/updates/batch_id=N``. Returns the StreamingQuery."""
-    out = f"{state_dir.rstrip('/')}/updates"
+    """Start the streaming query that writes each micro-batch's new calls,
+    ``new_calls(batch, calls of earlier batches)``, and the ``changes`` that
+    they make to the counts. Returns the StreamingQuery."""
+    state = state_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
+        spark = batch.sparkSession
+        upto = _compacted_upto(spark, state)
+        if upto is not None and batch_id <= upto:
+            return  # written whole and folded before its run stopped
+        path = f"{state}/calls/batch_id={batch_id}"
+        new_calls(batch, _written(spark, state, "calls", batch_id)).write.mode("overwrite").parquet(path)
+        changes(spark.read.parquet(path)).write.mode("overwrite") \
+            .parquet(f"{state}/changes/batch_id={batch_id}")
+
+    writer = (stream.writeStream.option("checkpointLocation", f"{state}/progress")
               .foreachBatch(write_batch))
     if query_name:
         writer = writer.queryName(query_name)
@@ -89,54 +126,61 @@ def run_updates(updates: DataFrame, state_dir: str, available_now: bool = True,
 
 
 def _compacted_upto(spark: SparkSession, state: str) -> int | None:
-    """The latest batch folded into a compacted table, from the compaction
-    log (one small row per compaction)."""
-    log = f"{state}/compaction_log"
+    """The latest batch folded by a compaction, from the compaction log (one
+    small row per compaction)."""
+    log = f"{state}/folds/log"
     if not exists(spark, log):
         return None
     return spark.read.schema("upto bigint").parquet(log).agg(F.max("upto")).first()[0]
 
 
+def _written(spark: SparkSession, state: str, name: str, before: int | None = None) -> DataFrame | None:
+    """What the micro-batches wrote to the folder ``name``, those before a given
+    one if asked: the last fold, if any, and the batches after it."""
+    if not exists(spark, f"{state}/{name}"):
+        return None
+    rows = spark.read.parquet(f"{state}/{name}")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    upto = _compacted_upto(spark, state)
+    if upto is None:
+        return rows.drop("batch_id")
+    return rows.where(F.col("batch_id") > upto).drop("batch_id") \
+               .unionByName(spark.read.parquet(f"{state}/folds/{name}/upto={upto}"))
+
+
 def current_table(spark: SparkSession, state_dir: str, keys: Sequence[str],
                   values: Sequence[str], schema: str) -> DataFrame:
-    """Latest value of every key: the last compacted table, if any, merged
-    with the micro-batch updates written after it."""
-    state = state_dir.rstrip("/")
-    path = f"{state}/updates"
-    if not exists(spark, path):
+    """The counts of every key: the sum of all changes written."""
+    changes = _written(spark, state_dir.rstrip("/"), "changes")
+    if changes is None:
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(path)
-    upto = _compacted_upto(spark, state)
-    if upto is not None:
-        base = spark.read.parquet(f"{state}/compacted/upto={upto}") \
-                    .withColumn("batch_id", F.lit(upto).cast(updates.schema["batch_id"].dataType))
-        updates = base.unionByName(updates.where(F.col("batch_id") > upto))
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return changes.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
 def compact(spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str],
             schema: str) -> int | None:
-    """Fold every update written so far into one table, so later reads merge
-    only the batches after it. Nothing is deleted: the fold is a new folder,
+    """Fold everything written so far into one table of counts and one of
+    calls, so later reads and batches open only the files after it. Run it
+    between runs of the stream. Nothing is deleted: a fold is a new folder,
     used once its log row is written (an interrupted compaction is simply
     ignored). Returns the last batch folded."""
     state = state_dir.rstrip("/")
-    if not exists(spark, f"{state}/updates"):
+    if not exists(spark, f"{state}/changes"):
         return None
-    upto = spark.read.parquet(f"{state}/updates").agg(F.max("batch_id")).first()[0]
+    upto = spark.read.parquet(f"{state}/changes").agg(F.max("batch_id")).first()[0]
     if upto is None or upto == _compacted_upto(spark, state):
         return upto
-    folded = current_table(spark, state, keys, values, schema)
-    folded.write.mode("overwrite").parquet(f"{state}/compacted/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append") \
-         .parquet(f"{state}/compaction_log")
+    folds = {"changes": current_table(spark, state, keys, values, schema),
+             "calls": _written(spark, state, "calls", upto + 1)}
+    for name, rows in folds.items():
+        rows.write.mode("overwrite").parquet(f"{state}/folds/{name}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(f"{state}/folds/log")
     return upto
 
 
 CONTACT_SCHEMA = "contact_id string, call_count bigint"
-ARRIVAL_SCHEMA = "call_id bigint, ingested_at timestamp_ntz, started_at timestamp_ntz, queue string"
+DAILY_SCHEMA = "day date, queue string, call_count bigint, late_count bigint"
 
 
 def calls_per_contact_stream(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -144,9 +188,9 @@ def calls_per_contact_stream(spark: SparkSession, landing_dir: str, state_dir: s
                              horizon: str | None = None) -> DataFrame:
     """Process every call landed so far (resuming from saved progress) and
     return the current calls per contact."""
-    stream = distinct_calls(read_call_stream(spark, landing_dir, max_files_per_trigger),
-                            horizon)
-    run_updates(contact_counts(stream), state_dir).awaitTermination()
+    run_updates(read_call_stream(spark, landing_dir, max_files_per_trigger), state_dir,
+                lambda batch, seen: distinct_calls(batch, seen, horizon),
+                contact_counts).awaitTermination()
     return current_table(spark, state_dir, ["contact_id"], ["call_count"], CONTACT_SCHEMA)
 
 
@@ -154,10 +198,10 @@ def calls_daily_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every call landed so far and return the current calls per day
     and queue, with late calls counted apart. A redelivered call counts by its
-    earliest arrival, so the stream keeps the calls and the days are counted
-    from them."""
-    stream = read_call_stream(spark, landing_dir, max_files_per_trigger)
-    run_updates(first_arrivals(stream), state_dir).awaitTermination()
-    calls = current_table(spark, state_dir, ["call_id"], ["ingested_at", "started_at", "queue"],
-                          ARRIVAL_SCHEMA)
-    return daily_counts(calls)
+    earliest arrival: when an earlier copy comes later, the counts are
+    corrected."""
+    run_updates(read_call_stream(spark, landing_dir, max_files_per_trigger), state_dir,
+                first_arrivals, daily_changes).awaitTermination()
+    days = current_table(spark, state_dir, ["day", "queue"], ["call_count", "late_count"],
+                         DAILY_SCHEMA)
+    return days.where(F.col("call_count") + F.col("late_count") > 0)

@@ -54,6 +54,35 @@ def test_redelivered_call_counts_by_its_earliest_arrival(spark, tmp_path):
         assert [(r.call_count, r.late_count) for r in out.collect()] == [(40, 0)], name
 
 
+def test_calls_seen_are_stored_and_not_held_by_executors(spark, tmp_path):
+    _calls(spark, [(1, "111", 0, 1, "Q"), (2, "222", 0, 1, "Q")]).write.parquet(str(tmp_path / "landing"))
+    for name in ("calls_per_contact_stream", "calls_daily_stream"):
+        run = getattr(calls_stream, name)
+        assert run(spark, str(tmp_path / "landing"), str(tmp_path / name)).count()
+        assert not [p for p in (tmp_path / name).rglob("state") if any(p.iterdir())], name
+
+
+def test_batch_run_again_after_a_failure_counts_once(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), tmp_path / "contacts"
+    for k, folded in enumerate((False, False, True)):
+        _calls(spark, [(k, "111", 0, k, "Q"), (9, "111", 0, 1, "Q")]).write.mode("append").parquet(landing)
+        calls_stream.calls_per_contact_stream(spark, landing, str(state))
+        if folded:
+            calls_stream.compact(spark, str(state), ["contact_id"], ["call_count"], calls_stream.CONTACT_SCHEMA)
+        for commit in (state / "progress" / "commits").glob(f"*{k}*"):  # as if it had stopped just before
+            commit.unlink()
+        out = calls_stream.calls_per_contact_stream(spark, landing, str(state))
+        assert [tuple(r) for r in out.collect()] == [("111", k + 2)]
+
+
+def test_copies_within_the_horizon_count_once(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "contacts")
+    for hours in (1, 60, 61):
+        _calls(spark, [(1, "111", 0, hours, "Q"), (hours, "222", 0, hours, "Q")]).write.mode("append").parquet(landing)
+        out = calls_stream.calls_per_contact_stream(spark, landing, state, horizon="3 days")
+    assert {tuple(r) for r in out.collect()} == {("111", 1), ("222", 3)}
+
+
 def test_stream_over_real_calls_equals_batch(spark, tmp_path):
     calls = read_table(spark, scale_dir("sf0.001"), "calls")
     landing = str(tmp_path / "landing")
