@@ -62,6 +62,21 @@ def test_calls_seen_are_stored_and_not_held_by_executors(spark, tmp_path):
         assert not [p for p in (tmp_path / name).rglob("state") if any(p.iterdir())], name
 
 
+def test_earlier_copy_moves_a_call_to_its_day_and_queue(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "daily")
+    counts = (["day", "queue"], ["call_count", "late_count"], calls_stream.DAILY_SCHEMA)
+    for rows, want in (
+            ([(1, "111", 24, 90, "R"), (2, "111", 24, 25, "R")], {("2020-03-02", "R", 1, 1)}),
+            ([(1, "111", 0, 30, "Q")], {("2020-03-01", "Q", 1, 0), ("2020-03-02", "R", 1, 0)}),
+            ([(1, "111", 24, 40, "R"), (2, "111", 0, 24, "Q")], {("2020-03-01", "Q", 2, 0)})):
+        _calls(spark, rows).write.mode("append").parquet(landing)
+        out = calls_stream.calls_daily_stream(spark, landing, state)
+        assert {(str(r.day), *r[1:]) for r in out.collect()} == want
+        stored = calls_stream.current_table(spark, state, *counts).where("call_count + late_count > 0")
+        assert {(str(r.day), *r[1:]) for r in stored.collect()} == want
+        calls_stream.compact(spark, state, *counts)
+
+
 def test_batch_run_again_after_a_failure_counts_once(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), tmp_path / "contacts"
     for k, folded in enumerate((False, False, True)):
