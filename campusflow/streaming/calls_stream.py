@@ -1,29 +1,29 @@
 """Call counts kept current while calls arrive as a stream.
 
 Calls land as Parquet files in a landing folder and are read with
-``readStream`` against the declared schema. Each micro-batch compares its
-calls with those of the batches before it, so redelivered calls (same
-call_id) are caught however far apart their copies arrive, and late calls
-still count. The calls that are new go to ``calls/batch_id=N``, and what
-they change in the counts to ``changes/batch_id=N``. The current table is the
-sum of the changes.
-
-The calls seen so far are a stored table and no state in executor memory,
-so their number is not limited by it, and a batch has no cost per state
-partition. A large batch is joined to them by a shuffle, a small one by a
-broadcast.
-
-Both folders of a batch are overwritten whole, so a batch re-run after a
-failure replaces its own output instead of adding to it; progress is in the
-checkpoint folder ``progress``. Together this gives exactly-once results
-across restarts.
+``readStream`` against the declared schema. Each micro-batch stores its
+calls in ``calls/batch_id=N``. Once the stream has read what has landed, the
+calls of all new batches are compared together with those counted before, so
+redelivered calls (same call_id) are caught however far apart their copies
+arrive, and late calls still count. What the new calls change in the counts
+goes to ``changes``, and the current table is the sum of the changes.
+
+The work of a batch thus depends on its own calls only, however many came
+before it, and all calls are gone through once per run and not once per
+batch. They are a stored table and no state in executor memory, so their
+number is not limited by it.
+
+A batch re-run after a failure replaces its own calls, and changes hold only
+once the log ``counted`` names them; progress is in the checkpoint folder
+``progress``. Together this gives exactly-once results across restarts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.sinks.files import exists
@@ -42,7 +42,7 @@ def read_call_stream(spark: SparkSession, landing_dir: str,
 
 def distinct_calls(batch: DataFrame, seen: DataFrame | None = None,
                    horizon: str | None = None) -> DataFrame:
-    """The calls of each contact that no earlier batch brought. Without a
+    """The calls of each contact that are not among those seen. Without a
     horizon all calls seen are compared (exact for any delay); with one, copies
     arriving more than ``horizon`` after the first may count again, in exchange
     for reading only the calls since then."""
@@ -64,7 +64,7 @@ def contact_counts(calls: DataFrame) -> DataFrame:
 
 def first_arrivals(batch: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """The calls that arrive for the first time, or by a copy earlier than those
-    of the batches before: one row per call, as it arrived first, whatever
+    seen before: one row per call, as it arrived first, whatever
     order its copies are read in. ``was`` is the arrival that counted before."""
     arrival = F.struct("ingested_at", "started_at", "queue")
     arrivals = batch.select("call_id", arrival.alias("new"))
@@ -79,42 +79,48 @@ def first_arrivals(batch: DataFrame, seen: DataFrame | None = None) -> DataFrame
                 .select("call_id", "first.*", "was")
 
 
-def daily_counts(calls: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Calls per (day, queue), late ones (ingested more than the given hours
-    after they started) counted apart."""
+def daily_changes(calls: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """What first arrivals add to the calls per (day, queue), less what their
+    calls counted for before. Late ones (ingested more than the given hours
+    after they started) are counted apart."""
+    def arrival(row: str, times: int) -> Column:
+        return F.struct(*[F.col(row + c).alias(c) for c in ("ingested_at", "started_at", "queue")],
+                        F.lit(times).alias("times"))
+
+    now, before = arrival("", 1), arrival("was.", -1)
+    counted = calls.select(F.inline(F.when(F.col("was").isNull(), F.array(now))
+                                     .otherwise(F.array(now, before))))
     late = F.col("ingested_at") > F.col("started_at") + F.make_dt_interval(
         hours=F.lit(late_after_hours))
-    return calls.groupBy(F.to_date("started_at").alias("day"), "queue").agg(
-        F.count(F.when(~late, F.lit(1))).cast("bigint").alias("call_count"),
-        F.count(F.when(late, F.lit(1))).cast("bigint").alias("late_count"))
+    return counted.groupBy(F.to_date("started_at").alias("day"), "queue").agg(
+        F.sum(F.when(~late, F.col("times")).otherwise(0)).alias("call_count"),
+        F.sum(F.when(late, F.col("times")).otherwise(0)).alias("late_count"))
 
 
-def daily_changes(calls: DataFrame) -> DataFrame:
-    """What first arrivals add to the daily counts, less what their calls
-    counted for before."""
-    before = daily_counts(calls.where(F.col("was").isNotNull()).select("was.*"))
-    return daily_counts(calls).unionByName(before.select(
-        "day", "queue", *[(-F.col(c)).alias(c) for c in ("call_count", "late_count")]))
+@dataclass(frozen=True)
+class Counts:
+    """Counts kept over a call stream: the call ``columns`` they need, which of
+    the arrived calls are new, ``new_calls(arrived, seen)``, and the ``changes``
+    that these make."""
+    columns: Sequence[str]
+    new_calls: Callable[[DataFrame, DataFrame | None], DataFrame]
+    changes: Callable[[DataFrame], DataFrame]
 
 
-def run_updates(stream: DataFrame, state_dir: str,
-                new_calls: Callable[[DataFrame, DataFrame | None], DataFrame],
-                changes: Callable[[DataFrame], DataFrame], available_now: bool = True,
+def run_updates(stream: DataFrame, state_dir: str, counts: Counts, available_now: bool = True,
                 query_name: str | None = None):
-    """Start the streaming query that writes each micro-batch's new calls,
-    ``new_calls(batch, calls of earlier batches)``, and the ``changes`` that
-    they make to the counts. Returns the StreamingQuery."""
+    """Start the streaming query that stores the calls of each micro-batch.
+    Returns the StreamingQuery. Call ``count_arrivals`` once it has ended; a
+    query that doesn't end counts after every batch."""
     state = state_dir.rstrip("/")
+    upto = _counted_upto(stream.sparkSession, state)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upto = _compacted_upto(spark, state)
         if upto is not None and batch_id <= upto:
-            return  # written whole and folded before its run stopped
-        path = f"{state}/calls/batch_id={batch_id}"
-        new_calls(batch, _written(spark, state, "calls", batch_id)).write.mode("overwrite").parquet(path)
-        changes(spark.read.parquet(path)).write.mode("overwrite") \
-            .parquet(f"{state}/changes/batch_id={batch_id}")
+            return  # written whole and counted before its run stopped
+        batch.select(*counts.columns).write.mode("overwrite").parquet(f"{state}/calls/batch_id={batch_id}")
+        if not available_now:
+            count_arrivals(batch.sparkSession, state, counts)
 
     writer = (stream.writeStream.option("checkpointLocation", f"{state}/progress")
               .foreachBatch(write_batch))
@@ -125,23 +131,47 @@ def run_updates(stream: DataFrame, state_dir: str,
     return writer.start()
 
 
-def _compacted_upto(spark: SparkSession, state: str) -> int | None:
-    """The latest batch folded by a compaction, from the compaction log (one
-    small row per compaction)."""
-    log = f"{state}/folds/log"
+def count_arrivals(spark: SparkSession, state_dir: str, counts: Counts) -> None:
+    """Compare the calls stored since the last count with those before it, and
+    write what they change. Changes of a count that stopped part-way are not in
+    the log and never read."""
+    state = state_dir.rstrip("/")
+    if not exists(spark, f"{state}/calls"):
+        return
+    calls, upto = spark.read.parquet(f"{state}/calls"), _counted_upto(spark, state)
+    seen = None
+    if upto is not None:
+        calls, seen = calls.where(F.col("batch_id") > upto), _calls_counted(spark, state, upto)
+    latest = calls.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return
+    counts.changes(counts.new_calls(calls, seen)).write.mode("overwrite") \
+        .parquet(f"{state}/changes/batch_id={latest}")
+    _log(spark, f"{state}/counted", latest)
+
+
+def _log(spark: SparkSession, log: str, upto: int) -> None:
+    spark.range(upto, upto + 1, numPartitions=1).toDF("upto").write.mode("append").parquet(log)
+
+
+def _logged(spark: SparkSession, log: str) -> int | None:
+    """The latest batch in a log of counts or compactions (one small row each)."""
     if not exists(spark, log):
         return None
     return spark.read.schema("upto bigint").parquet(log).agg(F.max("upto")).first()[0]
 
 
-def _written(spark: SparkSession, state: str, name: str, before: int | None = None) -> DataFrame | None:
-    """What the micro-batches wrote to the folder ``name``, those before a given
-    one if asked: the last fold, if any, and the batches after it."""
-    if not exists(spark, f"{state}/{name}"):
-        return None
-    rows = spark.read.parquet(f"{state}/{name}")
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
+def _compacted_upto(spark: SparkSession, state: str) -> int | None:
+    return _logged(spark, f"{state}/folds/log")
+
+
+def _counted_upto(spark: SparkSession, state: str) -> int | None:
+    counted = _logged(spark, f"{state}/counted")
+    return _compacted_upto(spark, state) if counted is None else counted
+
+
+def _since_fold(spark: SparkSession, state: str, name: str, rows: DataFrame) -> DataFrame:
+    """Rows of the folder ``name``, those up to the last compaction from its fold."""
     upto = _compacted_upto(spark, state)
     if upto is None:
         return rows.drop("batch_id")
@@ -149,33 +179,41 @@ def _written(spark: SparkSession, state: str, name: str, before: int | None = No
                .unionByName(spark.read.parquet(f"{state}/folds/{name}/upto={upto}"))
 
 
+def _calls_counted(spark: SparkSession, state: str, upto: int) -> DataFrame:
+    calls = spark.read.parquet(f"{state}/calls").where(F.col("batch_id") <= upto)
+    return _since_fold(spark, state, "calls", calls)
+
+
 def current_table(spark: SparkSession, state_dir: str, keys: Sequence[str],
                   values: Sequence[str], schema: str) -> DataFrame:
-    """The counts of every key: the sum of all changes written."""
-    changes = _written(spark, state_dir.rstrip("/"), "changes")
-    if changes is None:
+    """The counts of every key: the sum of all changes counted."""
+    state = state_dir.rstrip("/")
+    if _counted_upto(spark, state) is None:
         return spark.createDataFrame([], schema)
-    return changes.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+    changes = spark.read.parquet(f"{state}/changes")
+    if exists(spark, f"{state}/counted"):
+        counted = spark.read.schema("upto bigint").parquet(f"{state}/counted")
+        changes = changes.join(counted, F.col("batch_id") == F.col("upto"), "left_semi")
+    return _since_fold(spark, state, "changes", changes) \
+        .groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
 def compact(spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str],
             schema: str) -> int | None:
-    """Fold everything written so far into one table of counts and one of
-    calls, so later reads and batches open only the files after it. Run it
+    """Fold everything counted so far into one table of counts and one of
+    calls, so later reads and counts open only the files after it. Run it
     between runs of the stream. Nothing is deleted: a fold is a new folder,
     used once its log row is written (an interrupted compaction is simply
     ignored). Returns the last batch folded."""
     state = state_dir.rstrip("/")
-    if not exists(spark, f"{state}/changes"):
-        return None
-    upto = spark.read.parquet(f"{state}/changes").agg(F.max("batch_id")).first()[0]
+    upto = _counted_upto(spark, state)
     if upto is None or upto == _compacted_upto(spark, state):
         return upto
     folds = {"changes": current_table(spark, state, keys, values, schema),
-             "calls": _written(spark, state, "calls", upto + 1)}
+             "calls": _calls_counted(spark, state, upto)}
     for name, rows in folds.items():
         rows.write.mode("overwrite").parquet(f"{state}/folds/{name}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(f"{state}/folds/log")
+    _log(spark, f"{state}/folds/log", upto)
     return upto
 
 
@@ -188,9 +226,11 @@ def calls_per_contact_stream(spark: SparkSession, landing_dir: str, state_dir: s
                              horizon: str | None = None) -> DataFrame:
     """Process every call landed so far (resuming from saved progress) and
     return the current calls per contact."""
+    counts = Counts(["contact_id", "call_id", "ingested_at"],
+                    lambda arrived, seen: distinct_calls(arrived, seen, horizon), contact_counts)
     run_updates(read_call_stream(spark, landing_dir, max_files_per_trigger), state_dir,
-                lambda batch, seen: distinct_calls(batch, seen, horizon),
-                contact_counts).awaitTermination()
+                counts).awaitTermination()
+    count_arrivals(spark, state_dir, counts)
     return current_table(spark, state_dir, ["contact_id"], ["call_count"], CONTACT_SCHEMA)
 
 
@@ -200,8 +240,10 @@ def calls_daily_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     and queue, with late calls counted apart. A redelivered call counts by its
     earliest arrival: when an earlier copy comes later, the counts are
     corrected."""
+    counts = Counts(["call_id", "ingested_at", "started_at", "queue"], first_arrivals, daily_changes)
     run_updates(read_call_stream(spark, landing_dir, max_files_per_trigger), state_dir,
-                first_arrivals, daily_changes).awaitTermination()
+                counts).awaitTermination()
+    count_arrivals(spark, state_dir, counts)
     days = current_table(spark, state_dir, ["day", "queue"], ["call_count", "late_count"],
                          DAILY_SCHEMA)
     return days.where(F.col("call_count") + F.col("late_count") > 0)

@@ -90,6 +90,49 @@ def test_batch_run_again_after_a_failure_counts_once(spark, tmp_path):
         assert [tuple(r) for r in out.collect()] == [("111", k + 2)]
 
 
+def test_calls_are_compared_once_per_run_and_not_per_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for run in (1, 2):
+        for k in range(4):
+            _calls(spark, [(k, "111", 0, run, "Q"), (run * 10 + k, "222", 0, 1, "Q")]).coalesce(1) \
+                .write.mode("append").parquet(landing)
+        contacts = calls_stream.calls_per_contact_stream(spark, landing, str(tmp_path / "contacts"), 1)
+        daily = calls_stream.calls_daily_stream(spark, landing, str(tmp_path / "daily"), 1)
+        assert {tuple(r) for r in contacts.collect()} == {("111", 4), ("222", 4 * run)}
+        assert [(r.call_count, r.late_count) for r in daily.collect()] == [(4 + 4 * run, 0)]
+        for name in ("contacts", "daily"):
+            assert len(list((tmp_path / name / "calls").glob("batch_id=*"))) == 4 * run
+            assert len(list((tmp_path / name / "changes").glob("batch_id=*"))) == run
+
+
+def test_changes_of_a_count_that_stopped_are_not_read(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), tmp_path / "daily"
+    for k in range(3):
+        _calls(spark, [(k, "111", 0, 1, "Q")]).write.mode("append").parquet(landing)
+        out = calls_stream.calls_daily_stream(spark, landing, str(state))
+        if k == 0:  # as if the count of the next batch had stopped before its log row
+            spark.read.parquet(str(state / "changes/batch_id=0")).write.parquet(str(state / "changes/batch_id=9"))
+        assert [r.call_count for r in out.collect()] == [k + 1]
+
+
+def test_stream_that_does_not_end_counts_after_every_batch(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "contacts")
+    counts = calls_stream.Counts(["contact_id", "call_id", "ingested_at"], calls_stream.distinct_calls,
+                                 calls_stream.contact_counts)
+    _calls(spark, [(0, "111", 0, 1, "Q")]).write.parquet(landing)
+    query = calls_stream.run_updates(calls_stream.read_call_stream(spark, landing), state, counts,
+                                     available_now=False)
+    try:
+        for k in (1, 2):
+            query.processAllAvailable()
+            out = calls_stream.current_table(spark, state, ["contact_id"], ["call_count"],
+                                             calls_stream.CONTACT_SCHEMA)
+            assert [tuple(r) for r in out.collect()] == [("111", k)]
+            _calls(spark, [(0, "111", 0, 1, "Q"), (k, "111", 0, k, "Q")]).write.mode("append").parquet(landing)
+    finally:
+        query.stop()
+
+
 def test_copies_within_the_horizon_count_once(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "contacts")
     for hours in (1, 60, 61):
